@@ -117,3 +117,66 @@ def quarantine_rows(raw: DataFrame, rules) -> DataFrame:
         .where(F.col("failed_step_order").isNotNull())
         .withColumn("failed_step", first_failed_name(rules))
     )
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the audits.
+def _audit_sql():
+    from farelake.functions.reference_sql import sql_ratio
+    from farelake.operators.rules import FIRST_FAILED_SQL, RULE_KEEP_SQL
+    from farelake.plans.loading import RAW_TRIPS_CTE
+
+    tagged = RAW_TRIPS_CTE + f""",
+tagged AS (SELECT *, {FIRST_FAILED_SQL} AS failed FROM raw)"""
+    funnel_body = """
+steps AS (SELECT step_order, step_name, reason FROM quality_rules),
+removed AS (SELECT failed, COUNT(*) AS n FROM tagged WHERE failed IS NOT NULL GROUP BY failed),
+total AS (SELECT COUNT(*) AS n_raw FROM tagged),
+joined AS (
+    SELECT s.step_order, s.step_name, s.reason, COALESCE(r.n, 0) AS removed, t.n_raw
+    FROM steps s CROSS JOIN total t LEFT JOIN removed r ON r.failed = s.step_order
+)"""
+    funnel = f"""WITH {tagged}, {funnel_body}
+SELECT CAST(step_order AS INTEGER) AS step_order, step_name AS step, reason,
+       CAST(removed AS BIGINT) AS rows_removed,
+       {sql_ratio('removed * 100', 'n_raw', 2)} AS pct_removed,
+       CAST(n_raw - SUM(removed) OVER (ORDER BY step_order) AS BIGINT) AS rows_remaining
+FROM joined"""
+    by_month = f"""WITH {tagged},
+steps AS (SELECT step_order, step_name FROM quality_rules),
+months AS (SELECT source_month, COUNT(*) AS n_raw FROM tagged GROUP BY source_month),
+removed AS (SELECT source_month, failed, COUNT(*) AS n FROM tagged WHERE failed IS NOT NULL GROUP BY ALL),
+joined AS (
+    SELECT m.source_month, s.step_order, s.step_name, COALESCE(r.n, 0) AS removed, m.n_raw
+    FROM months m CROSS JOIN steps s
+    LEFT JOIN removed r ON r.source_month = m.source_month AND r.failed = s.step_order
+)
+SELECT source_month, CAST(step_order AS INTEGER) AS step_order, step_name AS step,
+       CAST(removed AS BIGINT) AS rows_removed,
+       CAST(n_raw - SUM(removed) OVER (PARTITION BY source_month ORDER BY step_order) AS BIGINT) AS rows_remaining,
+       {sql_ratio('removed * 100', 'n_raw', 2)} AS pct_removed
+FROM joined"""
+    totals = f"""WITH {tagged}
+SELECT COUNT(*) AS raw_rows, COUNT(failed) AS removed_rows, COUNT(*) - COUNT(failed) AS clean_rows,
+       {sql_ratio('COUNT(failed) * 100', 'COUNT(*)', 1)} AS pct_removed
+FROM tagged"""
+    fails = " UNION ALL ".join(
+        f"SELECT source_month, {i} AS step_order, COUNT(*) FILTER (WHERE NOT COALESCE({RULE_KEEP_SQL[i]}, FALSE)) AS n FROM raw GROUP BY source_month"
+        for i in range(1, 7)
+    )
+    violations = f"""WITH {RAW_TRIPS_CTE}, fails AS ({fails})
+SELECT f.source_month, CAST(f.step_order AS INTEGER) AS step_order, q.step_name AS step, CAST(f.n AS BIGINT) AS rows_failing
+FROM fails f JOIN quality_rules q ON q.step_order = f.step_order"""
+    quarantine = f"""WITH {tagged}
+SELECT t.* EXCLUDE (failed), CAST(t.failed AS INTEGER) AS failed_step_order, q.step_name AS failed_step
+FROM tagged t JOIN quality_rules q ON q.step_order = t.failed"""
+    return funnel, by_month, totals, violations, quarantine
+
+
+(
+    CLEANING_FUNNEL_SQL,
+    FUNNEL_BY_MONTH_SQL,
+    CLEANING_TOTALS_SQL,
+    RULE_VIOLATION_COUNTS_SQL,
+    QUARANTINE_REJECTED_ROWS_SQL,
+) = _audit_sql()

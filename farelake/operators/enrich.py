@@ -34,3 +34,31 @@ def with_derived_columns(df: DataFrame) -> DataFrame:
 def clean_trips(raw: DataFrame, rules) -> DataFrame:
     """Raw trips passing every rule, in the 24-column clean layout."""
     return with_derived_columns(apply_rules(raw, rules)).select(*CLEAN_COLUMNS)
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the enrichment and the clean rows.
+def _clean_sql():
+    from farelake.operators.rules import ALL_RULES_KEEP_SQL
+    from farelake.plans.loading import RAW_TRIPS_CTE
+
+    derived = """
+           date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) AS trip_duration_minutes,
+           ROUND(total_amount / NULLIF(trip_distance, 0), 4) AS cost_per_mile,
+           CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
+           CAST(EXTRACT(hour FROM tpep_pickup_datetime) AS INTEGER) AS pickup_hour"""
+    carried = """VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count,
+           trip_distance, RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type,
+           fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+           total_amount, congestion_surcharge, airport_fee, source_month"""
+    clean_cte = RAW_TRIPS_CTE + f""",
+clean AS (
+    SELECT {carried},{derived}
+    FROM raw WHERE {ALL_RULES_KEEP_SQL}
+)"""
+    derived_sql = f"WITH {RAW_TRIPS_CTE} SELECT *,{derived} FROM raw"
+    return clean_cte, derived_sql
+
+
+CLEAN_TRIPS_CTE, DERIVED_COLUMNS_SQL = _clean_sql()
+CLEAN_TRIPS_SQL = f"WITH {CLEAN_TRIPS_CTE} SELECT * FROM clean"

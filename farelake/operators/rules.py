@@ -198,3 +198,49 @@ def first_failed_name(rules) -> Column:
         expr = (F.when(~r.passes(), F.lit(r.name)) if expr is None
                 else expr.when(~r.passes(), F.lit(r.name)))
     return expr.otherwise(F.lit(None).cast("string"))
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the rules, with thresholds read from the rule table.
+def _threshold_sql(step_order: int) -> str:
+    return f"(SELECT threshold FROM quality_rules WHERE step_order = {step_order})"
+
+
+RULE_KEEP_SQL = {
+    1: f"fare_amount > {_threshold_sql(1)}",
+    2: f"trip_distance > {_threshold_sql(2)}",
+    3: f"passenger_count >= {_threshold_sql(3)}",
+    4: "tpep_dropoff_datetime > tpep_pickup_datetime",
+    5: f"date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) <= {_threshold_sql(5)}",
+    6: f"total_amount / NULLIF(trip_distance, 0) <= {_threshold_sql(6)}",
+}
+
+ALL_RULES_KEEP_SQL = " AND ".join(f"COALESCE({RULE_KEEP_SQL[i]}, FALSE)" for i in range(1, 7))
+
+FIRST_FAILED_SQL = "CASE " + " ".join(
+    f"WHEN NOT COALESCE({RULE_KEEP_SQL[i]}, FALSE) THEN {i}" for i in range(1, 7)
+) + " END"
+
+
+def single_rule_sql(step_order: int) -> str:
+    """Reference SQL of one rule applied on its own to the raw rows."""
+    from farelake.plans.loading import RAW_TRIPS_CTE
+
+    return f"WITH {RAW_TRIPS_CTE} SELECT * FROM raw WHERE {RULE_KEEP_SQL[step_order]}"
+
+
+FILTER_FARE_SQL = single_rule_sql(1)
+FILTER_DISTANCE_SQL = single_rule_sql(2)
+FILTER_PASSENGERS_SQL = single_rule_sql(3)
+FILTER_TIME_ORDER_SQL = single_rule_sql(4)
+FILTER_DURATION_SQL = single_rule_sql(5)
+FILTER_COST_PER_MILE_SQL = single_rule_sql(6)
+
+
+def _custom_rules_sql() -> str:
+    from farelake.plans.loading import RAW_TRIPS_CTE
+
+    return f"WITH {RAW_TRIPS_CTE} SELECT * FROM raw WHERE {ALL_RULES_KEEP_SQL}"
+
+
+CUSTOM_RULES_SQL = _custom_rules_sql()

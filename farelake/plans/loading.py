@@ -101,3 +101,67 @@ def ingest_load_counts(decisions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("files_landed"),
         (F.count(F.lit(1)) - F.count(F.when(is_load, F.lit(1)))).alias("files_skipped"),
     )
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+# The common table expressions restate the load rule; the jobs' tests run
+# these next to the Spark jobs and compare the rows.
+
+LANDED_ROWS_CTE = """
+landed AS (
+    SELECT CAST(VendorID AS BIGINT) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+           CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance,
+           CAST(RatecodeID AS DOUBLE) AS RatecodeID, store_and_fwd_flag,
+           CAST(PULocationID AS BIGINT) AS PULocationID, CAST(DOLocationID AS BIGINT) AS DOLocationID,
+           payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+           improvement_surcharge, total_amount, congestion_surcharge, airport_fee, file_id
+    FROM taxi_trips
+    UNION ALL
+    SELECT CAST(VendorID AS BIGINT), tpep_pickup_datetime, tpep_dropoff_datetime,
+           CAST(passenger_count AS DOUBLE), trip_distance, CAST(RatecodeID AS DOUBLE), store_and_fwd_flag,
+           CAST(PULocationID AS BIGINT), CAST(DOLocationID AS BIGINT),
+           payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+           improvement_surcharge, total_amount, congestion_surcharge, Airport_fee, file_id
+    FROM taxi_trips_old_layout
+)"""
+
+DECISIONS_CTE = LANDED_ROWS_CTE + """,
+file_counts AS (SELECT file_id, COUNT(*) AS n FROM landed GROUP BY file_id),
+files AS (
+    SELECT f.file_id, f.file_name, f.month_label, f.shard, f.revision, f.landed_at,
+           COALESCE(c.n, 0) AS file_rows
+    FROM trip_files f LEFT JOIN file_counts c ON f.file_id = c.file_id
+),
+firsts AS (
+    SELECT file_id, ROW_NUMBER() OVER (PARTITION BY month_label, shard ORDER BY landed_at, file_id) AS rk
+    FROM files WHERE file_rows > 0
+),
+decisions AS (
+    SELECT files.*, CASE WHEN file_rows = 0 THEN 'skip_empty'
+                         WHEN firsts.rk = 1 THEN 'load' ELSE 'skip_loaded' END AS action
+    FROM files LEFT JOIN firsts ON files.file_id = firsts.file_id
+)"""
+
+RAW_TRIPS_CTE = DECISIONS_CTE + """,
+raw AS (
+    SELECT l.VendorID, l.tpep_pickup_datetime, l.tpep_dropoff_datetime, l.passenger_count,
+           l.trip_distance, l.RatecodeID, l.store_and_fwd_flag, l.PULocationID, l.DOLocationID,
+           l.payment_type, l.fare_amount, l.extra, l.mta_tax, l.tip_amount, l.tolls_amount,
+           l.improvement_surcharge, l.total_amount, l.congestion_surcharge, l.airport_fee,
+           d.month_label AS source_month, l.file_id
+    FROM landed l JOIN decisions d ON l.file_id = d.file_id AND d.action = 'load'
+)"""
+
+MONTH_MANIFEST_SCAN_SQL = f"""WITH {DECISIONS_CTE}
+SELECT file_id, file_name, month_label, shard, revision, landed_at, file_rows, action FROM decisions"""
+
+INGEST_LOAD_COUNTS_SQL = f"""WITH {DECISIONS_CTE}
+SELECT month_label, shard,
+       MAX(CASE WHEN action = 'load' THEN file_id END) AS loaded_file_id,
+       CAST(COALESCE(SUM(CASE WHEN action = 'load' THEN file_rows END), 0) AS BIGINT) AS rows_loaded,
+       COUNT(*) AS files_landed,
+       COUNT(*) - COUNT(CASE WHEN action = 'load' THEN 1 END) AS files_skipped
+FROM decisions GROUP BY month_label, shard"""
+
+RAW_TRIPS_SQL = f"WITH {RAW_TRIPS_CTE} SELECT * FROM raw"

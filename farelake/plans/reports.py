@@ -293,3 +293,89 @@ def standard_report(name: str, clean: DataFrame, labels: DataFrame) -> DataFrame
     if name == "payment_type_breakdown":
         return payment_type_breakdown(clean, labels)
     raise KeyError(name)
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the reports, over the clean rows.
+def _report_sql():
+    from farelake.functions.reference_sql import sql_exact_mean, sql_micro, sql_round_div
+    from farelake.operators.enrich import CLEAN_TRIPS_CTE
+
+    w = CLEAN_TRIPS_CTE
+    labels = "payment_codes"
+    daily = f"""WITH {w}
+SELECT pickup_date AS date, COUNT(*) AS total_trips,
+       {sql_exact_mean('fare_amount')} AS avg_fare_amount,
+       {sql_exact_mean('trip_duration_minutes')} AS avg_trip_duration_minutes,
+       {sql_exact_mean('trip_distance')} AS avg_trip_distance_miles
+FROM clean GROUP BY pickup_date ORDER BY pickup_date NULLS LAST"""
+    date_hour = f"""WITH {w}
+SELECT pickup_date, pickup_hour, COUNT(*) AS trips, {sql_exact_mean('fare_amount')} AS avg_fare_amount
+FROM clean GROUP BY pickup_date, pickup_hour"""
+    # Daily mean fares kept exactly in units of 1e-9, then the outer means.
+    hourly = f"""WITH {w},
+grid AS (
+    SELECT pickup_hour, pickup_date, COUNT(*) AS trips,
+           {sql_round_div(f'SUM({sql_micro("fare_amount")}) * 1000', 'COUNT(fare_amount)')} AS mean_nano
+    FROM clean GROUP BY pickup_hour, pickup_date
+)
+SELECT pickup_hour AS hour_of_day,
+       CAST({sql_round_div('CAST(SUM(trips) AS HUGEINT) * 100', 'COUNT(*)')} AS DOUBLE) / 100 AS avg_trip_count_per_day,
+       CAST({sql_round_div('SUM(mean_nano) * 100', 'COUNT(mean_nano) * 1000000000')} AS DOUBLE) / 100 AS avg_fare_amount
+FROM grid GROUP BY pickup_hour ORDER BY pickup_hour"""
+    ranking = f"""WITH {w}
+SELECT PULocationID AS pickup_location_id, COUNT(*) AS total_trips, {sql_exact_mean('fare_amount')} AS avg_fare_amount
+FROM clean GROUP BY PULocationID ORDER BY total_trips DESC, pickup_location_id ASC NULLS LAST LIMIT 20"""
+    payment = f"""WITH {w},
+agg AS (
+    SELECT payment_type, COUNT(*) AS total_trips, {sql_exact_mean('fare_amount')} AS avg_fare_amount,
+           {sql_exact_mean('total_amount')} AS avg_total_amount
+    FROM clean GROUP BY payment_type
+)
+SELECT a.payment_type AS payment_type_code, COALESCE(l.payment_label, 'Other') AS payment_type_label,
+       a.total_trips, a.avg_fare_amount, a.avg_total_amount
+FROM agg a LEFT JOIN {labels} l ON a.payment_type = l.payment_type_id
+ORDER BY total_trips DESC, payment_type_code ASC NULLS LAST"""
+    lookup = f"""WITH {w}
+SELECT c.*, COALESCE(l.payment_label, 'Other') AS payment_type_label
+FROM clean c LEFT JOIN {labels} l ON c.payment_type = l.payment_type_id"""
+    loc_pay = f"""WITH {w},
+agg AS (
+    SELECT PULocationID, payment_type, COUNT(*) AS total_trips, {sql_exact_mean('fare_amount')} AS avg_fare_amount
+    FROM clean GROUP BY PULocationID, payment_type
+)
+SELECT a.PULocationID AS pickup_location_id, a.payment_type AS payment_type_code,
+       COALESCE(l.payment_label, 'Other') AS payment_type_label, a.total_trips, a.avg_fare_amount
+FROM agg a LEFT JOIN {labels} l ON a.payment_type = l.payment_type_id"""
+    tip_nano = sql_round_div(f"{sql_micro('tip_amount')} * 100000000000", sql_micro("fare_amount"))
+    tip = f"""WITH {w},
+t AS (SELECT *, CASE WHEN payment_type = 1 THEN {tip_nano} END AS tip_nano FROM clean)
+SELECT PULocationID AS pickup_location_id, COUNT(*) AS total_trips, {sql_exact_mean('fare_amount')} AS avg_fare_amount,
+       CASE WHEN COUNT(tip_nano) = 0 THEN NULL ELSE
+         CAST({sql_round_div('SUM(tip_nano) * 100', 'COUNT(tip_nano) * 1000000000')} AS DOUBLE) / 100 END AS avg_tip_pct
+FROM t GROUP BY PULocationID ORDER BY total_trips DESC, pickup_location_id ASC NULLS LAST LIMIT 10"""
+    top_daily = f"""WITH {w},
+c AS (SELECT pickup_date, PULocationID, COUNT(*) AS total_trips FROM clean GROUP BY ALL),
+r AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY pickup_date ORDER BY total_trips DESC, PULocationID ASC NULLS LAST) AS INTEGER) AS rank FROM c)
+SELECT pickup_date, rank, PULocationID AS pickup_location_id, total_trips FROM r WHERE rank <= 5"""
+    monthly = f"""WITH {w}
+SELECT source_month, COUNT(*) AS total_trips, {sql_exact_mean('fare_amount')} AS avg_fare_amount,
+       {sql_exact_mean('trip_duration_minutes')} AS avg_trip_duration_minutes,
+       {sql_exact_mean('trip_distance')} AS avg_trip_distance_miles,
+       {sql_exact_mean('total_amount')} AS avg_total_amount
+FROM clean GROUP BY source_month ORDER BY source_month"""
+    return daily, date_hour, hourly, ranking, payment, lookup, loc_pay, tip, top_daily, monthly
+
+
+(
+    DAILY_SUMMARY_SQL,
+    DATE_HOUR_DEMAND_SQL,
+    HOURLY_DEMAND_SQL,
+    PICKUP_LOCATION_RANKING_SQL,
+    PAYMENT_TYPE_BREAKDOWN_SQL,
+    PAYMENT_LABEL_LOOKUP_SQL,
+    LOCATION_PAYMENT_BREAKDOWN_SQL,
+    PICKUP_TIP_PCT_SQL,
+    DAILY_TOP_LOCATIONS_SQL,
+    MONTHLY_SUMMARY_SQL,
+) = _report_sql()

@@ -174,3 +174,20 @@ __all__ = [
     "schema_differences",
     "tag_source_month",
 ]
+
+
+# Reference SQL (DuckDB) of the landing jobs.
+PARQUET_SCAN_SQL = "SELECT * FROM taxi_trips"
+
+CONFORM_SCHEMA_SQL = """
+SELECT CAST(VendorID AS BIGINT) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+       CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance,
+       CAST(RatecodeID AS DOUBLE) AS RatecodeID, store_and_fwd_flag,
+       CAST(PULocationID AS BIGINT) AS PULocationID, CAST(DOLocationID AS BIGINT) AS DOLocationID,
+       payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+       improvement_surcharge, total_amount, congestion_surcharge, Airport_fee AS airport_fee, file_id
+FROM taxi_trips_old_layout"""
+
+TAG_SOURCE_MONTH_SQL = """
+SELECT t.*, f.month_label AS source_month
+FROM taxi_trips t LEFT JOIN trip_files f ON t.file_id = f.file_id"""
