@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators import audit, enrich, rules as rule_ops
+from farelake.operators import audit, enrich, profile, rules as rule_ops
 from farelake.plans import loading, reports
 from farelake.sources import feed as feed_src
 from farelake.sources.lookups import read_payment_codes, read_quality_rules
@@ -230,3 +230,36 @@ def daily_top_locations(spark, data_dir):
 def monthly_summary(spark, data_dir):
     """Per month label: trips and mean fare, duration, distance and total."""
     return reports.monthly_summary(Inputs(spark, data_dir).clean)
+
+
+# ------------------------------------------------------------------ profiles
+
+def raw_row_count(spark, data_dir):
+    """Number of raw trips a load of every landed batch yields."""
+    return profile.raw_row_count(Inputs(spark, data_dir).raw)
+
+
+def raw_duplicate_rows(spark, data_dir):
+    """Per month label: rows, distinct rows and exact repeats in raw."""
+    return profile.raw_duplicate_rows(Inputs(spark, data_dir).raw)
+
+
+def pickup_outside_month(spark, data_dir):
+    """Per month label: pickups before, after and outside the labelled month."""
+    return profile.pickup_outside_month(Inputs(spark, data_dir).raw)
+
+
+def raw_column_profile(spark, data_dir):
+    """Per month label and feed column: NULL counts and value ranges."""
+    return profile.raw_column_profile(Inputs(spark, data_dir).raw)
+
+
+def late_file_arrivals(spark, data_dir):
+    """Landed files arriving after files of a later month."""
+    return profile.late_file_arrivals(Inputs(spark, data_dir).decisions)
+
+
+def redelivery_changes(spark, data_dir):
+    """How each skipped re-delivery differs from its batch's loaded file."""
+    inputs = Inputs(spark, data_dir)
+    return profile.redelivery_changes(inputs.feed.trips, inputs.decisions)

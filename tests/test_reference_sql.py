@@ -3,7 +3,7 @@
 import pytest
 
 from farelake import jobs
-from farelake.operators import audit, enrich, rules
+from farelake.operators import audit, enrich, profile, rules
 from farelake.plans import loading, reports
 from farelake.sources import feed
 from tests.compare import assert_same_rows, duck_rows, spark_rows
@@ -55,3 +55,20 @@ def test_job_matches_reference_sql(spark, folder, name, job, sql, ordered):
     expected = duck_rows(con, sql)
     df = job(spark, folder)
     assert_same_rows(spark_rows(df), expected, ordered=ordered, label=name)
+
+PROFILE_CASES = [
+    ("raw_row_count", jobs.raw_row_count, profile.RAW_ROW_COUNT_SQL, False),
+    ("raw_duplicate_rows", jobs.raw_duplicate_rows, profile.RAW_DUPLICATE_ROWS_SQL, False),
+    ("pickup_outside_month", jobs.pickup_outside_month, profile.PICKUP_OUTSIDE_MONTH_SQL, False),
+    ("raw_column_profile", jobs.raw_column_profile, profile.RAW_COLUMN_PROFILE_SQL, False),
+    ("late_file_arrivals", jobs.late_file_arrivals, profile.LATE_FILE_ARRIVALS_SQL, False),
+    ("redelivery_changes", jobs.redelivery_changes, profile.REDELIVERY_CHANGES_SQL, False),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,ordered", PROFILE_CASES, ids=[c[0] for c in PROFILE_CASES])
+def test_profile_matches_reference_sql(spark, folder, name, job, sql, ordered):
+    con = duck_connection(folder)
+    expected = duck_rows(con, sql)
+    df = job(spark, folder)
+    assert_same_rows(spark_rows(df), expected, ordered=ordered, label=name)
