@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators import audit, enrich, profile, rules as rule_ops
+from farelake.operators import audit, enrich, flow, profile, rules as rule_ops, sketches, tariff
 from farelake.plans import loading, reports
 from farelake.sources import feed as feed_src
 from farelake.sources.lookups import read_payment_codes, read_quality_rules
@@ -263,3 +263,44 @@ def redelivery_changes(spark, data_dir):
     """How each skipped re-delivery differs from its batch's loaded file."""
     inputs = Inputs(spark, data_dir)
     return profile.redelivery_changes(inputs.feed.trips, inputs.decisions)
+
+
+# ----------------------------------------------------------------- estimates
+def approx_fare_quantiles_by_hour(spark, data_dir):
+    """Per pickup hour: estimated fare percentiles of clean trips."""
+    return sketches.fare_quantiles_by_hour(Inputs(spark, data_dir).clean)
+
+
+def approx_duration_median_by_location(spark, data_dir):
+    """Per pickup location: estimated median trip duration."""
+    return sketches.duration_median_by_location(Inputs(spark, data_dir).clean)
+
+
+def approx_cost_per_mile_percentiles(spark, data_dir):
+    """Per month label: high percentiles of raw charge per mile."""
+    return sketches.cost_per_mile_percentiles(Inputs(spark, data_dir).raw)
+
+
+def approx_distinct_routes_by_day(spark, data_dir):
+    """Per pickup date: estimated number of distinct zone pairs travelled."""
+    return sketches.distinct_routes_by_day(Inputs(spark, data_dir).clean)
+
+
+def approx_top_routes(spark, data_dir):
+    """The twenty most travelled zone pairs."""
+    return sketches.top_routes(Inputs(spark, data_dir).clean)
+
+
+def trip_sample(spark, data_dir, fraction: float = 0.01, seed: int = 20240101):
+    """A reproducible one-percent Bernoulli sample of clean trips."""
+    return sketches.sample_trips(Inputs(spark, data_dir).clean, fraction, seed)
+
+
+def fare_linear_fit(spark, data_dir):
+    """Per month label: least-squares tariff of standard-rate clean trips."""
+    return tariff.fare_linear_fit(Inputs(spark, data_dir).clean)
+
+
+def zone_flow_rank(spark, data_dir):
+    """Zone importance in the clean-trip flow network."""
+    return flow.zone_flow_rank(Inputs(spark, data_dir).clean)
