@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import audit, enrich, flow, profile, rules as rule_ops, sketches, tariff
-from farelake.plans import loading, reports
+from farelake.plans import loading, pipeline, reports, storage
+from farelake.session import new_run_dir
 from farelake.sources import feed as feed_src
 from farelake.sources.lookups import read_payment_codes, read_quality_rules
 
@@ -173,9 +174,10 @@ def rule_violation_counts(spark, data_dir):
 
 
 def quarantine_rejected_rows(spark, data_dir):
-    """Rejected raw rows tagged with the first rule they fail (not stored)."""
+    """Write rejected raw trips, tagged with their first failed rule, to the quarantine table."""
     inputs = Inputs(spark, data_dir)
-    return audit.quarantine_rows(inputs.raw, inputs.rules)
+    store = _store(spark, "quarantine")
+    return storage.write_quarantine(spark, store, inputs.raw, inputs.rules)
 
 
 # ------------------------------------------------------------------- reports
@@ -304,3 +306,60 @@ def fare_linear_fit(spark, data_dir):
 def zone_flow_rank(spark, data_dir):
     """Zone importance in the clean-trip flow network."""
     return flow.zone_flow_rank(Inputs(spark, data_dir).clean)
+
+
+# ------------------------------------------------------------- stored tables
+def _store(spark, name):
+    return storage.TripStore(new_run_dir(spark, name))
+
+
+def raw_month_ingest(spark, data_dir):
+    """Load every landed batch once into a fresh raw table; returns the stored table."""
+    store = _store(spark, "ingest")
+    storage.ingest(spark, feed_src.read_landed_feed(spark, data_dir), store)
+    return storage.read_raw(spark, store)
+
+
+def clean_table_rebuild(spark, data_dir):
+    """Ingest, then rebuild the clean table from the stored raw table; returns it."""
+    inputs = Inputs(spark, data_dir)
+    store = _store(spark, "rebuild")
+    storage.ingest(spark, inputs.feed, store)
+    storage.rebuild_clean(spark, store, inputs.rules)
+    return storage.read_clean(spark, store)
+
+
+def quality_audit_log(spark, data_dir):
+    """The audit rows of one full run from an empty store."""
+    inputs = Inputs(spark, data_dir)
+    store = _store(spark, "audit")
+    pipeline.full_refresh(spark, inputs.feed, store, inputs.rules, inputs.labels)
+    return storage.read_audit(spark, store).select(*storage.AUDIT_COLUMNS)
+
+
+def report_export(spark, data_dir):
+    """Export the four standard reports as CSV; returns rows written per report."""
+    inputs = Inputs(spark, data_dir)
+    store = _store(spark, "reports")
+    storage.ingest(spark, inputs.feed, store)
+    storage.rebuild_clean(spark, store, inputs.rules)
+    return storage.export_reports(spark, store, inputs.labels)
+
+
+def full_refresh_run(spark, data_dir):
+    """Ingest, clean and report end to end; returns raw and clean rows per month."""
+    inputs = Inputs(spark, data_dir)
+    store = _store(spark, "full")
+    return pipeline.full_refresh(spark, inputs.feed, store, inputs.rules, inputs.labels)
+
+
+EXAMPLE_SQL_REPORT = os.path.join(os.path.dirname(__file__), "plans", "sql", "vendor_summary.sql")
+
+
+def sql_report(spark, data_dir, sql_path: str = EXAMPLE_SQL_REPORT):
+    """Run a SQL report file over freshly built tables and export it as CSV."""
+    inputs = Inputs(spark, data_dir)
+    store = _store(spark, "sql")
+    storage.ingest(spark, inputs.feed, store)
+    storage.rebuild_clean(spark, store, inputs.rules)
+    return pipeline.run_sql_report(spark, store, sql_path)
