@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.operators import audit, enrich, flow, profile, rules as rule_ops, sketches, tariff
 from farelake.plans import loading, pipeline, reports, storage
 from farelake.session import new_run_dir
+from farelake.streaming import aggregates
 from farelake.sources import feed as feed_src
 from farelake.sources.lookups import read_payment_codes, read_quality_rules
 
@@ -363,3 +364,71 @@ def sql_report(spark, data_dir, sql_path: str = EXAMPLE_SQL_REPORT):
     storage.ingest(spark, inputs.feed, store)
     storage.rebuild_clean(spark, store, inputs.rules)
     return pipeline.run_sql_report(spark, store, sql_path)
+
+
+# ----------------------------------------------------------------- streaming
+STREAM_FILES_PER_TRIGGER = 4
+
+
+def _streamed(spark, data_dir, name):
+    """Load the landed data into a fresh store, then maintain ``name`` over its raw table."""
+    inputs = Inputs(spark, data_dir)
+    store = _store(spark, f"stream-{name}")
+    storage.ingest(spark, inputs.feed, store)
+    run = aggregates.stream_run(store.root, name)
+    return inputs, store, run
+
+
+def _maintained(spark, data_dir, name):
+    inputs, store, run = _streamed(spark, data_dir, name)
+    return aggregates.maintain_report(
+        spark, store.raw_path, name, inputs.rules, inputs.labels, run, STREAM_FILES_PER_TRIGGER
+    )
+
+
+def stream_cleaning_funnel(spark, data_dir):
+    """The cleaning funnel kept up to date as raw files stream in."""
+    return _maintained(spark, data_dir, "cleaning_funnel")
+
+
+def stream_daily_summary(spark, data_dir):
+    """The daily summary kept up to date as raw files stream in."""
+    return _maintained(spark, data_dir, "daily_summary")
+
+
+def stream_hourly_demand(spark, data_dir):
+    """The hourly demand report kept up to date as raw files stream in."""
+    return _maintained(spark, data_dir, "hourly_demand")
+
+
+def stream_payment_breakdown(spark, data_dir):
+    """The payment-type breakdown kept up to date as raw files stream in."""
+    return _maintained(spark, data_dir, "payment_type_breakdown")
+
+
+def stream_pickup_ranking(spark, data_dir):
+    """The top-twenty pickup ranking kept up to date as raw files stream in."""
+    return _maintained(spark, data_dir, "pickup_location_ranking")
+
+
+def stream_hourly_windows(spark, data_dir):
+    """Trips and mean fare per one-hour pickup window, late files included."""
+    return _maintained(spark, data_dir, "hourly_windows")
+
+
+def stream_quarantine(spark, data_dir):
+    """Rejected raw trips appended to a quarantine table as files stream in."""
+    inputs, store, run = _streamed(spark, data_dir, "quarantine")
+    return aggregates.stream_quarantine(spark, store.raw_path, inputs.rules, run, STREAM_FILES_PER_TRIGGER)
+
+
+def stream_watermarked_hourly(spark, data_dir):
+    """Hourly pickup windows with a lateness limit (late rows dropped)."""
+    inputs, store, run = _streamed(spark, data_dir, "watermarked_hourly")
+    return aggregates.watermarked_hourly(spark, store.raw_path, inputs.rules, run,
+                                         max_files_per_trigger=STREAM_FILES_PER_TRIGGER)
+
+
+def hourly_windows(spark, data_dir):
+    """Batch form of the hourly pickup windows: trips and mean fare per window."""
+    return aggregates.hourly_windows(Inputs(spark, data_dir).clean)
