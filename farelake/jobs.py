@@ -26,11 +26,15 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._feed = None
         self._decisions = None
+        self._manifest_rows = None
 
     @property
     def feed(self) -> feed_src.LandedFeed:
-        return feed_src.read_landed_feed(self.spark, self.data_dir)
+        if self._feed is None:
+            self._feed = feed_src.read_landed_feed(self.spark, self.data_dir)
+        return self._feed
 
     @property
     def decisions(self) -> DataFrame:
@@ -38,9 +42,15 @@ class Inputs:
             self._decisions = loading.feed_decisions(self.feed)
         return self._decisions
 
+    @property
+    def manifest_rows(self) -> int:
+        if self._manifest_rows is None:
+            self._manifest_rows = self.feed.manifest.count()
+        return self._manifest_rows
+
     @property
     def raw(self) -> DataFrame:
-        return loading.raw_trips(self.feed, self.decisions)
+        return loading.raw_trips(self.feed, self.decisions, self.manifest_rows)
 
     @property
     def rules(self) -> list:

@@ -164,8 +164,13 @@ def all_pass(rules) -> Column:
 
 
 def apply_rules(df: DataFrame, rules) -> DataFrame:
-    """Rows passing every rule, unchanged."""
-    return df.where(all_pass(rules))
+    """Rows passing every rule, unchanged.
+
+    The bare predicates are used: a WHERE already drops a NULL result, and
+    column-versus-constant predicates then reach the Parquet scan as pushed
+    filters (row groups whose statistics fail them are skipped).
+    """
+    return df.where(reduce(lambda a, b: a & b, [r.keep for r in rules]))
 
 
 def apply_rule(df: DataFrame, rule: CleaningRule) -> DataFrame:

@@ -33,5 +33,5 @@ def exclusive_running_max(df: DataFrame, order_cols: list, value_col: str, out_c
         PART,
         F.max("_part_max").over(Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
     )
-    joined = local.join(bounded_broadcast(offsets), PART, "left")
+    joined = local.join(bounded_broadcast(offsets, row_bound=num_partitions), PART, "left")
     return joined.withColumn(out_col, F.greatest("_local_before", "_offset")).drop(PART, "_local_before", "_offset")

@@ -9,8 +9,9 @@ month.
 
 The decision needs only the manifest and a per-file row count, which is a
 one-column scan of the trip rows with map-side partial counting.  The
-decision table has one row per landed file; it is checkpointed (small, and
-it cuts lineage) and broadcast to the trip rows after a size check.
+decision table has at most one row per manifest row, so the manifest's row
+count bounds it; below the broadcast limit it is broadcast to the trip rows,
+which are then never shuffled.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -56,8 +57,12 @@ def load_decisions(manifest: DataFrame, file_rows: DataFrame) -> DataFrame:
     )
 
 
-def feed_decisions(feed: LandedFeed, checkpoint: bool = True) -> DataFrame:
-    """Load decisions for everything that has landed in ``feed``."""
+def feed_decisions(feed: LandedFeed, checkpoint: bool = False) -> DataFrame:
+    """Load decisions for everything that has landed in ``feed``.
+
+    With ``checkpoint`` the small decision table is materialised in the
+    shared checkpoint folder, for callers that read it several times.
+    """
     decisions = load_decisions(feed.manifest, file_row_counts(feed.trips.select("file_id")))
     if checkpoint:
         decisions = decisions.checkpoint(eager=True)
@@ -71,25 +76,29 @@ def loaded_files(decisions: DataFrame) -> DataFrame:
     )
 
 
-def rows_of_files(trips: DataFrame, files: DataFrame) -> DataFrame:
+def rows_of_files(trips: DataFrame, files: DataFrame, row_bound: int = None) -> DataFrame:
     """Trip rows of the given files in raw-table layout.
 
     ``files`` holds ``file_id, source_month`` with one row per file; it is
-    broadcast after a size check, so the trip rows are never shuffled.
+    broadcast after a size check (``row_bound`` bounds its rows when known),
+    so the trip rows are never shuffled.
     """
-    joined = trips.join(bounded_broadcast(files), "file_id", "inner")
+    joined = trips.join(bounded_broadcast(files, row_bound=row_bound), "file_id", "inner")
     return joined.select(*FEED_COLUMNS, "source_month", "file_id")
 
 
-def raw_trips(feed: LandedFeed, decisions: DataFrame = None) -> DataFrame:
+def raw_trips(feed: LandedFeed, decisions: DataFrame = None, manifest_rows: int = None) -> DataFrame:
     """The raw trip table as a load of everything landed would leave it.
 
     Every row of every loaded file, repeated rows kept, tagged with the
-    file's month label; 21 columns in raw order.
+    file's month label; 21 columns in raw order.  ``manifest_rows`` (the
+    manifest's row count) bounds the loaded-file table for the broadcast.
     """
     if decisions is None:
         decisions = feed_decisions(feed)
-    return rows_of_files(feed.trips, loaded_files(decisions)).select(*RAW_COLUMNS)
+    if manifest_rows is None:
+        manifest_rows = feed.manifest.count()
+    return rows_of_files(feed.trips, loaded_files(decisions), manifest_rows).select(*RAW_COLUMNS)
 
 
 def ingest_load_counts(decisions: DataFrame) -> DataFrame:

@@ -151,14 +151,18 @@ def ingest(spark: SparkSession, feed: LandedFeed, store: TripStore, run_id: str
     """
     run_id = run_id or new_run_id()
     bootstrap_namespaces(spark, store)
-    decisions = loading.feed_decisions(feed)
+    decisions = loading.feed_decisions(feed, checkpoint=True)
     pending = (
         decisions.where(F.col("action") == loading.LOAD)
-        .join(bounded_broadcast(loaded_batches(spark, store, decisions)), loading.BATCH_KEYS, "left_anti")
+        .join(
+            bounded_broadcast(loaded_batches(spark, store, decisions), row_bound=decisions.count()),
+            loading.BATCH_KEYS,
+            "left_anti",
+        )
         .checkpoint(eager=True)
     )
     files = pending.select("file_id", F.col("month_label").alias("source_month"))
-    rows = loading.rows_of_files(feed.trips, files).select(*RAW_COLUMNS)
+    rows = loading.rows_of_files(feed.trips, files, pending.count()).select(*RAW_COLUMNS)
     rows.write.mode("append").partitionBy("source_month").parquet(store.raw_path)
     append_audit(
         spark, store,

@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, row_bound: int = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  Above the bound the
+    ``row_bound`` is a known upper bound on the rows of ``df`` (for instance
+    the size of the table it was filtered from); without one, the check
+    counts at most ``max_rows + 1`` rows of ``df``.  Above the bound the
     DataFrame is returned unmarked, so the join falls back to a shuffle join
     (with adaptive skew splitting) instead of shipping an unbounded table to
     every executor.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if row_bound is None:
+        row_bound = df.limit(max_rows + 1).count()
+    if row_bound <= max_rows:
         return F.broadcast(df)
     return df
 
