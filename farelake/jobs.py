@@ -29,6 +29,7 @@ class Inputs:
         self._feed = None
         self._decisions = None
         self._manifest_rows = None
+        self._rules = None
 
     @property
     def feed(self) -> feed_src.LandedFeed:
@@ -54,7 +55,9 @@ class Inputs:
 
     @property
     def rules(self) -> list:
-        return rule_ops.rules_from_table(self.quality_rules)
+        if self._rules is None:
+            self._rules = rule_ops.rules_from_table(self.quality_rules)
+        return self._rules
 
     @property
     def quality_rules(self) -> DataFrame:

@@ -4,13 +4,15 @@ Edges are zone pairs weighted by trip counts, aggregated from the trips in
 one grouped count (the zone-pair space is bounded, whatever the volume).
 The rank vector is then found by power iteration as DataFrame joins: each
 step joins the ranks to the transition table and sums per destination.
-Each step is checkpointed into the shared folder, which keeps the plan
-short and lets a lost executor recompute only the last step.
+Each step's ranks are written to the shared folder and read back, which
+keeps the plan short and lets a lost executor recompute only the last step.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.session import materialize
+
 DAMPING = 0.85
 TOLERANCE = 1e-12
 MAX_ITERATIONS = 500
@@ -39,8 +41,8 @@ def zone_flow_rank(trips: DataFrame, damping: float = DAMPING, tolerance: float
     + sum over zones u without outgoing trips of rank(u) / N).
     Iterates until the L1 change of the vector is below ``tolerance``.
     """
-    edges = flow_edges(trips).checkpoint(eager=True)
-    nodes = flow_nodes(trips).checkpoint(eager=True)
+    edges = materialize(flow_edges(trips), "flow-edges")
+    nodes = materialize(flow_nodes(trips), "flow-nodes")
     n = nodes.count()
     if n == 0:
         return nodes.select(
@@ -48,11 +50,14 @@ def zone_flow_rank(trips: DataFrame, damping: float = DAMPING, tolerance: float
             F.lit(0).cast("long").alias("trips_in"), F.lit(0.0).alias("flow_rank"),
         )
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    transitions = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")).checkpoint(eager=True)
+    transitions = materialize(
+        edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")), "flow-transitions"
+    )
     has_out = out_w.select(F.col("src").alias("zone"), F.lit(True).alias("has_out"))
-    base = nodes.join(has_out, "zone", "left").select(
-        "zone", F.coalesce("has_out", F.lit(False)).alias("has_out")
-    ).checkpoint(eager=True)
+    base = materialize(
+        nodes.join(has_out, "zone", "left").select("zone", F.coalesce("has_out", F.lit(False)).alias("has_out")),
+        "flow-nodes-out",
+    )
 
     ranks = base.select("zone", "has_out", F.lit(1.0 / n).alias("rank"))
     dangling = base.where(~F.col("has_out")).count() / n
@@ -64,7 +69,7 @@ def zone_flow_rank(trips: DataFrame, damping: float = DAMPING, tolerance: float
             "zone", "has_out",
             (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
         )
-        new = new.join(ranks.select("zone", F.col("rank").alias("_old")), "zone").checkpoint(eager=True)
+        new = materialize(new.join(ranks.select("zone", F.col("rank").alias("_old")), "zone"), "flow-ranks")
         # One small aggregate per step: the change of the vector and the next dangling mass.
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),

@@ -10,6 +10,7 @@ each row combines its partition's offset with its local value.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.session import materialize
 from farelake.sources.lookups import bounded_broadcast
 
 PART = "_scan_part"
@@ -26,7 +27,7 @@ def exclusive_running_max(df: DataFrame, order_cols: list, value_col: str, out_c
         num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(num_partitions, *order_cols).withColumn(PART, F.spark_partition_id())
     before_in_part = Window.partitionBy(PART).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local_before", F.max(value_col).over(before_in_part)).checkpoint(eager=True)
+    local = materialize(ranged.withColumn("_local_before", F.max(value_col).over(before_in_part)), "prefix-scan")
     part_max = local.groupBy(PART).agg(F.max(value_col).alias("_part_max"))
     # One row per partition: scanning these in a single task is bounded by the partition count.
     offsets = part_max.select(

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.schema import FEED_COLUMNS, RAW_COLUMNS
+from farelake.session import materialize
 from farelake.sources.feed import LandedFeed
 from farelake.sources.lookups import bounded_broadcast
 
@@ -60,12 +61,12 @@ def load_decisions(manifest: DataFrame, file_rows: DataFrame) -> DataFrame:
 def feed_decisions(feed: LandedFeed, checkpoint: bool = False) -> DataFrame:
     """Load decisions for everything that has landed in ``feed``.
 
-    With ``checkpoint`` the small decision table is materialised in the
-    shared checkpoint folder, for callers that read it several times.
+    With ``checkpoint`` the small decision table is written once to the
+    shared folder and read back, for callers that read it several times.
     """
     decisions = load_decisions(feed.manifest, file_row_counts(feed.trips.select("file_id")))
     if checkpoint:
-        decisions = decisions.checkpoint(eager=True)
+        decisions = materialize(decisions, "decisions")
     return decisions
 
 

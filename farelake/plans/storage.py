@@ -26,7 +26,9 @@ from farelake.operators import audit, enrich
 from farelake.operators.rules import first_failed_order
 from farelake.plans import loading, reports
 from farelake.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from farelake.sources import months as month_src
 from farelake.sources.feed import LandedFeed
+from farelake.session import materialize
 from farelake.sources.lookups import bounded_broadcast
 
 AUDIT_DDL = (
@@ -152,14 +154,13 @@ def ingest(spark: SparkSession, feed: LandedFeed, store: TripStore, run_id: str
     run_id = run_id or new_run_id()
     bootstrap_namespaces(spark, store)
     decisions = loading.feed_decisions(feed, checkpoint=True)
-    pending = (
-        decisions.where(F.col("action") == loading.LOAD)
-        .join(
+    pending = materialize(
+        decisions.where(F.col("action") == loading.LOAD).join(
             bounded_broadcast(loaded_batches(spark, store, decisions), row_bound=decisions.count()),
             loading.BATCH_KEYS,
             "left_anti",
-        )
-        .checkpoint(eager=True)
+        ),
+        "pending",
     )
     files = pending.select("file_id", F.col("month_label").alias("source_month"))
     rows = loading.rows_of_files(feed.trips, files, pending.count()).select(*RAW_COLUMNS)
@@ -314,3 +315,52 @@ SELECT 'rule', step, rows_removed, pct_removed, reason FROM ({CLEANING_FUNNEL_SQ
 
 
 QUALITY_AUDIT_LOG_SQL, REPORT_EXPORT_SQL = _storage_sql()
+
+
+def ingest_months(spark: SparkSession, base_uri: str, months, store: TripStore, run_id: str = None,
+                  prefix: str = None) -> DataFrame:
+    """Load whole monthly files into raw, each month label at most once.
+
+    A month whose label already has rows in raw is skipped (a changed file
+    is never reloaded; an empty month is retried on the next run).  All
+    pending months are appended in one map-only write.  Returns
+    ``source_month, rows, loaded`` for every configured month: the rows
+    added now, or the rows already stored for a skipped month.
+    """
+    run_id = run_id or new_run_id()
+    bootstrap_namespaces(spark, store)
+    labels = [month_src.month_label(y, m) for y, m in months]
+
+    def stored_rows():
+        # Partition-pruned count of the configured months (one small row per month).
+        counts = (
+            read_raw(spark, store).where(F.col("source_month").isin(labels))
+            .groupBy("source_month").agg(F.count(F.lit(1)).alias("rows")).collect()
+        )
+        return {r["source_month"]: r["rows"] for r in counts}
+
+    stored = stored_rows()
+    pending = [(y, m) for (y, m), label in zip(months, labels) if not stored.get(label)]
+    added = {}
+    if pending:
+        kwargs = {"prefix": prefix} if prefix else {}
+        rows = month_src.read_month_files(spark, base_uri, pending, **kwargs).withColumn(
+            "file_id", F.lit(None).cast("long")
+        )
+        rows.select(*RAW_COLUMNS).write.mode("append").partitionBy("source_month").parquet(store.raw_path)
+        after = stored_rows()
+        added = {month_src.month_label(y, m): after.get(month_src.month_label(y, m), 0) for y, m in pending}
+        append_audit(
+            spark, store,
+            spark.createDataFrame(
+                [("ingest", month_src.month_file_name(y, m, **kwargs), added.get(month_src.month_label(y, m), 0))
+                 for y, m in pending],
+                "entry_type string, name string, rows bigint",
+            ).select("*", F.lit(None).cast("double").alias("pct_removed"), F.lit(None).cast("string").alias("reason")),
+            run_id,
+        )
+    result = [
+        (label, int(added.get(label, 0)) if (y, m) in pending else int(stored[label]), (y, m) in pending)
+        for (y, m), label in zip(months, labels)
+    ]
+    return spark.createDataFrame(result, "source_month string, rows bigint, loaded boolean")

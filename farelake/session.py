@@ -3,7 +3,7 @@
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: adaptive execution (coalesces small shuffle
 # partitions, splits skewed ones, re-plans joins from runtime sizes), ANSI
@@ -46,3 +46,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one job run."""
     return os.path.join(shared_dir(spark), f"farelake-{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint (a lost executor never
+    forces recomputing the inputs) but computes ``df`` only once; an eager
+    ``checkpoint()`` computes it twice, once to count and once to write.
+    Meant for small intermediate tables (decisions, ranks, offsets).
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

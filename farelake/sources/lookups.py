@@ -24,6 +24,25 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, row_bou
     return df
 
 
+# Payment codes and their labels, as published with the trip feed's data dictionary.
+PAYMENT_LABELS = [
+    (1, "Credit Card"),
+    (2, "Cash"),
+    (3, "No Charge"),
+    (4, "Dispute"),
+    (5, "Unknown"),
+]
+
+
+def payment_labels(spark: SparkSession) -> DataFrame:
+    """The payment labels as an inline relation (a local table scan, no file)."""
+    values = ", ".join(f"({code}, '{label}')" for code, label in PAYMENT_LABELS)
+    return spark.sql(
+        f"SELECT CAST(payment_type_id AS BIGINT) AS payment_type_id, payment_label "
+        f"FROM VALUES {values} AS t(payment_type_id, payment_label)"
+    )
+
+
 def read_payment_codes(spark: SparkSession, path: str) -> DataFrame:
     """Payment code labels: ``payment_type_id bigint, payment_label string``."""
     return spark.read.parquet(path).select(
