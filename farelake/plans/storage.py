@@ -176,16 +176,23 @@ def ingest(spark: SparkSession, feed: LandedFeed, store: TripStore, run_id: str
     return pending.select("file_id", "file_name", "month_label", "shard", F.col("file_rows").alias("rows_loaded"))
 
 
-def rebuild_clean(spark: SparkSession, store: TripStore, rules, run_id: str = None) -> DataFrame:
+def rebuild_clean(spark: SparkSession, store: TripStore, rules, run_id: str = None, months=None) -> DataFrame:
     """Rebuild the clean table from stored raw; returns the cleaning funnel.
 
     The funnel counts are collected by an ``Observation`` on the same scan
-    that writes the clean table, so raw is read once for both.  The clean
-    table is replaced as a whole; removals per rule go to the audit.
+    that writes the clean table, so raw is read once for both.  Without
+    ``months`` the clean table is replaced as a whole (months that left raw
+    disappear).  With ``months`` (month labels) only those partitions are
+    rebuilt, from a partition-pruned read of raw, and the other months are
+    left as they are; a month's clean rows depend on that month's raw rows
+    only, so the table equals a full rebuild.  The funnel then covers the
+    given months.  Removals per rule go to the audit.
     """
     run_id = run_id or new_run_id()
     bootstrap_namespaces(spark, store)
     raw = read_raw(spark, store)
+    if months is not None:
+        raw = raw.where(F.col("source_month").isin(list(months)))
     tagged = raw.withColumn(audit.FAILED, first_failed_order(rules))
     obs = Observation(f"cleaning_funnel_{run_id}")
     observed = tagged.observe(
@@ -196,7 +203,7 @@ def rebuild_clean(spark: SparkSession, store: TripStore, rules, run_id: str = No
     clean = enrich.with_derived_columns(observed.where(F.col(audit.FAILED).isNull())).select(*CLEAN_COLUMNS)
     (
         clean.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "static" if months is None else "dynamic")
         .partitionBy("source_month")
         .parquet(store.clean_path)
     )

@@ -142,3 +142,15 @@ def test_failing_report_stops_export(spark, sf001, store):
         storage.export_reports(spark, store, labels, names=["daily_summary", "no_such_report", "hourly_demand"])
     assert os.path.isdir(os.path.join(store.reports_dir, "daily_summary"))
     assert not os.path.exists(os.path.join(store.reports_dir, "hourly_demand"))
+
+
+def test_month_rebuild_equals_full_rebuild(spark, sf001, store, scratch):
+    rules = rule_ops.default_rules()
+    storage.ingest(spark, read_landed_feed(spark, sf001), store)
+    storage.rebuild_clean(spark, store, rules)
+    full = spark_rows(storage.read_clean(spark, store))
+    # Rebuild two months only: the table stays equal to the full rebuild.
+    funnel = storage.rebuild_clean(spark, store, rules, months=["2024-02", "2024-05"]).collect()
+    assert_same_rows(spark_rows(storage.read_clean(spark, store)), full, label="months")
+    raw_two = storage.read_raw(spark, store).where(F.col("source_month").isin("2024-02", "2024-05"))
+    assert_same_rows([tuple(r) for r in funnel], spark_rows(audit_ops.cleaning_funnel(raw_two, rules)), label="funnel")
