@@ -16,7 +16,7 @@ from farelake.operators.rules import first_failed_name, first_failed_order
 FAILED = "_failed_step"
 
 
-def _funnel_aggregates(rules):
+def funnel_aggregates(rules):
     failed = F.col(FAILED)
     aggs = [F.count(F.lit(1)).alias("_raw")]
     for r in rules:
@@ -58,7 +58,7 @@ def cleaning_funnel(raw: DataFrame, rules) -> DataFrame:
     zero, 0 for empty input.  Every rule appears, also when it removes
     nothing.
     """
-    counts = with_first_failed(raw, rules).agg(*_funnel_aggregates(rules))
+    counts = with_first_failed(raw, rules).agg(*funnel_aggregates(rules))
     return counts.select(_funnel_rows(rules))
 
 
@@ -69,7 +69,7 @@ def funnel_from_counts(counts: DataFrame, rules) -> DataFrame:
 
 def funnel_by_month(raw: DataFrame, rules) -> DataFrame:
     """The cleaning funnel computed separately for each ``source_month``."""
-    counts = with_first_failed(raw, rules).groupBy("source_month").agg(*_funnel_aggregates(rules))
+    counts = with_first_failed(raw, rules).groupBy("source_month").agg(*funnel_aggregates(rules))
     return counts.select("source_month", _funnel_rows(rules, with_reason=False)).select(
         "source_month", "step_order", "step", "rows_removed", "rows_remaining", "pct_removed"
     )

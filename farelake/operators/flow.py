@@ -8,7 +8,7 @@ Each step's ranks are written to the shared folder and read back, which
 keeps the plan short and lets a lost executor recompute only the last step.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake.session import materialize
@@ -61,7 +61,7 @@ def zone_flow_rank(trips: DataFrame, damping: float = DAMPING, tolerance: float
 
     ranks = base.select("zone", "has_out", F.lit(1.0 / n).alias("rank"))
     dangling = base.where(~F.col("has_out")).count() / n
-    for _ in range(max_iterations):
+    for step in range(max_iterations):
         contrib = transitions.join(ranks.select(F.col("zone").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("zone")
         ).agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
@@ -69,15 +69,18 @@ def zone_flow_rank(trips: DataFrame, damping: float = DAMPING, tolerance: float
             "zone", "has_out",
             (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
         )
-        new = materialize(new.join(ranks.select("zone", F.col("rank").alias("_old")), "zone"), "flow-ranks")
-        # One small aggregate per step: the change of the vector and the next dangling mass.
-        stats = new.agg(
+        # The step's L1 change and the next dangling mass come from the same job that stores the ranks.
+        stats = Observation(f"flow-step-{step}")
+        new = new.join(ranks.select("zone", F.col("rank").alias("_old")), "zone").observe(
+            stats,
             F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
             F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling"),
-        ).first()
-        ranks = new.drop("_old")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] is not None and stats["delta"] < tolerance:
+        )
+        ranks = materialize(new.drop("_old"), "flow-ranks")
+        values = stats.get
+        dangling = values.get("dangling") or 0.0
+        delta = values.get("delta")
+        if delta is not None and delta < tolerance:
             break
 
     trips_out = edges.groupBy(F.col("src").alias("zone")).agg(F.sum("w").alias("trips_out"))

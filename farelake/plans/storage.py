@@ -27,7 +27,7 @@ from farelake.operators.rules import first_failed_order
 from farelake.plans import loading, reports
 from farelake.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from farelake.sources import months as month_src
-from farelake.sources.feed import LandedFeed
+from farelake.sources.feed import LandedFeed, validate_layout
 from farelake.session import materialize
 from farelake.sources.lookups import bounded_broadcast
 
@@ -153,6 +153,8 @@ def ingest(spark: SparkSession, feed: LandedFeed, store: TripStore, run_id: str
     """
     run_id = run_id or new_run_id()
     bootstrap_namespaces(spark, store)
+    for name, layout in feed.layouts.items():
+        validate_layout(layout.schema, name)
     decisions = loading.feed_decisions(feed, checkpoint=True)
     pending = materialize(
         decisions.where(F.col("action") == loading.LOAD).join(
@@ -211,6 +213,14 @@ def rebuild_clean(spark: SparkSession, store: TripStore, rules, run_id: str = No
     values = {"_raw": int(counts.get("_raw", 0) or 0)}
     for r in rules:
         values[f"_removed_{r.step_order}"] = int(counts.get(f"_removed_{r.step_order}", 0) or 0)
+    # Count what was stored and check it against the survivors the scan saw.
+    stored = read_clean(spark, store)
+    if months is not None:
+        stored = stored.where(F.col("source_month").isin(list(months)))
+    survivors = values["_raw"] - sum(v for k, v in values.items() if k != "_raw")
+    stored_rows = stored.count()
+    if stored_rows != survivors:
+        raise RuntimeError(f"clean table holds {stored_rows} rows, the cleaning scan kept {survivors}")
     ddl = ", ".join(f"{k} bigint" for k in values)
     counts_df = spark.createDataFrame([tuple(values.values())], ddl)
     funnel = audit.funnel_from_counts(counts_df, rules)

@@ -125,6 +125,34 @@ def schema_differences(found: T.StructType, expected=LANDED_FIELDS) -> list:
     return diffs
 
 
+# Type changes that convert every value exactly (older narrower layouts).
+SAFE_WIDENINGS = {
+    ("int", "bigint"), ("int", "double"), ("bigint", "double"), ("float", "double"),
+    ("smallint", "bigint"), ("tinyint", "bigint"), ("smallint", "double"), ("timestamp", "timestamp_ntz"),
+}
+
+
+class LayoutError(ValueError):
+    """A landed layout cannot be conformed to the raw layout."""
+
+
+def validate_layout(schema: T.StructType, name: str = "layout") -> list:
+    """Check a landed layout against the raw layout before loading.
+
+    Case differences and exact widenings are accepted (they are conformed);
+    a missing column or a type that cannot convert exactly raises
+    :class:`LayoutError`.  Returns the accepted differences.
+    """
+    diffs = schema_differences(schema)
+    bad = [
+        d for d in diffs
+        if d[3] == "missing" or (d[3] == "type" and (d[1], d[2]) not in SAFE_WIDENINGS)
+    ]
+    if bad:
+        raise LayoutError(f"{name} cannot be loaded: {bad}")
+    return diffs
+
+
 def file_schema_check(feed: LandedFeed) -> DataFrame:
     """Per landed file with rows, every column that differs from the current layout.
 

@@ -98,3 +98,12 @@ def test_filters_are_idempotent_and_partition_raw(spark, sf001):
     assert twice.count() == kept.count()
     removed = raw.where(~F.coalesce(rule.keep, F.lit(False)))
     assert kept.count() + removed.count() == raw.count()
+
+
+def test_layout_validation(spark, sf001):
+    old = feed.read_trip_table(spark, sf001, feed.OLD_LAYOUT_TABLE)
+    accepted = feed.validate_layout(old.schema)
+    assert {d[3] for d in accepted} == {"type", "name_case"}
+    broken = spark.createDataFrame([("x",)], "fare_amount string")
+    with pytest.raises(feed.LayoutError):
+        feed.validate_layout(broken.schema)
