@@ -181,6 +181,12 @@ def funnel_by_month(spark, data_dir):
     return audit.funnel_by_month(inputs.raw, inputs.rules)
 
 
+def funnel_by_vendor(spark, data_dir):
+    """The cleaning funnel per meter vendor."""
+    inputs = Inputs(spark, data_dir)
+    return audit.funnel_by_vendor(inputs.raw, inputs.rules)
+
+
 def rule_violation_counts(spark, data_dir):
     """Per month and rule, rows failing that rule on its own."""
     inputs = Inputs(spark, data_dir)
@@ -238,6 +244,11 @@ def pickup_tip_pct(spark, data_dir):
     return reports.pickup_tip_pct(Inputs(spark, data_dir).clean)
 
 
+def tip_pct_by_hour(spark, data_dir):
+    """Per pickup hour: card-paid trips and their mean tip percentage."""
+    return reports.tip_pct_by_hour(Inputs(spark, data_dir).clean)
+
+
 def daily_top_locations(spark, data_dir):
     """Per pickup date, the five busiest pickup locations."""
     return reports.daily_top_locations(Inputs(spark, data_dir).clean)

@@ -67,12 +67,23 @@ def funnel_from_counts(counts: DataFrame, rules) -> DataFrame:
     return counts.select(_funnel_rows(rules))
 
 
+def funnel_by(raw: DataFrame, rules, key: str, alias: str = None) -> DataFrame:
+    """The cleaning funnel computed separately for each value of ``key`` (NULL its own group)."""
+    alias = alias or key
+    counts = with_first_failed(raw, rules).groupBy(F.col(key).alias(alias)).agg(*funnel_aggregates(rules))
+    return counts.select(alias, _funnel_rows(rules, with_reason=False)).select(
+        alias, "step_order", "step", "rows_removed", "rows_remaining", "pct_removed"
+    )
+
+
 def funnel_by_month(raw: DataFrame, rules) -> DataFrame:
     """The cleaning funnel computed separately for each ``source_month``."""
-    counts = with_first_failed(raw, rules).groupBy("source_month").agg(*funnel_aggregates(rules))
-    return counts.select("source_month", _funnel_rows(rules, with_reason=False)).select(
-        "source_month", "step_order", "step", "rows_removed", "rows_remaining", "pct_removed"
-    )
+    return funnel_by(raw, rules, "source_month")
+
+
+def funnel_by_vendor(raw: DataFrame, rules) -> DataFrame:
+    """The cleaning funnel per meter vendor: which vendors' meters produce which faults."""
+    return funnel_by(raw, rules, "VendorID", "vendor_id")
 
 
 def cleaning_totals(raw: DataFrame, rules) -> DataFrame:
@@ -170,7 +181,21 @@ FROM fails f JOIN quality_rules q ON q.step_order = f.step_order"""
     quarantine = f"""WITH {tagged}
 SELECT t.* EXCLUDE (failed), CAST(t.failed AS INTEGER) AS failed_step_order, q.step_name AS failed_step
 FROM tagged t JOIN quality_rules q ON q.step_order = t.failed"""
-    return funnel, by_month, totals, violations, quarantine
+    by_vendor = f"""WITH {tagged},
+steps AS (SELECT step_order, step_name FROM quality_rules),
+groups AS (SELECT VendorID, COUNT(*) AS n_raw FROM tagged GROUP BY VendorID),
+removed AS (SELECT VendorID, failed, COUNT(*) AS n FROM tagged WHERE failed IS NOT NULL GROUP BY ALL),
+joined AS (
+    SELECT g.VendorID, s.step_order, s.step_name, COALESCE(r.n, 0) AS removed, g.n_raw
+    FROM groups g CROSS JOIN steps s
+    LEFT JOIN removed r ON r.VendorID IS NOT DISTINCT FROM g.VendorID AND r.failed = s.step_order
+)
+SELECT VendorID AS vendor_id, CAST(step_order AS INTEGER) AS step_order, step_name AS step,
+       CAST(removed AS BIGINT) AS rows_removed,
+       CAST(n_raw - SUM(removed) OVER (PARTITION BY VendorID ORDER BY step_order) AS BIGINT) AS rows_remaining,
+       {sql_ratio('removed * 100', 'n_raw', 2)} AS pct_removed
+FROM joined"""
+    return funnel, by_month, totals, violations, quarantine, by_vendor
 
 
 (
@@ -179,4 +204,5 @@ FROM tagged t JOIN quality_rules q ON q.step_order = t.failed"""
     CLEANING_TOTALS_SQL,
     RULE_VIOLATION_COUNTS_SQL,
     QUARANTINE_REJECTED_ROWS_SQL,
+    FUNNEL_BY_VENDOR_SQL,
 ) = _audit_sql()

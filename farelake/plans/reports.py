@@ -187,6 +187,24 @@ def pickup_tip_pct(clean: DataFrame, n: int = TIP_TOP_N) -> DataFrame:
     return tip_finish(tip_partials(clean), n)
 
 
+def tip_pct_by_hour(clean: DataFrame) -> DataFrame:
+    """Per pickup hour: card-paid trips and their mean tip percentage (100 * tip / fare).
+
+    Only card payments record tips reliably, so other methods never enter
+    the mean.  Hours without card trips get no row.
+    """
+    tip = tip_pct_value()
+    parts = clean.where(F.col("payment_type") == F.lit(CARD_PAYMENT)).groupBy("pickup_hour").agg(
+        F.count(F.lit(1)).alias("card_trips"), F.sum(tip).alias("tip_sum"), F.count(tip).alias("tip_n")
+    )
+    return parts.select(
+        "pickup_hour",
+        F.col("card_trips").cast("long"),
+        F.round(F.col("tip_sum").cast("decimal(34,9)") / F.nullif(F.col("tip_n"), F.lit(0)).cast("decimal(20,0)"), 2)
+        .cast("double").alias("avg_tip_pct"),
+    ).orderBy("pickup_hour")
+
+
 # ------------------------------------------------------------ payment breakdown
 def label_codes(df: DataFrame, code_col: str, labels: DataFrame) -> DataFrame:
     """Append ``payment_type_label`` for ``code_col``; 'Other' for codes without a label.
@@ -364,7 +382,12 @@ SELECT source_month, COUNT(*) AS total_trips, {sql_exact_mean('fare_amount')} AS
        {sql_exact_mean('trip_distance')} AS avg_trip_distance_miles,
        {sql_exact_mean('total_amount')} AS avg_total_amount
 FROM clean GROUP BY source_month ORDER BY source_month"""
-    return daily, date_hour, hourly, ranking, payment, lookup, loc_pay, tip, top_daily, monthly
+    tip_hour = f"""WITH {w},
+t AS (SELECT pickup_hour, {tip_nano} AS tip_nano FROM clean WHERE payment_type = 1)
+SELECT pickup_hour, COUNT(*) AS card_trips,
+       CAST({sql_round_div('SUM(tip_nano) * 100', 'COUNT(tip_nano) * 1000000000')} AS DOUBLE) / 100 AS avg_tip_pct
+FROM t GROUP BY pickup_hour ORDER BY pickup_hour"""
+    return daily, date_hour, hourly, ranking, payment, lookup, loc_pay, tip, top_daily, monthly, tip_hour
 
 
 (
@@ -378,4 +401,5 @@ FROM clean GROUP BY source_month ORDER BY source_month"""
     PICKUP_TIP_PCT_SQL,
     DAILY_TOP_LOCATIONS_SQL,
     MONTHLY_SUMMARY_SQL,
+    TIP_PCT_BY_HOUR_SQL,
 ) = _report_sql()

@@ -28,7 +28,7 @@ from farelake.plans import loading, reports
 from farelake.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from farelake.sources import months as month_src
 from farelake.sources.feed import LandedFeed, validate_layout
-from farelake.session import materialize
+from farelake.session import materialize, path_exists, read_parquet_if_exists
 from farelake.sources.lookups import bounded_broadcast
 
 AUDIT_DDL = (
@@ -76,14 +76,6 @@ def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def bootstrap_namespaces(spark: SparkSession, store: TripStore) -> None:
     """Create the ``raw`` and ``analytics`` namespaces when absent."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS raw LOCATION '{os.path.join(store.root, 'raw')}'")
@@ -91,9 +83,10 @@ def bootstrap_namespaces(spark: SparkSession, store: TripStore) -> None:
 
 
 def _read_table(spark: SparkSession, path: str, schema, columns) -> DataFrame:
-    if not path_exists(spark, path):
+    df = read_parquet_if_exists(spark, path, schema)
+    if df is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*columns)
+    return df.select(*columns)
 
 
 def read_raw(spark: SparkSession, store: TripStore) -> DataFrame:
@@ -107,9 +100,8 @@ def read_clean(spark: SparkSession, store: TripStore) -> DataFrame:
 
 
 def read_audit(spark: SparkSession, store: TripStore) -> DataFrame:
-    if not path_exists(spark, store.audit_path):
-        return spark.createDataFrame([], AUDIT_DDL)
-    return spark.read.schema(AUDIT_DDL).parquet(store.audit_path)
+    df = read_parquet_if_exists(spark, store.audit_path, AUDIT_DDL)
+    return spark.createDataFrame([], AUDIT_DDL) if df is None else df
 
 
 def raw_row_count(spark: SparkSession, store: TripStore) -> DataFrame:
@@ -167,9 +159,15 @@ def ingest(spark: SparkSession, feed: LandedFeed, store: TripStore, run_id: str
     files = pending.select("file_id", F.col("month_label").alias("source_month"))
     rows = loading.rows_of_files(feed.trips, files, pending.count()).select(*RAW_COLUMNS)
     rows.write.mode("append").partitionBy("source_month").parquet(store.raw_path)
+    # Audit every loaded file that has no ingest row yet: the files loaded now, plus any
+    # file whose rows reached raw in an earlier run that stopped before its audit append.
+    audited = read_audit(spark, store).where(F.col("entry_type") == "ingest").select(F.col("name").alias("file_name"))
+    raw_files = read_raw(spark, store).select("file_id").distinct()
+    in_raw = decisions.where(F.col("action") == loading.LOAD).join(raw_files, "file_id", "left_semi")
+    unaudited = in_raw.join(audited, "file_name", "left_anti")
     append_audit(
         spark, store,
-        pending.select(
+        unaudited.select(
             F.lit("ingest").alias("entry_type"), F.col("file_name").alias("name"), F.col("file_rows").alias("rows"),
             F.lit(None).cast("double").alias("pct_removed"), F.lit(None).cast("string").alias("reason"),
         ),

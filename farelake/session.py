@@ -3,6 +3,7 @@
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: adaptive execution (coalesces small shuffle
@@ -43,6 +44,28 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def read_parquet_if_exists(spark: SparkSession, path: str, schema=None):
+    """``spark.read.parquet(path)`` (with ``schema`` if given), or None when the path does not exist."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop-compatible file system (lists, reads no data)."""
+    try:
+        spark.read.format("text").load(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one job run."""
     return os.path.join(shared_dir(spark), f"farelake-{name}-{uuid.uuid4().hex[:12]}")

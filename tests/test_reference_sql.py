@@ -41,6 +41,8 @@ CASES = [
     ("pickup_tip_pct", jobs.pickup_tip_pct, reports.PICKUP_TIP_PCT_SQL, True),
     ("daily_top_locations", jobs.daily_top_locations, reports.DAILY_TOP_LOCATIONS_SQL, False),
     ("monthly_summary", jobs.monthly_summary, reports.MONTHLY_SUMMARY_SQL, True),
+    ("funnel_by_vendor", jobs.funnel_by_vendor, audit.FUNNEL_BY_VENDOR_SQL, False),
+    ("tip_pct_by_hour", jobs.tip_pct_by_hour, reports.TIP_PCT_BY_HOUR_SQL, True),
 ]
 
 
