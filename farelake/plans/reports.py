@@ -299,6 +299,52 @@ def daily_top_locations(clean: DataFrame, n: int = 5) -> DataFrame:
 # The four standard reports, in export order.
 STANDARD_REPORTS = ["daily_summary", "hourly_demand", "pickup_location_ranking", "payment_type_breakdown"]
 
+# Grouping set of each standard report's partials (its group keys).
+REPORT_KEYS = {
+    "daily_summary": ["pickup_date"],
+    "hourly_demand": ["pickup_date", "pickup_hour"],
+    "pickup_location_ranking": ["PULocationID"],
+    "payment_type_breakdown": ["payment_type"],
+}
+ALL_KEYS = ["pickup_date", "pickup_hour", "PULocationID", "payment_type"]
+
+
+def _set_id(keys) -> int:
+    """``grouping_id()`` of a grouping set over ALL_KEYS: a bit per key left out."""
+    return sum(1 << (len(ALL_KEYS) - 1 - i) for i, k in enumerate(ALL_KEYS) if k not in keys)
+
+
+def shared_partials(clean: DataFrame) -> DataFrame:
+    """Partials of the four standard reports from one scan and one shuffle.
+
+    ``GROUPING SETS`` computes every report's group-by in the same
+    aggregate (rows are expanded once per set before the map-side partial
+    aggregation), so the clean table is read once instead of four times.
+    The result is small: one row per date, date x hour, location and code.
+    """
+    return clean.groupingSets([REPORT_KEYS[name] for name in STANDARD_REPORTS], *ALL_KEYS).agg(
+        F.grouping_id().alias("_set"),
+        trip_count(),
+        *mean_parts("fare_amount", "fare"),
+        *mean_parts("trip_duration_minutes", "duration"),
+        *mean_parts("trip_distance", "distance"),
+        *mean_parts("total_amount", "total"),
+    )
+
+
+def report_from_shared(name: str, parts: DataFrame, labels: DataFrame) -> DataFrame:
+    """One standard report finished from :func:`shared_partials`."""
+    mine = parts.where(F.col("_set") == F.lit(_set_id(REPORT_KEYS[name])))
+    if name == "daily_summary":
+        return daily_finish(mine)
+    if name == "hourly_demand":
+        return hourly_finish(mine)
+    if name == "pickup_location_ranking":
+        return ranking_finish(mine)
+    if name == "payment_type_breakdown":
+        return payment_finish(mine, labels)
+    raise KeyError(name)
+
 
 def standard_report(name: str, clean: DataFrame, labels: DataFrame) -> DataFrame:
     """One of the four standard reports by name."""

@@ -272,16 +272,19 @@ def write_csv(df: DataFrame, path: str, order=None) -> None:
 def export_reports(spark: SparkSession, store: TripStore, labels: DataFrame, names=None) -> DataFrame:
     """Export the standard reports over the stored clean table as CSV.
 
-    Returns ``report, rows_written``.  Stops at the first failing report
-    and raises :class:`ReportExportError` naming it.
+    The clean table is read once: the partials of all reports come from one
+    grouping-sets aggregate, written once to the shared folder, and each
+    report is finished from them.  Returns ``report, rows_written``.  Stops
+    at the first failing report and raises :class:`ReportExportError`
+    naming it.
     """
     names = names or reports.STANDARD_REPORTS
-    clean = read_clean(spark, store)
+    parts = materialize(reports.shared_partials(read_clean(spark, store)), "report-partials")
     written = []
     for name in names:
         path = os.path.join(store.reports_dir, name)
         try:
-            report = reports.standard_report(name, clean, labels)
+            report = reports.report_from_shared(name, parts, labels)
             write_csv(report, path, report_order(name))
             rows = spark.read.option("header", True).csv(path).count()
         except Exception as exc:

@@ -154,3 +154,13 @@ def test_month_rebuild_equals_full_rebuild(spark, sf001, store, scratch):
     assert_same_rows(spark_rows(storage.read_clean(spark, store)), full, label="months")
     raw_two = storage.read_raw(spark, store).where(F.col("source_month").isin("2024-02", "2024-05"))
     assert_same_rows([tuple(r) for r in funnel], spark_rows(audit_ops.cleaning_funnel(raw_two, rules)), label="funnel")
+
+
+def test_shared_partials_give_the_same_reports(spark, sf001):
+    clean = jobs.clean_trips(spark, sf001)
+    labels = read_payment_codes(spark, os.path.join(sf001, "payment_codes.parquet"))
+    parts = reports.shared_partials(clean)
+    for name in reports.STANDARD_REPORTS:
+        shared = spark_rows(reports.report_from_shared(name, parts, labels))
+        alone = spark_rows(reports.standard_report(name, clean, labels))
+        assert shared == alone, name
