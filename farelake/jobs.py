@@ -105,6 +105,11 @@ def ingest_load_counts(spark, data_dir):
     return loading.ingest_load_counts(Inputs(spark, data_dir).decisions)
 
 
+def ingest_month_totals(spark, data_dir):
+    """Rows and files a load of every landed batch yields, per month and in total."""
+    return loading.ingest_month_totals(Inputs(spark, data_dir).decisions)
+
+
 def raw_trips(spark, data_dir):
     """The raw trip rows a load of every landed batch yields (not stored)."""
     return Inputs(spark, data_dir).raw

@@ -113,6 +113,19 @@ def ingest_load_counts(decisions: DataFrame) -> DataFrame:
     )
 
 
+def ingest_month_totals(decisions: DataFrame) -> DataFrame:
+    """Rows and files loaded per month label, plus a grand total row (``month_label`` NULL).
+
+    A rollup over the decision table (one row per landed file), so it costs
+    nothing beyond the decisions themselves.
+    """
+    loaded = decisions.where(F.col("action") == LOAD)
+    return loaded.rollup("month_label").agg(
+        F.sum("file_rows").cast("long").alias("rows_loaded"),
+        F.count(F.lit(1)).cast("long").alias("files_loaded"),
+    ).orderBy(F.asc_nulls_last("month_label"))
+
+
 # ------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names).
 # The common table expressions restate the load rule; the jobs' tests run
@@ -175,3 +188,7 @@ SELECT month_label, shard,
 FROM decisions GROUP BY month_label, shard"""
 
 RAW_TRIPS_SQL = f"WITH {RAW_TRIPS_CTE} SELECT * FROM raw"
+
+INGEST_MONTH_TOTALS_SQL = f"""WITH {DECISIONS_CTE}
+SELECT month_label, CAST(SUM(file_rows) AS BIGINT) AS rows_loaded, COUNT(*) AS files_loaded
+FROM decisions WHERE action = 'load' GROUP BY ROLLUP (month_label) ORDER BY month_label NULLS LAST"""

@@ -16,6 +16,7 @@ CASES = [
     ("tag_source_month", jobs.tag_source_month, feed.TAG_SOURCE_MONTH_SQL, False),
     ("month_manifest_scan", jobs.month_manifest_scan, loading.MONTH_MANIFEST_SCAN_SQL, False),
     ("ingest_load_counts", jobs.ingest_load_counts, loading.INGEST_LOAD_COUNTS_SQL, False),
+    ("ingest_month_totals", jobs.ingest_month_totals, loading.INGEST_MONTH_TOTALS_SQL, True),
     ("raw_trips", jobs.raw_trips, loading.RAW_TRIPS_SQL, False),
     ("filter_fare", jobs.filter_fare, rules.FILTER_FARE_SQL, False),
     ("filter_distance", jobs.filter_distance, rules.FILTER_DISTANCE_SQL, False),
