@@ -1,6 +1,6 @@
-"""SQL text shared by the DuckDB reference queries used to test the jobs.
+"""SQL text shared by the DuckDB statements used to test the jobs.
 
-The reference queries restate each job in plain SQL over the same Parquet
+The statements restate each job in plain SQL over the same Parquet
 tables (registered as views under their table names).  They use integer
 arithmetic for every rounded mean so that a midpoint is decided exactly,
 the same way the decimal arithmetic of the Spark jobs decides it.

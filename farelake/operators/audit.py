@@ -131,9 +131,9 @@ def quarantine_rows(raw: DataFrame, rules) -> DataFrame:
 
 
 # ------------------------------------------------------------------------
-# Reference SQL (DuckDB) of the audits.
+# SQL statement (DuckDB) of the audits.
 def _audit_sql():
-    from farelake.functions.reference_sql import sql_ratio
+    from farelake.functions.sql_text import sql_ratio
     from farelake.operators.rules import FIRST_FAILED_SQL, RULE_KEEP_SQL
     from farelake.plans.loading import RAW_TRIPS_CTE
 

@@ -37,7 +37,7 @@ def clean_trips(raw: DataFrame, rules) -> DataFrame:
 
 
 # ------------------------------------------------------------------------
-# Reference SQL (DuckDB) of the enrichment and the clean rows.
+# SQL statement (DuckDB) of the enrichment and the clean rows.
 def _clean_sql():
     from farelake.operators.rules import ALL_RULES_KEEP_SQL
     from farelake.plans.loading import RAW_TRIPS_CTE

@@ -146,7 +146,7 @@ def redelivery_changes(trips: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------------
-# Reference SQL (DuckDB) of the profiles.
+# SQL statement (DuckDB) of the profiles.
 def _profile_sql():
     from farelake.plans.loading import DECISIONS_CTE, RAW_TRIPS_CTE
 

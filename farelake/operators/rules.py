@@ -206,7 +206,7 @@ def first_failed_name(rules) -> Column:
 
 
 # ------------------------------------------------------------------------
-# Reference SQL (DuckDB) of the rules, with thresholds read from the rule table.
+# SQL statement (DuckDB) of the rules, with thresholds read from the rule table.
 def _threshold_sql(step_order: int) -> str:
     return f"(SELECT threshold FROM quality_rules WHERE step_order = {step_order})"
 
@@ -228,7 +228,7 @@ FIRST_FAILED_SQL = "CASE " + " ".join(
 
 
 def single_rule_sql(step_order: int) -> str:
-    """Reference SQL of one rule applied on its own to the raw rows."""
+    """SQL statement of one rule applied on its own to the raw rows."""
     from farelake.plans.loading import RAW_TRIPS_CTE
 
     return f"WITH {RAW_TRIPS_CTE} SELECT * FROM raw WHERE {RULE_KEEP_SQL[step_order]}"

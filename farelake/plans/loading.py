@@ -127,7 +127,7 @@ def ingest_month_totals(decisions: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# SQL statement of the same results (DuckDB, tables registered as views under their names).
 # The common table expressions restate the load rule; the jobs' tests run
 # these next to the Spark jobs and compare the rows.
 

@@ -67,5 +67,5 @@ SELECT r.source_month, r.raw_rows, COALESCE(c.clean_rows, 0) AS clean_rows
 FROM r LEFT JOIN c ON r.source_month = c.source_month"""
 
 
-# Reference SQL (DuckDB): raw and clean rows per month after one full run.
+# SQL statement (DuckDB): raw and clean rows per month after one full run.
 FULL_REFRESH_RUN_SQL = _full_refresh_sql()

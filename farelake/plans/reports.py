@@ -360,9 +360,9 @@ def standard_report(name: str, clean: DataFrame, labels: DataFrame) -> DataFrame
 
 
 # ------------------------------------------------------------------------
-# Reference SQL (DuckDB) of the reports, over the clean rows.
+# SQL statement (DuckDB) of the reports, over the clean rows.
 def _report_sql():
-    from farelake.functions.reference_sql import sql_exact_mean, sql_micro, sql_round_div
+    from farelake.functions.sql_text import sql_exact_mean, sql_micro, sql_round_div
     from farelake.operators.enrich import CLEAN_TRIPS_CTE
 
     w = CLEAN_TRIPS_CTE

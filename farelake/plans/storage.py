@@ -306,7 +306,7 @@ def register_tables(spark: SparkSession, store: TripStore) -> None:
 
 
 # ------------------------------------------------------------------------
-# Reference SQL (DuckDB) of what one run from an empty store leaves behind.
+# SQL statement (DuckDB) of what one run from an empty store leaves behind.
 def _storage_sql():
     from farelake.operators.audit import CLEANING_FUNNEL_SQL
     from farelake.plans.loading import DECISIONS_CTE

@@ -211,7 +211,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB) of the landing jobs.
+# SQL statement (DuckDB) of the landing jobs.
 PARQUET_SCAN_SQL = "SELECT * FROM taxi_trips"
 
 CONFORM_SCHEMA_SQL = """

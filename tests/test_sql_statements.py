@@ -1,4 +1,4 @@
-"""Each job against its reference SQL in DuckDB, over the same tables."""
+"""Each job against its SQL statement run by DuckDB, over the same tables."""
 
 import pytest
 
@@ -9,7 +9,7 @@ from farelake.sources import feed
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_connection
 
-# (job, reference SQL, whether row order is part of the result)
+# (job, SQL statement, whether row order is part of the result)
 CASES = [
     ("parquet_scan", jobs.parquet_scan, feed.PARQUET_SCAN_SQL, False),
     ("conform_schema", jobs.conform_schema, feed.CONFORM_SCHEMA_SQL, False),
@@ -53,7 +53,7 @@ def folder(request, sf001, odd_dir):
 
 
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, folder, name, job, sql, ordered):
+def test_job_matches_sql_statement(spark, folder, name, job, sql, ordered):
     con = duck_connection(folder)
     expected = duck_rows(con, sql)
     df = job(spark, folder)
@@ -70,7 +70,7 @@ PROFILE_CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql,ordered", PROFILE_CASES, ids=[c[0] for c in PROFILE_CASES])
-def test_profile_matches_reference_sql(spark, folder, name, job, sql, ordered):
+def test_profile_matches_sql_statement(spark, folder, name, job, sql, ordered):
     con = duck_connection(folder)
     expected = duck_rows(con, sql)
     df = job(spark, folder)
