@@ -254,6 +254,11 @@ def tip_pct_by_hour(spark, data_dir):
     return reports.tip_pct_by_hour(Inputs(spark, data_dir).clean)
 
 
+def airport_trip_summary(spark, data_dir):
+    """Per month label: clean airport trips with mean fare, total and duration."""
+    return reports.airport_trip_summary(Inputs(spark, data_dir).clean)
+
+
 def daily_top_locations(spark, data_dir):
     """Per pickup date, the five busiest pickup locations."""
     return reports.daily_top_locations(Inputs(spark, data_dir).clean)
@@ -286,6 +291,11 @@ def raw_column_profile(spark, data_dir):
     return profile.raw_column_profile(Inputs(spark, data_dir).raw)
 
 
+def flag_variant_profile(spark, data_dir):
+    """Per month label: raw store-and-forward flag spellings and their rows."""
+    return profile.flag_variant_profile(Inputs(spark, data_dir).raw)
+
+
 def late_file_arrivals(spark, data_dir):
     """Landed files arriving after files of a later month."""
     return profile.late_file_arrivals(Inputs(spark, data_dir).decisions)

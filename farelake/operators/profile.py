@@ -85,6 +85,18 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
     return stats.select("source_month", F.inline(F.array(*entries)))
 
 
+def flag_variant_profile(raw: DataFrame) -> DataFrame:
+    """Per month label and raw ``store_and_fwd_flag`` spelling: rows and whether it is canonical.
+
+    The feed's flag should read exactly ``Y`` or ``N``; case and space
+    variants (and NULL) are listed so a cleaning rule can be judged before
+    it is written.
+    """
+    flag = F.col("store_and_fwd_flag")
+    counts = raw.groupBy("source_month", flag.alias("flag_value")).agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    return counts.withColumn("canonical", F.coalesce(F.col("flag_value").isin("Y", "N"), F.lit(False)))
+
+
 def late_file_arrivals(decisions: DataFrame) -> DataFrame:
     """Landed files with rows that arrive after a file of a later month.
 
@@ -198,7 +210,11 @@ j AS (
 SELECT file_id, loaded_file_id, CAST(SUM(LEAST(na, nb)) AS BIGINT) AS rows_in_both,
        CAST(SUM(na - LEAST(na, nb)) AS BIGINT) AS rows_only_skipped, CAST(SUM(nb - LEAST(na, nb)) AS BIGINT) AS rows_only_loaded
 FROM j GROUP BY file_id, loaded_file_id"""
-    return count_sql, dups, outside, profile, late, redelivery
+    flags = f"""WITH {RAW_TRIPS_CTE}
+SELECT source_month, store_and_fwd_flag AS flag_value, COUNT(*) AS rows,
+       COALESCE(store_and_fwd_flag IN ('Y', 'N'), FALSE) AS canonical
+FROM raw GROUP BY source_month, store_and_fwd_flag"""
+    return count_sql, dups, outside, profile, late, redelivery, flags
 
 
 (
@@ -208,4 +224,5 @@ FROM j GROUP BY file_id, loaded_file_id"""
     RAW_COLUMN_PROFILE_SQL,
     LATE_FILE_ARRIVALS_SQL,
     REDELIVERY_CHANGES_SQL,
+    FLAG_VARIANT_PROFILE_SQL,
 ) = _profile_sql()

@@ -281,6 +281,25 @@ def monthly_summary(clean: DataFrame) -> DataFrame:
     ).orderBy(F.asc_nulls_last("source_month"))
 
 
+# ------------------------------------------------------------- airport trips
+def airport_trip_summary(clean: DataFrame) -> DataFrame:
+    """Per month label: clean trips charged an airport fee, with mean fare, total and duration."""
+    airport = clean.where(F.col("airport_fee") > 0)
+    parts = airport.groupBy("source_month").agg(
+        trip_count(),
+        *mean_parts("fare_amount", "fare"),
+        *mean_parts("total_amount", "total"),
+        *mean_parts("trip_duration_minutes", "duration"),
+    )
+    return parts.select(
+        "source_month",
+        F.col("trips").cast("long").alias("airport_trips"),
+        mean_of_parts("fare").alias("avg_fare_amount"),
+        mean_of_parts("total").alias("avg_total_amount"),
+        mean_of_parts("duration").alias("avg_trip_duration_minutes"),
+    ).orderBy("source_month")
+
+
 # --------------------------------------------------------- daily top locations
 def daily_top_locations(clean: DataFrame, n: int = 5) -> DataFrame:
     """Per pickup date, the ``n`` pickup locations with most trips, ranked 1..n.
@@ -433,7 +452,12 @@ t AS (SELECT pickup_hour, {tip_nano} AS tip_nano FROM clean WHERE payment_type =
 SELECT pickup_hour, COUNT(*) AS card_trips,
        CAST({sql_round_div('SUM(tip_nano) * 100', 'COUNT(tip_nano) * 1000000000')} AS DOUBLE) / 100 AS avg_tip_pct
 FROM t GROUP BY pickup_hour ORDER BY pickup_hour"""
-    return daily, date_hour, hourly, ranking, payment, lookup, loc_pay, tip, top_daily, monthly, tip_hour
+    airport = f"""WITH {w}
+SELECT source_month, COUNT(*) AS airport_trips, {sql_exact_mean('fare_amount')} AS avg_fare_amount,
+       {sql_exact_mean('total_amount')} AS avg_total_amount,
+       {sql_exact_mean('trip_duration_minutes')} AS avg_trip_duration_minutes
+FROM clean WHERE airport_fee > 0 GROUP BY source_month ORDER BY source_month"""
+    return daily, date_hour, hourly, ranking, payment, lookup, loc_pay, tip, top_daily, monthly, tip_hour, airport
 
 
 (
@@ -448,4 +472,5 @@ FROM t GROUP BY pickup_hour ORDER BY pickup_hour"""
     DAILY_TOP_LOCATIONS_SQL,
     MONTHLY_SUMMARY_SQL,
     TIP_PCT_BY_HOUR_SQL,
+    AIRPORT_TRIP_SUMMARY_SQL,
 ) = _report_sql()

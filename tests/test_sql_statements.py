@@ -44,6 +44,7 @@ CASES = [
     ("monthly_summary", jobs.monthly_summary, reports.MONTHLY_SUMMARY_SQL, True),
     ("funnel_by_vendor", jobs.funnel_by_vendor, audit.FUNNEL_BY_VENDOR_SQL, False),
     ("tip_pct_by_hour", jobs.tip_pct_by_hour, reports.TIP_PCT_BY_HOUR_SQL, True),
+    ("airport_trip_summary", jobs.airport_trip_summary, reports.AIRPORT_TRIP_SUMMARY_SQL, True),
 ]
 
 
@@ -66,6 +67,7 @@ PROFILE_CASES = [
     ("raw_column_profile", jobs.raw_column_profile, profile.RAW_COLUMN_PROFILE_SQL, False),
     ("late_file_arrivals", jobs.late_file_arrivals, profile.LATE_FILE_ARRIVALS_SQL, False),
     ("redelivery_changes", jobs.redelivery_changes, profile.REDELIVERY_CHANGES_SQL, False),
+    ("flag_variant_profile", jobs.flag_variant_profile, profile.FLAG_VARIANT_PROFILE_SQL, False),
 ]
 
 
