@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelake.schema import LANDED_FIELDS, LANDED_COLUMNS, MANIFEST_FIELDS
-from farelake.session import path_exists
+from farelake.session import read_parquet_if_exists
 from farelake.sources.lookups import bounded_broadcast
 
 # Table names of the landed data inside a data folder.
@@ -81,11 +81,11 @@ def read_landed_feed(
     layout_tables=(CURRENT_LAYOUT_TABLE, OLD_LAYOUT_TABLE),
 ) -> LandedFeed:
     """The manifest and the trip tables of every layout present in a data folder."""
-    layouts = {
-        name: read_trip_table(spark, data_dir, name)
-        for name in layout_tables
-        if path_exists(spark, table_path(data_dir, name))
-    }
+    layouts = {}
+    for name in layout_tables:
+        table = read_parquet_if_exists(spark, table_path(data_dir, name))
+        if table is not None:
+            layouts[name] = table
     if not layouts:
         raise FileNotFoundError(f"no trip tables in {data_dir}")
     return LandedFeed(manifest=read_manifest(spark, data_dir), layouts=layouts)
