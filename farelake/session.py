@@ -7,12 +7,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: adaptive execution (coalesces small shuffle
-# partitions, splits skewed ones, re-plans joins from runtime sizes), ANSI
-# arithmetic, zone-less timestamps read as TIMESTAMP_NTZ.
+# partitions to about 256 MB, splits skewed ones, re-plans joins from runtime
+# sizes), 256 MB scan splits (jobs read few columns, so a split's decoded size
+# stays well below executor memory), ANSI arithmetic, zone-less timestamps
+# read as TIMESTAMP_NTZ.  Set spark.sql.shuffle.partitions to about the
+# largest shuffle's bytes / 256 MB (for example 4000 for a 1 TB shuffle);
+# adaptive execution merges what turns out smaller.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
