@@ -39,14 +39,22 @@ def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in MANIFEST_FIELDS])
 
 
-def conform_layout(df: DataFrame, fields=LANDED_FIELDS) -> DataFrame:
+def conform_layout(df: DataFrame, fields=LANDED_FIELDS, by_position: bool = False) -> DataFrame:
     """Select ``fields`` from ``df`` by case-insensitive name, cast to their types.
 
     Integer columns widen exactly (int to bigint, bigint to double); strings
     and timestamps pass through.  A missing column is an error, extra
     columns are dropped.  Conforming a frame already in the layout is a
-    no-op projection.
+    no-op projection.  With ``by_position`` the first ``len(fields)``
+    columns are taken in order whatever their names (for files whose header
+    was renamed); fewer columns is an error.
     """
+    if by_position:
+        if len(df.columns) < len(fields):
+            raise ValueError(f"expected at least {len(fields)} columns, found {df.columns}")
+        return df.select(
+            *[F.col(f"`{src}`").cast(dtype).alias(name) for src, (name, dtype) in zip(df.columns, fields)]
+        )
     by_lower = {}
     for name in df.columns:
         by_lower.setdefault(name.lower(), name)

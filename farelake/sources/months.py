@@ -27,19 +27,21 @@ def month_file_name(year: int, month: int, prefix: str = FILE_PREFIX) -> str:
 
 
 def read_month_file(spark: SparkSession, base_uri: str, year: int, month: int,
-                    prefix: str = FILE_PREFIX) -> DataFrame:
+                    prefix: str = FILE_PREFIX, by_position: bool = False) -> DataFrame:
     """One month's trips in the current layout, tagged with ``source_month``.
 
-    Raises if the file is missing or lacks a feed column.
+    Columns are matched by case-insensitive name, or by position with
+    ``by_position``.  Raises if the file is missing or lacks a feed column.
     """
     path = f"{base_uri.rstrip('/')}/{month_file_name(year, month, prefix)}"
-    rows = conform_layout(spark.read.parquet(path), FEED_FIELDS)
+    rows = conform_layout(spark.read.parquet(path), FEED_FIELDS, by_position)
     return rows.withColumn("source_month", F.lit(month_label(year, month)))
 
 
-def read_month_files(spark: SparkSession, base_uri: str, months, prefix: str = FILE_PREFIX) -> DataFrame:
+def read_month_files(spark: SparkSession, base_uri: str, months, prefix: str = FILE_PREFIX,
+                     by_position: bool = False) -> DataFrame:
     """All configured ``(year, month)`` files as one DataFrame (a union, duplicates kept)."""
-    frames = [read_month_file(spark, base_uri, y, m, prefix) for y, m in months]
+    frames = [read_month_file(spark, base_uri, y, m, prefix, by_position) for y, m in months]
     if not frames:
         raise ValueError("no months configured")
     out = frames[0]

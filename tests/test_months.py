@@ -54,3 +54,15 @@ def test_inline_payment_labels(spark, capsys):
     assert rows == [(1, "Credit Card"), (2, "Cash"), (3, "No Charge"), (4, "Dispute"), (5, "Unknown")]
     payment_labels(spark).explain()
     assert "LocalTableScan" in capsys.readouterr().out
+
+
+def test_conform_by_position_ignores_renamed_headers(spark, sf001, scratch):
+    trips = read_trip_table(spark, sf001).drop("file_id").limit(50)
+    renamed = trips.toDF(*[f"col_{i}" for i in range(len(trips.columns))])
+    base = os.path.join(scratch, "renamed")
+    renamed.write.parquet(os.path.join(base, months.month_file_name(2024, 2)))
+    by_position = months.read_month_file(spark, base, 2024, 2, by_position=True)
+    assert by_position.drop("source_month").columns == trips.columns
+    assert sorted(map(repr, by_position.drop("source_month").collect())) == sorted(map(repr, trips.collect()))
+    with pytest.raises(Exception):
+        months.read_month_file(spark, base, 2024, 2)
