@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farelake.session import materialize
 
 DAMPING = 0.85
-TOLERANCE = 1e-12
+TOLERANCE = 1e-14
 MAX_ITERATIONS = 500
 
 

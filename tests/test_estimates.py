@@ -139,5 +139,5 @@ def test_zone_flow_rank(spark, sf001, clean_pdf):
     for z in zones:
         assert got.loc[z, "trips_out"] == out[idx[z]]
         assert got.loc[z, "trips_in"] == w[:, idx[z]].sum()
-        assert abs(got.loc[z, "flow_rank"] - r[idx[z]]) < 1e-9
+        assert abs(got.loc[z, "flow_rank"] - r[idx[z]]) <= 1e-12 + 1e-9 * r[idx[z]]
     assert abs(got["flow_rank"].sum() - 1) < 1e-9
