@@ -1,4 +1,4 @@
-"""Run one pipeline stage: ``spark-submit -m farelake <stage> ...`` or ``python -m farelake``.
+"""Run one pipeline stage: ``python -m farelake <stage> ...`` (or submit ``farelake/__main__.py`` with spark-submit).
 
 Stages:
   ingest <data_dir> <store>        load landed batches not yet in raw
