@@ -123,13 +123,27 @@ def append_audit(spark: SparkSession, store: TripStore, rows: DataFrame, run_id:
     stamped.coalesce(1).write.mode("append").parquet(store.audit_path)
 
 
-def loaded_batches(spark: SparkSession, store: TripStore, decisions: DataFrame) -> DataFrame:
+def raw_file_ids(spark: SparkSession, store: TripStore, months=None) -> DataFrame:
+    """Distinct ``file_id`` values stored in raw, reading only the given months' partitions."""
+    raw = read_raw(spark, store)
+    if months is not None:
+        raw = raw.where(F.col("source_month").isin(list(months)))
+    return raw.select("file_id").distinct()
+
+
+def candidate_months(decisions: DataFrame) -> list:
+    """Month labels of the files a load would take (a list bounded by the calendar)."""
+    return [r[0] for r in decisions.where(F.col("action") == loading.LOAD).select("month_label").distinct().collect()]
+
+
+def loaded_batches(spark: SparkSession, store: TripStore, decisions: DataFrame, months=None) -> DataFrame:
     """(month_label, shard) batches that already hold rows in the stored raw table.
 
-    Reads only the ``file_id`` column of raw; the distinct ids (one per
-    loaded file) are matched to their batches through the manifest.
+    Reads only the ``file_id`` column of raw, and with ``months`` only those
+    partitions; the distinct ids (one per loaded file) are matched to their
+    batches through the manifest.
     """
-    ids = read_raw(spark, store).select("file_id").distinct()
+    ids = raw_file_ids(spark, store, months)
     files = decisions.select("file_id", *loading.BATCH_KEYS)
     return files.join(ids, "file_id", "left_semi").select(*loading.BATCH_KEYS).distinct()
 
@@ -148,9 +162,11 @@ def ingest(spark: SparkSession, feed: LandedFeed, store: TripStore, run_id: str
     for name, layout in feed.layouts.items():
         validate_layout(layout.schema, name)
     decisions = loading.feed_decisions(feed, checkpoint=True)
+    # Only the partitions of months the landed files belong to are read from raw.
+    months = candidate_months(decisions)
     pending = materialize(
         decisions.where(F.col("action") == loading.LOAD).join(
-            bounded_broadcast(loaded_batches(spark, store, decisions), row_bound=decisions.count()),
+            bounded_broadcast(loaded_batches(spark, store, decisions, months), row_bound=decisions.count()),
             loading.BATCH_KEYS,
             "left_anti",
         ),
@@ -162,8 +178,9 @@ def ingest(spark: SparkSession, feed: LandedFeed, store: TripStore, run_id: str
     # Audit every loaded file that has no ingest row yet: the files loaded now, plus any
     # file whose rows reached raw in an earlier run that stopped before its audit append.
     audited = read_audit(spark, store).where(F.col("entry_type") == "ingest").select(F.col("name").alias("file_name"))
-    raw_files = read_raw(spark, store).select("file_id").distinct()
-    in_raw = decisions.where(F.col("action") == loading.LOAD).join(raw_files, "file_id", "left_semi")
+    in_raw = decisions.where(F.col("action") == loading.LOAD).join(
+        raw_file_ids(spark, store, months), "file_id", "left_semi"
+    )
     unaudited = in_raw.join(audited, "file_name", "left_anti")
     append_audit(
         spark, store,
