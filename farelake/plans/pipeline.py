@@ -42,9 +42,9 @@ def run_sql_report(spark: SparkSession, store: TripStore, sql_path: str, out_pat
 
     The file is UTF-8 Spark SQL and may read ``raw.yellow_taxi_raw`` and
     ``analytics.yellow_taxi_clean``.  A missing file raises
-    ``FileNotFoundError``.  The result is written as one CSV (reports are
-    small by nature) to ``out_path`` (default: ``reports/<file stem>``) and
-    returned.
+    ``FileNotFoundError``.  The result is written as CSV to ``out_path``
+    (default: ``reports/<file stem>``), one part per partition since its
+    size is the query's business, and returned.
     """
     with open(sql_path, encoding="utf-8") as fh:
         text = fh.read()
@@ -53,7 +53,7 @@ def run_sql_report(spark: SparkSession, store: TripStore, sql_path: str, out_pat
     if out_path is None:
         stem = os.path.splitext(os.path.basename(sql_path))[0]
         out_path = os.path.join(store.reports_dir, stem)
-    storage.write_csv(result, out_path)
+    storage.write_csv(result, out_path, single_file=False)
     return result
 
 

@@ -274,16 +274,19 @@ def report_order(name: str) -> list:
     return orders[name]() if name in orders else []
 
 
-def write_csv(df: DataFrame, path: str, order=None) -> None:
-    """Write a small result as one CSV part with a header, replacing ``path``.
+def write_csv(df: DataFrame, path: str, order=None, single_file: bool = True) -> None:
+    """Write a result as CSV with a header, replacing ``path``.
 
-    Only for bounded results (reports): they are gathered into one task so
-    the file keeps the result's row order.
+    With ``single_file`` (bounded results such as the standard reports) the
+    rows are gathered into one task so one file keeps the result's order.
+    Otherwise each partition writes its own part; a globally sorted result
+    keeps its order across the numbered parts.
     """
-    single = df.coalesce(1)
-    if order:
-        single = single.sortWithinPartitions(*order)
-    single.write.mode("overwrite").option("header", True).csv(path)
+    if single_file:
+        df = df.coalesce(1)
+        if order:
+            df = df.sortWithinPartitions(*order)
+    df.write.mode("overwrite").option("header", True).csv(path)
 
 
 def export_reports(spark: SparkSession, store: TripStore, labels: DataFrame, names=None) -> DataFrame:
