@@ -225,3 +225,17 @@ def test_custom_thresholds_only_widen(spark, rules):
                                                        max_cost_per_mile=1000.0))
     assert base == 1
     assert rule_ops.apply_rules(df, wider).count() == 4
+
+
+def test_user_rule_written_in_sql(seven, rules):
+    # A seventh rule in SQL: keep trips with a tip of at most half the fare.
+    tip_rule = rule_ops.sql_rule(7, "tip_over_half_fare", "Tips above half the fare need review",
+                                 "tip_amount <= fare_amount / 2")
+    extended = rules + [tip_rule]
+    funnel = audit.cleaning_funnel(seven, extended).collect()
+    assert [r["step"] for r in funnel][-1] == "tip_over_half_fare"
+    assert funnel[-1]["rows_removed"] == 0
+    assert pu(rule_ops.apply_rules(seven, extended)) == [100]
+    only_tip = rule_ops.apply_rule(seven, tip_rule)
+    # Fare 0 with a tip of 1 breaks the new rule.
+    assert 101 not in pu(only_tip)
