@@ -5,6 +5,9 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
+from farelake.functions.timeparts import minutes_between
 from farelake.operators import audit, enrich
 from farelake.operators import rules as rule_ops
 from farelake.plans import reports
@@ -91,3 +94,23 @@ def test_widening_thresholds_never_removes_rows(spark, specs):
     wide = rule_ops.default_rules(rule_ops.Thresholds(
         min_fare=-10.0, min_distance=-2.0, min_passengers=0.0, max_minutes=1000.0, max_cost_per_mile=1e6))
     assert rule_ops.apply_rules(raw, wide).count() >= narrow
+
+
+def minutes_by_hand(a, b):
+    """Minute boundaries crossed from a to b: both truncated to the minute, then subtracted."""
+    if a is None or b is None:
+        return None
+    ta = a.replace(second=0, microsecond=0)
+    tb = b.replace(second=0, microsecond=0)
+    return int((tb - ta).total_seconds() // 60)
+
+
+stamp = st.datetimes(min_value=dt.datetime(2023, 12, 30), max_value=dt.datetime(2024, 3, 2))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(maybe(stamp), maybe(stamp)), min_size=1, max_size=40))
+def test_minutes_between_matches_truncated_difference(spark, pairs):
+    df = spark.createDataFrame(pairs, "a timestamp_ntz, b timestamp_ntz")
+    got = [r[0] for r in df.select(minutes_between(F.col("a"), F.col("b"))).collect()]
+    assert got == [minutes_by_hand(a, b) for a, b in pairs]
