@@ -1,12 +1,14 @@
 """Invariants of cleaning and reports on random small trip tables (with NULLs and repeats)."""
 
 import datetime as dt
+from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
+from farelake.functions.exact import exact_mean
 from farelake.functions.timeparts import minutes_between
 from farelake.operators import audit, enrich
 from farelake.operators import rules as rule_ops
@@ -114,3 +116,19 @@ def test_minutes_between_matches_truncated_difference(spark, pairs):
     df = spark.createDataFrame(pairs, "a timestamp_ntz, b timestamp_ntz")
     got = [r[0] for r in df.select(minutes_between(F.col("a"), F.col("b"))).collect()]
     assert got == [minutes_by_hand(a, b) for a, b in pairs]
+
+
+def mean_by_hand(cents):
+    """Exact mean of cent amounts, rounded half away from zero to 2 decimals."""
+    total = sum(Decimal(c) / 100 for c in cents)
+    return float((total / len(cents)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.integers(min_value=-50_000, max_value=50_000), min_size=1, max_size=6),
+                min_size=1, max_size=30))
+def test_exact_means_round_midpoints_away_from_zero(spark, groups):
+    rows = [(g, c / 100) for g, cents in enumerate(groups) for c in cents]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r["g"]: r["m"] for r in df.groupBy("g").agg(exact_mean("v", 2).alias("m")).collect()}
+    assert got == {g: mean_by_hand(cents) for g, cents in enumerate(groups)}
