@@ -5,7 +5,6 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-
 from pyspark.sql import functions as F
 
 from farelake.functions.exact import exact_mean
