@@ -328,9 +328,26 @@ REPORT_KEYS = {
 ALL_KEYS = ["pickup_date", "pickup_hour", "PULocationID", "payment_type"]
 
 
-def _set_id(keys) -> int:
-    """``grouping_id()`` of a grouping set over ALL_KEYS: a bit per key left out."""
-    return sum(1 << (len(ALL_KEYS) - 1 - i) for i, k in enumerate(ALL_KEYS) if k not in keys)
+MONTH_KEY = "source_month"
+
+
+def _set_id(keys, columns=ALL_KEYS) -> int:
+    """``grouping_id()`` of a grouping set over ``columns``: a bit per column left out."""
+    return sum(1 << (len(columns) - 1 - i) for i, k in enumerate(columns) if k not in keys)
+
+
+def _measures() -> list:
+    return [
+        trip_count(),
+        *mean_parts("fare_amount", "fare"),
+        *mean_parts("trip_duration_minutes", "duration"),
+        *mean_parts("trip_distance", "distance"),
+        *mean_parts("total_amount", "total"),
+    ]
+
+
+MEASURES = ["trips", "fare_sum", "fare_n", "duration_sum", "duration_n", "distance_sum", "distance_n",
+            "total_sum", "total_n"]
 
 
 def shared_partials(clean: DataFrame) -> DataFrame:
@@ -342,15 +359,31 @@ def shared_partials(clean: DataFrame) -> DataFrame:
     The result is small: one row per date, date x hour, location and code.
     """
     return clean.groupingSets([REPORT_KEYS[name] for name in STANDARD_REPORTS], *ALL_KEYS).agg(
-        F.grouping_id().alias("_set"),
-        trip_count(),
-        *mean_parts("fare_amount", "fare"),
-        *mean_parts("trip_duration_minutes", "duration"),
-        *mean_parts("trip_distance", "distance"),
-        *mean_parts("total_amount", "total"),
+        F.grouping_id().alias("_set"), *_measures()
     )
 
 
+def month_partials(clean: DataFrame) -> DataFrame:
+    """:func:`shared_partials` kept separately per ``source_month``.
+
+    Partials are exact sums and counts, so months merge by adding them
+    (:func:`merge_month_partials`); a store can keep these per month and
+    refresh only the months that changed.  ``_set`` is numbered as in
+    :func:`shared_partials`.
+    """
+    columns = ALL_KEYS + [MONTH_KEY]
+    parts = clean.groupingSets([REPORT_KEYS[name] + [MONTH_KEY] for name in STANDARD_REPORTS], *columns).agg(
+        F.grouping_id().alias("_month_set"), *_measures()
+    )
+    # The month column is always grouped, so each set's id is the month-less id shifted by one bit.
+    return parts.withColumn("_set", F.shiftright("_month_set", 1).cast("long")).drop("_month_set")
+
+
+def merge_month_partials(parts: DataFrame) -> DataFrame:
+    """Add per-month partials into report-wide partials (the input of :func:`report_from_shared`)."""
+    return parts.groupBy("_set", *ALL_KEYS).agg(*[F.sum(m).alias(m) for m in MEASURES])
+
+
 def report_from_shared(name: str, parts: DataFrame, labels: DataFrame) -> DataFrame:
     """One standard report finished from :func:`shared_partials`."""
     mine = parts.where(F.col("_set") == F.lit(_set_id(REPORT_KEYS[name])))

@@ -6,6 +6,7 @@ Layout (paths are the truth; catalog entries are registered over them):
 * ``analytics/yellow_taxi_clean``    - clean trips, partitioned by ``source_month``
 * ``analytics/quality_audit``        - appended audit rows of every run
 * ``analytics/quarantine``           - rejected raw trips, partitioned by ``source_month``
+* ``analytics/report_partials``      - the standard reports' partial sums, per ``source_month``
 * ``reports/<name>``                 - one CSV per report
 
 The raw table is append-only and loaded per (month, shard) batch at most
@@ -63,6 +64,10 @@ class TripStore:
     def audit_path(self) -> str:
         return os.path.join(self.root, "analytics", "quality_audit")
 
+    @property
+    def partials_path(self) -> str:
+        return os.path.join(self.root, "analytics", "report_partials")
+
     @property
     def quarantine_path(self) -> str:
         return os.path.join(self.root, "analytics", "quarantine")
@@ -236,6 +241,7 @@ def rebuild_clean(spark: SparkSession, store: TripStore, rules, run_id: str = No
     stored_rows = stored.count()
     if stored_rows != survivors:
         raise RuntimeError(f"clean table holds {stored_rows} rows, the cleaning scan kept {survivors}")
+    refresh_report_partials(spark, store, months)
     ddl = ", ".join(f"{k} bigint" for k in values)
     counts_df = spark.createDataFrame([tuple(values.values())], ddl)
     funnel = audit.funnel_from_counts(counts_df, rules)
@@ -250,6 +256,44 @@ def rebuild_clean(spark: SparkSession, store: TripStore, rules, run_id: str = No
     return funnel
 
 
+def _partials_schema(spark: SparkSession):
+    return reports.month_partials(spark.createDataFrame([], CLEAN_SCHEMA)).schema
+
+
+def refresh_report_partials(spark: SparkSession, store: TripStore, months=None) -> None:
+    """Store the standard reports' partials per month, for the given months or all.
+
+    A month's partials depend on its clean rows only, so refreshing the
+    rebuilt months (dynamic partition overwrite) keeps the table equal to a
+    full refresh.  If a given month has no clean rows left, its old
+    partition cannot be replaced by an empty one, so the whole table is
+    refreshed instead.
+    """
+    clean = read_clean(spark, store)
+    if months is not None:
+        parts = reports.month_partials(clean.where(F.col("source_month").isin(list(months))))
+        parts = materialize(parts, "month-partials")
+        present = {r[0] for r in parts.select("source_month").distinct().collect()}
+        if set(months) <= present:
+            (
+                parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("source_month").parquet(store.partials_path)
+            )
+            return
+    (
+        reports.month_partials(clean).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        .partitionBy("source_month").parquet(store.partials_path)
+    )
+
+
+def stored_report_partials(spark: SparkSession, store: TripStore) -> DataFrame:
+    """Report-wide partials merged from the stored per-month partials (computed if absent)."""
+    parts = read_parquet_if_exists(spark, store.partials_path, _partials_schema(spark))
+    if parts is None:
+        return reports.shared_partials(read_clean(spark, store))
+    return reports.merge_month_partials(parts)
+
+
 def write_quarantine(spark: SparkSession, store: TripStore, raw: DataFrame, rules) -> DataFrame:
     """Replace the quarantine table with raw rows rejected by ``rules``; returns it."""
     rejected = audit.quarantine_rows(raw, rules)
@@ -292,14 +336,14 @@ def write_csv(df: DataFrame, path: str, order=None, single_file: bool = True) ->
 def export_reports(spark: SparkSession, store: TripStore, labels: DataFrame, names=None) -> DataFrame:
     """Export the standard reports over the stored clean table as CSV.
 
-    The clean table is read once: the partials of all reports come from one
-    grouping-sets aggregate, written once to the shared folder, and each
-    report is finished from them.  Returns ``report, rows_written``.  Stops
-    at the first failing report and raises :class:`ReportExportError`
-    naming it.
+    The clean table is not rescanned: the reports' partial sums, stored per
+    month by the rebuild (one grouping-sets aggregate), are merged across
+    months, and each report is finished from them.  Returns ``report,
+    rows_written``.  Stops at the first failing report and raises
+    :class:`ReportExportError` naming it.
     """
     names = names or reports.STANDARD_REPORTS
-    parts = materialize(reports.shared_partials(read_clean(spark, store)), "report-partials")
+    parts = materialize(stored_report_partials(spark, store), "report-partials")
     written = []
     for name in names:
         path = os.path.join(store.reports_dir, name)

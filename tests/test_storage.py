@@ -164,3 +164,12 @@ def test_shared_partials_give_the_same_reports(spark, sf001):
         shared = spark_rows(reports.report_from_shared(name, parts, labels))
         alone = spark_rows(reports.standard_report(name, clean, labels))
         assert shared == alone, name
+
+
+def test_month_partials_merge_to_the_same_reports(spark, sf001):
+    clean = jobs.clean_trips(spark, sf001)
+    labels = read_payment_codes(spark, os.path.join(sf001, "payment_codes.parquet"))
+    merged = reports.merge_month_partials(reports.month_partials(clean))
+    for name in reports.STANDARD_REPORTS:
+        assert spark_rows(reports.report_from_shared(name, merged, labels)) == spark_rows(
+            reports.standard_report(name, clean, labels)), name
