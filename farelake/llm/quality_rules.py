@@ -28,7 +28,7 @@ FEATURES = {
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Two columns per row of ``docs``: ``row`` with all its columns and ``measures`` of its whole text.
+    """Per row of ``docs``: ``row`` with all its columns, and the measures of its whole text.
 
     Words are runs of anything but ASCII white space.  n_words; word_chars (their
     code points); n_symbols (characters of ``#*$%&|<>``); n_lines (lines with a word)
@@ -48,14 +48,15 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     out = out.select("*", found.alias("found"))
     again = F.filter("found", lambda x, i: (x.h == F.get("found", i - 1).h) | (x.h == F.get("found", i + 1).h))
     again = F.flatten(F.transform(again, lambda x: F.array(x.i, x.i + 1, x.i + 2)))
-    return out.select("row", F.struct(
+    # a generator, so that filters on a measure don't compute it again below it
+    return out.select("row", F.inline(F.array(F.struct(
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(F.size(F.array_distinct(again)), F.lit(0)).cast("long").alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"),
-        F.regexp_count("text", F.lit("[A-Z]")).cast("long").alias("n_capitals")).alias("measures"))
+        F.regexp_count("text", F.lit("[A-Z]")).cast("long").alias("n_capitals")))))
 
 
 def base_failed() -> Column:
@@ -178,7 +179,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Repeated rows each get a row.  ``kept`` is never null.
     """
-    measured = measure(docs).select("row.doc_id", "measures.*")
+    measured = measure(docs).select("row.doc_id", *MEASURES)
     measured = materialize(measured, "measures")
     rules = learn_rules(measured, labels)
     return measured.select("*", base_failed().alias("base_failed"), (~base_failed() & verdict(rules)).alias("kept"))
@@ -186,6 +187,6 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are kept, with all their columns.  Texts are measured twice but never shuffled."""
-    rules = learn_rules(measure(docs).select("row.doc_id", "measures.*"), labels)
-    passed = measure(docs).select("row", "measures.*").where(~base_failed() & verdict(rules))
+    rules = learn_rules(measure(docs).select("row.doc_id", *MEASURES), labels)
+    passed = measure(docs).where(~base_failed() & verdict(rules))
     return passed.select(*(F.col("row").getField(c).alias(c) for c in docs.columns))

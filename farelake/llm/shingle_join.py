@@ -18,7 +18,7 @@ whole document collection or all documents of a group.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from farelake.llm.components import connected_components
 from farelake.llm.textblocks import (
@@ -214,3 +214,19 @@ def _verified(pairs: DataFrame, fragments: DataFrame, min_percent: int) -> DataF
         "a", "b", "n_a", "n_b", F.size(F.array_intersect("xs_a", "xs_b")).alias("overlap"))
     total = partial.groupBy("a", "b").agg(F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"), F.sum("overlap").alias("overlap"))
     return total.where(f"100 * overlap >= {min_percent} * (n_a + n_b - overlap)").select("a", "b")
+
+
+def first_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """``docs`` without near duplicates: of linked documents the one with the smallest doc_id stays.
+
+    Texts without shingles link with nothing and stay, and so do rows without a doc_id.
+    Of rows with the same doc_id and text one stays; different texts with one doc_id
+    that are linked stay or go together.
+    """
+    found = link_near_duplicates(docs, doc_id, text, **options)
+    later = found.where("n_shingles > 0 and doc_id != component_id").select(F.col("doc_id").alias("id")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.xxhash64(doc_id, text).alias("key"))
+    rows = rows.join(later, "id", "left_anti")
+    again = F.lag("key").over(Window.partitionBy("id").orderBy("key"))
+    rows = rows.withColumn("again", F.col("id").isNotNull() & again.eqNullSafe(F.col("key"))).where("not again")
+    return rows.select(*(F.col("row").getField(c).alias(c) for c in docs.columns))

@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 
-from farelake.llm.quality_rules import judge_documents, keep_good_documents, learn_rules, measure
+from farelake.llm.quality_rules import MEASURES, judge_documents, keep_good_documents, learn_rules, measure
 
 from .helpers import documents, made_up_texts, words
 
@@ -18,7 +18,7 @@ def by_hand(text):
 
 def test_measures(spark):
     texts = made_up_texts(2) + ["a b c a b c d", "x x x x", "x x x", "#a|b <c>\n#a|b <c>\n \n \n", "é 漢字 😀 \x0b\x0c B", "a\n\na\n a\na"]
-    rows = measure(documents(spark, texts)).select("row.text", "measures.*").collect()
+    rows = measure(documents(spark, texts)).select("row.text", *MEASURES).collect()
     assert len(rows) == len(texts)
     for r in rows:
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == by_hand(r.text), r.text
@@ -36,7 +36,7 @@ def labelled(spark):
 
 def test_learned_rules_reject_only_bad_rows(spark):
     docs, labels = labelled(spark)
-    rules = learn_rules(measure(docs).select("row.doc_id", "measures.*"), labels)
+    rules = learn_rules(measure(docs).select("row.doc_id", *MEASURES), labels)
     assert rules and all(len(r.conditions) <= 3 for r in rules)
     rows = judge_documents(docs, labels).collect()
     assert {r.doc_id for r in rows if not r.kept} == set(range(0, 300, 4))
