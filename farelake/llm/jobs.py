@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from farelake.llm import bpe, line_dedup, mixing, quality_rules, shingle_join
+from farelake.llm import (
+    bpe, byte_repeats, line_dedup, mixing, phrase_fingerprint, quality_rules, shingle_join, toxicity, word_repeats)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +56,36 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingles of each text and the smallest doc_id among its near duplicates."""
     return shingle_join.link_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def checksum_of_id(modulus: int) -> Column:
+    """A fixed split of the documents: CRC-32 of the doc_id as text, modulo ``modulus``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for each text, learned from the labels of two thirds of the documents."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = toxicity.learn_toxicity(docs, labels.where(checksum_of_id(3) != 1))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", F.coalesce(checksum_of_id(3) == 1, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each text, how many lie in 50-word passages of earlier documents, and the digest of the rest."""
+    cleaned = word_repeats.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each text, how many lie in 200-byte strings that occur elsewhere, and the digest of the rest."""
+    cleaned = byte_repeats.drop_repeated_strings(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fingerprints_of_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of each text and an edited text, and how near they and the next document are."""
+    compared = phrase_fingerprint.compare_with_next(read_table(spark, data_dir, "documents"))
+    return compared.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint",
+                           "edited_fingerprint", "near_edited", "near_next")

@@ -1,5 +1,6 @@
 """Plain re-statements of what words are, and small document tables with odd rows."""
 
+import os
 import random
 import re
 
@@ -44,3 +45,7 @@ def made_up_texts(seed=1, n=60, vocabulary=400, longest=300):
             words_of[at:at] = passage[rng.randint(0, 15):]
         texts.append("".join(w + rng.choice([" ", " ", " ", "\n", "\t "]) for w in words_of))
     return texts + [None, "", "   \n", "one", "One", "a b c d", "a b c d e", "A b c d e"]
+
+
+def data_root():
+    return os.environ["TEST_DATA_DIR"]
