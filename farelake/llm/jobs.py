@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from farelake.llm import (
-    bpe, byte_repeats, line_dedup, mixing, phrase_fingerprint, quality_rules, shingle_join, toxicity, word_repeats)
+    bpe, byte_repeats, context_tree, line_dedup, mixing, phrase_fingerprint, quality_rules, shingle_join, toxicity, word_repeats)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,3 +89,8 @@ def fingerprints_of_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = phrase_fingerprint.compare_with_next(read_table(spark, data_dir, "documents"))
     return compared.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint",
                            "edited_fingerprint", "near_edited", "near_next")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probabilities of each text by a context-tree model of nine tenths of the documents."""
+    return context_tree.score_texts(read_table(spark, data_dir, "documents"), checksum_of_id(10) != 0)
