@@ -13,7 +13,9 @@ whole document collection or all documents of a group.
    share one of the rarest (the prefix), so only prefixes are joined.
 3. Groups of copies would still give a pair for any two members.  Equal sets
    are therefore one member, and each member is first compared with one leader
-   of its group; after that only members of different components are compared.
+   of its group, the one with the fewest shingles of its own, as an original has;
+   after that only members of different components are compared.  Shingles that no
+   other document holds also bound the overlap of a pair before it is counted.
 """
 
 import numpy as np
@@ -25,7 +27,7 @@ from farelake.llm.textblocks import (
     RangeHasher, Words, bring_together, mix, number_of_parts, pack, packed_schema, part_of, text_slices, unpack, windows)
 from farelake.session import materialize
 
-FRAGMENTS = 8
+FRAGMENTS = 4
 
 
 def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5,
@@ -50,9 +52,9 @@ def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         rep.select("node", "n", F.explode("shared").alias("x"))
         .groupBy("node", F.pmod("x", F.lit(FRAGMENTS)).alias("fragment"))
         .agg(F.first("n").alias("n"), F.collect_list("x").alias("xs")), "shingle-fragments")
-    prefixes = rep.select("node", "n", F.explode("prefix").alias("x"))
+    prefixes = rep.select("node", "n", F.size("shared").alias("m"), F.explode("prefix").alias("x"))
 
-    links = _verified(_leader_pairs(prefixes), fragments, min_percent)
+    links = _verified(_leader_pairs(prefixes, min_percent), fragments, min_percent)
     links = materialize(links, "shingle-links")
     found = connected_components(links)
     rest = _verified(_pairs_between(prefixes, found, min_percent), fragments, min_percent)
@@ -187,23 +189,28 @@ def _lists(values, starts, lengths) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(values[take]))
 
 
-def _leader_pairs(prefixes: DataFrame) -> DataFrame:
-    """For each member the leader (smallest member of a prefix shingle) that it shares most prefix shingles with."""
-    leaders = prefixes.groupBy("x").agg(F.min("node").alias("leader"), F.count("*").alias("holders")).where("holders > 1")
-    shared = prefixes.join(leaders, "x").where("node != leader").groupBy("node", "leader").count()
-    best = shared.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
+def _may_link(min_percent: int):
+    """Whether two sets of n and n_b shingles, of which others hold m and m_b, can have enough in common."""
+    return F.expr(f"100 * least(m, m_b) >= {min_percent} * (n + n_b - least(m, m_b))")
+
+
+def _leader_pairs(prefixes: DataFrame, min_percent: int) -> DataFrame:
+    """For each member the leader of a prefix shingle that it shares most prefix shingles with."""
+    leader = F.min(F.struct((F.col("n") - F.col("m")).alias("own"), F.col("node").alias("leader"), F.col("n").alias("n_b"), F.col("m").alias("m_b")))
+    leaders = prefixes.groupBy("x").agg(leader.alias("first"), F.count("*").alias("holders")).where("holders > 1")
+    shared = prefixes.join(leaders.select("x", "first.*"), "x").where("node != leader").where(_may_link(min_percent))
+    best = shared.groupBy("node", "leader").count().groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
     return best.select(F.col("leader").alias("a"), F.col("node").alias("b"))
 
 
 def _pairs_between(prefixes: DataFrame, found: DataFrame, min_percent: int) -> DataFrame:
-    """Members of different components that share a prefix shingle and have sets of fitting sizes."""
+    """Members of different components that share a prefix shingle and may have enough in common."""
     named = prefixes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = named.groupBy("x").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     named = named.join(mixed.select("x"), "x")
-    a = named.select("x", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
-    b = named.select("x", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("c_b"))
-    fits = F.expr(f"a < b and c_a != c_b and 100 * least(n_a, n_b) >= {min_percent} * greatest(n_a, n_b)")
-    return a.join(b, "x").where(fits).select("a", "b").distinct()
+    b = named.select("x", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("m").alias("m_b"), F.col("component").alias("c_b"))
+    pairs = named.withColumnRenamed("node", "a").join(b, "x").where("a < b and component != c_b").where(_may_link(min_percent))
+    return pairs.select("a", "b").distinct()
 
 
 def _verified(pairs: DataFrame, fragments: DataFrame, min_percent: int) -> DataFrame:
