@@ -393,7 +393,7 @@ def full_refresh_run(spark, data_dir):
     return pipeline.full_refresh(spark, inputs.feed, store, inputs.rules, inputs.labels)
 
 
-EXAMPLE_SQL_REPORT = os.path.join(os.path.dirname(__file__), "plans", "sql", "vendor_summary.sql")
+EXAMPLE_SQL_REPORT = os.path.join(os.path.dirname(__file__), "plans", "sql", "vendor_retention.sql")
 
 
 def sql_report(spark, data_dir, sql_path: str = EXAMPLE_SQL_REPORT):

@@ -82,6 +82,8 @@ def zone_flow_rank(trips: DataFrame, damping: float = DAMPING, tolerance: float
         delta = values.get("delta")
         if delta is not None and delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks have not converged to {tolerance} after {max_iterations} steps")
 
     trips_out = edges.groupBy(F.col("src").alias("zone")).agg(F.sum("w").alias("trips_out"))
     trips_in = edges.groupBy(F.col("dst").alias("zone")).agg(F.sum("w").alias("trips_in"))

@@ -1,7 +1,7 @@
 """Cleaning rules, derived columns and reports on small hand-built trips.
 
-The seven-trip table holds one valid trip and one trip breaking each rule;
-the edge cases vary the valid trip one field at a time.
+Every trip here (made up for the tests) is one valid trip with the named fields
+changed; ``faulty`` has the valid one and, for each rule, one that breaks only it.
 """
 
 import datetime as dt
@@ -15,7 +15,7 @@ from farelake.operators import rules as rule_ops
 from farelake.plans import reports
 from farelake.schema import RAW_COLUMNS, RAW_SCHEMA
 
-DAY = dt.date(2023, 1, 10)
+DAY = dt.date(2024, 2, 14)
 
 
 def at(hh, mm, ss=0, day=DAY):
@@ -24,38 +24,28 @@ def at(hh, mm, ss=0, day=DAY):
 
 def trip(**kw):
     row = dict(
-        VendorID=1, tpep_pickup_datetime=at(8, 0), tpep_dropoff_datetime=at(8, 30), passenger_count=2.0,
-        trip_distance=5.0, RatecodeID=None, store_and_fwd_flag=None, PULocationID=100, DOLocationID=200,
-        payment_type=1, fare_amount=15.0, extra=0.5, mta_tax=0.5, tip_amount=3.0, tolls_amount=0.0,
-        improvement_surcharge=0.3, total_amount=19.3, congestion_surcharge=0.0, airport_fee=None,
-        source_month="2023-01", file_id=1,
+        VendorID=2, tpep_pickup_datetime=at(8, 0), tpep_dropoff_datetime=at(8, 24), passenger_count=1.0,
+        trip_distance=3.2, RatecodeID=1.0, store_and_fwd_flag="N", PULocationID=100, DOLocationID=61,
+        payment_type=1, fare_amount=17.5, extra=1.0, mta_tax=0.5, tip_amount=4.0, tolls_amount=0.0,
+        improvement_surcharge=1.0, total_amount=24.0, congestion_surcharge=0.0, airport_fee=0.0,
+        source_month="2024-02", file_id=1,
     )
     row.update(kw)
     return tuple(row[c] for c in RAW_COLUMNS)
 
 
-SEVEN = [
-    trip(),
-    trip(tpep_pickup_datetime=at(9, 0), tpep_dropoff_datetime=at(9, 30), passenger_count=1.0, trip_distance=3.0,
-         PULocationID=101, DOLocationID=201, fare_amount=0.0, tip_amount=1.0, total_amount=2.3),
-    trip(tpep_pickup_datetime=at(10, 0), tpep_dropoff_datetime=at(10, 30), passenger_count=1.0, trip_distance=0.0,
-         PULocationID=102, DOLocationID=202, fare_amount=12.0, tip_amount=2.0, total_amount=15.3),
-    trip(tpep_pickup_datetime=at(11, 0), tpep_dropoff_datetime=at(11, 30), passenger_count=0.0, trip_distance=4.0,
-         PULocationID=103, DOLocationID=203, fare_amount=10.0, tip_amount=2.0, total_amount=13.3),
-    trip(tpep_pickup_datetime=at(12, 30), tpep_dropoff_datetime=at(12, 0), passenger_count=1.0, trip_distance=2.0,
-         PULocationID=104, DOLocationID=204, fare_amount=8.0, tip_amount=1.5, total_amount=10.8),
-    trip(tpep_pickup_datetime=at(13, 0), tpep_dropoff_datetime=at(17, 0), passenger_count=1.0, trip_distance=6.0,
-         PULocationID=105, DOLocationID=205, fare_amount=20.0, tip_amount=4.0, total_amount=25.3),
-    trip(tpep_pickup_datetime=at(14, 0), tpep_dropoff_datetime=at(14, 15), passenger_count=1.0, trip_distance=0.1,
-         PULocationID=106, DOLocationID=206, fare_amount=150.0, tip_amount=2.0, total_amount=153.3),
+FAULTS = [
+    dict(fare_amount=0.0), dict(trip_distance=0.0), dict(passenger_count=0.0), dict(tpep_dropoff_datetime=at(7, 59)),
+    dict(tpep_dropoff_datetime=at(12, 30)), dict(total_amount=400.0),
 ]
 
 LABELS = [(1, "Credit Card"), (2, "Cash"), (3, "No Charge"), (4, "Dispute"), (5, "Unknown")]
 
 
 @pytest.fixture()
-def seven(spark):
-    return spark.createDataFrame(SEVEN, RAW_SCHEMA)
+def faulty(spark):
+    rows = [trip()] + [trip(PULocationID=zone, **fault) for zone, fault in enumerate(FAULTS, 101)]
+    return spark.createDataFrame(rows, RAW_SCHEMA)
 
 
 @pytest.fixture()
@@ -76,49 +66,49 @@ def pu(df):
     (rule_ops.FARE_RULE, 101), (rule_ops.DISTANCE_RULE, 102), (rule_ops.PASSENGER_RULE, 103),
     (rule_ops.TIME_ORDER_RULE, 104), (rule_ops.DURATION_RULE, 105),
 ])
-def test_single_rules_remove_their_violator(seven, rules, name, gone):
-    kept = rule_ops.apply_rule(seven, rule_ops.rule_by_name(rules, name))
+def test_single_rules_remove_their_violator(faulty, rules, name, gone):
+    kept = rule_ops.apply_rule(faulty, rule_ops.rule_by_name(rules, name))
     assert pu(kept) == [p for p in range(100, 107) if p != gone]
 
 
-def test_cost_per_mile_rule_alone_also_drops_zero_distance(seven, rules):
-    kept = rule_ops.apply_rule(seven, rule_ops.rule_by_name(rules, rule_ops.COST_PER_MILE_RULE))
+def test_cost_per_mile_rule_alone_also_drops_zero_distance(faulty, rules):
+    kept = rule_ops.apply_rule(faulty, rule_ops.rule_by_name(rules, rule_ops.COST_PER_MILE_RULE))
     assert pu(kept) == [100, 101, 103, 104, 105]
 
 
-def test_time_order_with_duration(seven, rules):
+def test_time_order_with_duration(faulty, rules):
     both = [rule_ops.rule_by_name(rules, rule_ops.TIME_ORDER_RULE), rule_ops.rule_by_name(rules, rule_ops.DURATION_RULE)]
-    assert pu(rule_ops.apply_rules(seven, both)) == [100, 101, 102, 103, 106]
+    assert pu(rule_ops.apply_rules(faulty, both)) == [100, 101, 102, 103, 106]
 
 
-def test_all_rules_keep_only_the_valid_trip(seven, rules):
-    clean = enrich.clean_trips(seven, rules).collect()
+def test_all_rules_keep_only_the_valid_trip(faulty, rules):
+    clean = enrich.clean_trips(faulty, rules).collect()
     assert len(clean) == 1
     row = clean[0]
     assert (row["trip_duration_minutes"], row["cost_per_mile"], row["pickup_date"], row["pickup_hour"]) == (
-        30, 3.86, DAY, 8)
+        24, 7.5, DAY, 8)
 
 
-def test_rule_order_never_changes_survivors(seven, rules):
+def test_rule_order_never_changes_survivors(faulty, rules):
     reordered = [rule_ops.CleaningRule(7 - r.step_order, r.name, r.reason, r.keep) for r in rules]
-    assert pu(rule_ops.apply_rules(seven, reordered)) == pu(rule_ops.apply_rules(seven, rules)) == [100]
+    assert pu(rule_ops.apply_rules(faulty, reordered)) == pu(rule_ops.apply_rules(faulty, rules)) == [100]
 
 
-def test_funnel_and_totals(seven, rules):
-    funnel = audit.cleaning_funnel(seven, rules).collect()
+def test_funnel_and_totals(faulty, rules):
+    funnel = audit.cleaning_funnel(faulty, rules).collect()
     assert [(r["rows_removed"], r["pct_removed"]) for r in funnel] == [(1, 14.29)] * 6
     assert [r["rows_remaining"] for r in funnel] == [6, 5, 4, 3, 2, 1]
-    totals = audit.cleaning_totals(seven, rules).first()
+    totals = audit.cleaning_totals(faulty, rules).first()
     assert tuple(totals) == (7, 6, 1, 85.7)
 
 
-def test_reports_on_the_valid_trip(seven, rules, labels):
-    clean = enrich.clean_trips(seven, rules)
-    assert [tuple(r) for r in reports.daily_summary(clean).collect()] == [(DAY, 1, 15.0, 30.0, 5.0)]
-    assert [tuple(r) for r in reports.hourly_demand(clean).collect()] == [(8, 1.0, 15.0)]
-    assert [tuple(r) for r in reports.pickup_location_ranking(clean).collect()] == [(100, 1, 15.0)]
+def test_reports_on_the_valid_trip(faulty, rules, labels):
+    clean = enrich.clean_trips(faulty, rules)
+    assert [tuple(r) for r in reports.daily_summary(clean).collect()] == [(DAY, 1, 17.5, 24.0, 3.2)]
+    assert [tuple(r) for r in reports.hourly_demand(clean).collect()] == [(8, 1.0, 17.5)]
+    assert [tuple(r) for r in reports.pickup_location_ranking(clean).collect()] == [(100, 1, 17.5)]
     assert [tuple(r) for r in reports.payment_type_breakdown(clean, labels).collect()] == [
-        (1, "Credit Card", 1, 15.0, 19.3)]
+        (1, "Credit Card", 1, 17.5, 24.0)]
 
 
 @pytest.mark.parametrize("start,end,minutes", [
@@ -126,7 +116,7 @@ def test_reports_on_the_valid_trip(seven, rules, labels):
     (at(8, 0, 1), at(8, 0, 59), 0),
     (at(8, 0, 0), at(11, 0, 59), 180),
     (at(8, 0, 59), at(11, 1, 0), 181),
-    (at(23, 59, 30), at(0, 0, 10, day=dt.date(2023, 1, 11)), 1),
+    (at(23, 59, 30), at(0, 0, 10, day=DAY + dt.timedelta(days=1)), 1),
     (at(12, 30), at(12, 0), -30),
 ])
 def test_minute_boundaries(spark, start, end, minutes):
@@ -186,8 +176,8 @@ def test_codes_without_label_read_other(spark, rules, labels):
     rows = [trip(payment_type=code) for code in (0, 6, None, 1, 1)]
     clean = enrich.clean_trips(spark.createDataFrame(rows, RAW_SCHEMA), rules)
     got = [tuple(r) for r in reports.payment_type_breakdown(clean, labels).collect()]
-    assert got == [(1, "Credit Card", 2, 15.0, 19.3), (0, "Other", 1, 15.0, 19.3), (6, "Other", 1, 15.0, 19.3),
-                   (None, "Other", 1, 15.0, 19.3)]
+    assert got == [(1, "Credit Card", 2, 17.5, 24.0), (0, "Other", 1, 17.5, 24.0), (6, "Other", 1, 17.5, 24.0),
+                   (None, "Other", 1, 17.5, 24.0)]
     looked_up = reports.payment_label_lookup(clean, labels)
     assert looked_up.count() == 5
 
@@ -227,15 +217,15 @@ def test_custom_thresholds_only_widen(spark, rules):
     assert rule_ops.apply_rules(df, wider).count() == 4
 
 
-def test_user_rule_written_in_sql(seven, rules):
+def test_user_rule_written_in_sql(faulty, rules):
     # A seventh rule in SQL: keep trips with a tip of at most half the fare.
     tip_rule = rule_ops.sql_rule(7, "tip_over_half_fare", "Tips above half the fare need review",
                                  "tip_amount <= fare_amount / 2")
     extended = rules + [tip_rule]
-    funnel = audit.cleaning_funnel(seven, extended).collect()
+    funnel = audit.cleaning_funnel(faulty, extended).collect()
     assert [r["step"] for r in funnel][-1] == "tip_over_half_fare"
     assert funnel[-1]["rows_removed"] == 0
-    assert pu(rule_ops.apply_rules(seven, extended)) == [100]
-    only_tip = rule_ops.apply_rule(seven, tip_rule)
-    # Fare 0 with a tip of 1 breaks the new rule.
+    assert pu(rule_ops.apply_rules(faulty, extended)) == [100]
+    only_tip = rule_ops.apply_rule(faulty, tip_rule)
+    # Fare 0 with a tip breaks the new rule.
     assert 101 not in pu(only_tip)

@@ -120,6 +120,13 @@ def test_full_refresh_is_repeatable(spark, sf001, store):
     assert audit_rows.select("run_id").distinct().count() == 2
 
 
+def test_bundled_sql_report_counts_both_tables(spark, sf0001):
+    rows = jobs.sql_report(spark, sf0001).collect()
+    assert sum(r.raw_rows for r in rows) == jobs.raw_row_count(spark, sf0001).first()[0]
+    assert sum(r.clean_rows for r in rows) == jobs.clean_trips(spark, sf0001).count()
+    assert all(0 <= r.pct_kept <= 100 for r in rows)
+
+
 def test_sql_report(spark, sf001, store, scratch):
     storage.ingest(spark, read_landed_feed(spark, sf001), store)
     storage.rebuild_clean(spark, store, rule_ops.default_rules())
