@@ -52,7 +52,7 @@ def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         rep.select("node", "n", F.explode("shared").alias("x"))
         .groupBy("node", F.pmod("x", F.lit(FRAGMENTS)).alias("fragment"))
         .agg(F.first("n").alias("n"), F.collect_list("x").alias("xs")), "shingle-fragments")
-    prefixes = rep.select("node", "n", F.size("shared").alias("m"), F.explode("prefix").alias("x"))
+    prefixes = rep.select("node", "n", F.size("shared").alias("m"), F.posexplode("prefix").alias("place", "x"))
 
     links = _verified(_leader_pairs(prefixes, min_percent), fragments, min_percent)
     links = materialize(links, "shingle-links")
@@ -204,13 +204,22 @@ def _leader_pairs(prefixes: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _pairs_between(prefixes: DataFrame, found: DataFrame, min_percent: int) -> DataFrame:
-    """Members of different components that share a prefix shingle and may have enough in common."""
+    """Members of different components that may have enough in common, by what their prefixes share.
+
+    The smaller set of a pair needs a larger part of itself in common than ``min_percent`` %,
+    so only the first shingles of its prefix are joined.  The number of shared ones then
+    bounds the overlap: what else is in the prefix is not common.
+    """
     named = prefixes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = named.groupBy("x").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    named = named.join(mixed.select("x"), "x")
-    b = named.select("x", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("m").alias("m_b"), F.col("component").alias("c_b"))
-    pairs = named.withColumnRenamed("node", "a").join(b, "x").where("a < b and component != c_b").where(_may_link(min_percent))
-    return pairs.select("a", "b").distinct()
+    named = named.join(mixed.select("x"), "x").select(
+        "*", F.expr(f"ceil(2 * {min_percent} * n / {100 + min_percent})").alias("need"))
+    small = named.where("n - m + place < n - need + 1").withColumnRenamed("node", "a")
+    large = named.select("x", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("m").alias("m_b"), F.col("component").alias("c_b"))
+    pairs = small.join(large, "x").where("(n < n_b or n = n_b and a < b) and component != c_b").where(_may_link(min_percent))
+    shared = pairs.groupBy("a", "b", "n", "n_b", "need").count()
+    most = f"greatest(need, ceil({min_percent} * n_b / 100)) - 1 + count"
+    return shared.where(f"{100 + min_percent} * ({most}) >= {min_percent} * (n + n_b)").select("a", "b")
 
 
 def _verified(pairs: DataFrame, fragments: DataFrame, min_percent: int) -> DataFrame:
