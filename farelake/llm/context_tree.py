@@ -28,7 +28,7 @@ DEPTHS = range(2, 7)
 BLANK, END = 32, 10
 # keys of words are even, those of chunks odd
 END_WORD, ALL_CHUNKS, ODD = np.uint64(2), np.uint64(3), np.uint64(1)
-SLICE = 4 << 20
+SLICE = 8 << 20
 SENT = ["asker", "word", "times", "gram_asker", "gram", "gram_times"]
 TOLD = ["word", "count", "own", "gram", "bits"]
 
