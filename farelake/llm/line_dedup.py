@@ -2,8 +2,9 @@
 
 An exact set-similarity join over the distinct words of each line.  Words are ordered
 from rare to common; two similar lines must share one of their first words (the prefix),
-at places that leave room for enough overlap (the positional filter), and have similar
-numbers of words (the length filter).  Pairs that pass are verified on the whole sets.
+have similar numbers of words (the length filter), and share so many of the first words
+that the places after them leave room for enough overlap (the positional filter).  Pairs
+that pass are verified on the whole sets.
 
 Equal sets are one class, so copies never meet each other.  Each class is first
 compared with the earliest one that has a prefix word in common; only classes that
@@ -47,21 +48,27 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     classes = lines.groupBy("same").agg(F.min("at").alias("at"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
     classes = materialize(classes.orderBy("at").withColumn("class", F.monotonically_increasing_id()), "line-classes")
 
-    entries = classes.select("class", "n", F.posexplode("prefix").alias("place", "word"))
+    entries = classes.select("class", "n", F.explode("prefix").alias("word"))
     earliest = entries.groupBy("word").agg(F.min("class").alias("earliest"), F.count("*").alias("holders")).where("holders > 1")
     shared = materialize(entries.join(earliest.drop("holders"), "word"), "shared-words")
-    sets = materialize(_sets_of(rows, words, classes.join(shared.select("class").distinct(), "class")), "line-sets")
 
-    leaders = shared.where("earliest < class").groupBy("class", "earliest").count().groupBy("class").agg(
-        F.max_by("earliest", F.struct("count", "earliest")).alias("other"))
-    repeats = materialize(_verified(leaders, sets, min_percent), "repeated-lines")
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        """Of pairs per common prefix word, the classes that repeat the other one."""
+        # what else is in the prefix is not common, which bounds the overlap
+        most = f"greatest(ceil(n * {min_percent} / 100), ceil(other_n * {min_percent} / 100)) - 1 + count"
+        pairs = pairs.groupBy("class", "n", "other", "other_n").count().where(f"{100 + min_percent} * ({most}) >= {min_percent} * (n + other_n)")
+        pairs = materialize(pairs.select("class", "other"), "line-pairs")
+        involved = pairs.select("class").unionByName(pairs.select(F.col("other").alias("class"))).distinct()
+        sets = materialize(_sets_of(rows, words, classes.join(involved, "class")), "line-sets")
+        return materialize(_verified(pairs, sets, min_percent), name)
+
+    earlier = classes.select(F.col("class").alias("earliest"), F.col("n").alias("other_n"))
+    leaders = shared.where("earliest < class").join(earlier, "earliest").withColumnRenamed("earliest", "other")
+    repeats = verified(leaders, "repeated-lines")
     rest = shared.join(repeats, "class", "left_anti")
-    earlier = shared.select("word", F.col("class").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"))
-    # at their first common word, two similar sets have room for the overlap that they need
-    fits = F.expr(f"""other < class and 100 * least(n, other_n) >= {min_percent} * greatest(n, other_n)
-        and (100 + {min_percent}) * least(n - place, other_n - other_place) >= {min_percent} * (n + other_n)""")
-    rest = rest.join(earlier, "word").where(fits).select("class", "other").distinct()
-    repeats = repeats.unionByName(_verified(rest, sets, min_percent))
+    earlier = shared.select("word", F.col("class").alias("other"), F.col("n").alias("other_n"))
+    fits = F.expr(f"other < class and 100 * least(n, other_n) >= {min_percent} * greatest(n, other_n)")
+    repeats = repeats.unionByName(verified(rest.join(earlier, "word").where(fits), "repeated-lines"))
 
     first = classes.join(repeats.withColumn("repeats", F.lit(True)), "class", "left").select(
         "same", F.when(F.col("repeats").isNull(), F.col("at")).alias("stays"))
