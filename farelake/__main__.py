@@ -17,6 +17,7 @@ import sys
 from farelake.jobs import Inputs
 from farelake.plans import pipeline, storage
 from farelake.session import build_session
+from farelake.sources.feed import read_manifest
 from farelake.streaming.incremental import incremental_refresh
 
 
@@ -31,8 +32,8 @@ def main(argv=None) -> int:
     if args.stage == "incremental":
         landing, store_root, checkpoint = args.paths[1:4]
         per_trigger = int(args.paths[4]) if len(args.paths) > 4 else None
-        incremental_refresh(spark, landing, inputs.feed.manifest, storage.TripStore(store_root), inputs.rules,
-                            inputs.labels, checkpoint, per_trigger)
+        incremental_refresh(spark, landing, lambda: read_manifest(spark, args.paths[0]), storage.TripStore(store_root),
+                            inputs.rules, inputs.labels, checkpoint, per_trigger)
         return 0
     store = storage.TripStore(args.paths[1])
     if args.stage == "ingest":

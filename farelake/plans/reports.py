@@ -328,9 +328,6 @@ REPORT_KEYS = {
 ALL_KEYS = ["pickup_date", "pickup_hour", "PULocationID", "payment_type"]
 
 
-MONTH_KEY = "source_month"
-
-
 def _set_id(keys, columns=ALL_KEYS) -> int:
     """``grouping_id()`` of a grouping set over ``columns``: a bit per column left out."""
     return sum(1 << (len(columns) - 1 - i) for i, k in enumerate(columns) if k not in keys)
@@ -363,24 +360,8 @@ def shared_partials(clean: DataFrame) -> DataFrame:
     )
 
 
-def month_partials(clean: DataFrame) -> DataFrame:
-    """:func:`shared_partials` kept separately per ``source_month``.
-
-    Partials are exact sums and counts, so months merge by adding them
-    (:func:`merge_month_partials`); a store can keep these per month and
-    refresh only the months that changed.  ``_set`` is numbered as in
-    :func:`shared_partials`.
-    """
-    columns = ALL_KEYS + [MONTH_KEY]
-    parts = clean.groupingSets([REPORT_KEYS[name] + [MONTH_KEY] for name in STANDARD_REPORTS], *columns).agg(
-        F.grouping_id().alias("_month_set"), *_measures()
-    )
-    # The month column is always grouped, so each set's id is the month-less id shifted by one bit.
-    return parts.withColumn("_set", F.shiftright("_month_set", 1).cast("long")).drop("_month_set")
-
-
-def merge_month_partials(parts: DataFrame) -> DataFrame:
-    """Add per-month partials into report-wide partials (the input of :func:`report_from_shared`)."""
+def merge_partials(parts: DataFrame) -> DataFrame:
+    """Add up partials of separate parts of the clean table (sums and counts, so this is exact)."""
     return parts.groupBy("_set", *ALL_KEYS).agg(*[F.sum(m).alias(m) for m in MEASURES])
 
 

@@ -6,31 +6,32 @@ Layout (paths are the truth; catalog entries are registered over them):
 * ``analytics/yellow_taxi_clean``    - clean trips, partitioned by ``source_month``
 * ``analytics/quality_audit``        - appended audit rows of every run
 * ``analytics/quarantine``           - rejected raw trips, partitioned by ``source_month``
-* ``analytics/report_partials``      - the standard reports' partial sums, per ``source_month``
+* ``analytics/report_partials``      - the standard reports' partial sums and the clean files they cover
 * ``reports/<name>``                 - one CSV per report
 
 The raw table is append-only and loaded per (month, shard) batch at most
-once, so a re-run or a resumed run adds nothing.  The clean table is
-rebuilt as a whole on every run (static overwrite), so months that left the
-raw table disappear from it too.
+once, so a re-run adds nothing, and a run after one that stopped halfway adds
+just the rows that are missing.  A full run rebuilds the clean table as a whole
+(static overwrite), so months that left the raw table disappear from it too; an
+incremental run adds the rows of the newly loaded files.
 """
 
 import datetime
 import os
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelake.operators import audit, enrich
-from farelake.operators.rules import first_failed_order
 from farelake.plans import loading, reports
 from farelake.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from farelake.sources import months as month_src
 from farelake.sources.feed import LandedFeed, validate_layout
 from farelake.session import materialize, path_exists, read_parquet_if_exists
-from farelake.sources.lookups import bounded_broadcast
 
 AUDIT_DDL = (
     "entry_type string, name string, rows bigint, pct_removed double, reason string, "
@@ -41,6 +42,9 @@ QUARANTINE_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_
     ", failed_step_order int, failed_step string"
 )
 
+# The clean table also keeps the id of the file that each trip came in.
+STORED_CLEAN_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("file_id", T.LongType())])
+
 
 class ReportExportError(RuntimeError):
     """A report failed to export; later reports were not run."""
@@ -128,12 +132,16 @@ def append_audit(spark: SparkSession, store: TripStore, rows: DataFrame, run_id:
     stamped.coalesce(1).write.mode("append").parquet(store.audit_path)
 
 
-def raw_file_ids(spark: SparkSession, store: TripStore, months=None) -> DataFrame:
-    """Distinct ``file_id`` values stored in raw, reading only the given months' partitions."""
-    raw = read_raw(spark, store)
-    if months is not None:
-        raw = raw.where(F.col("source_month").isin(list(months)))
-    return raw.select("file_id").distinct()
+def in_months(months) -> Column:
+    """Whether a row belongs to one of the month labels (which may include None)."""
+    known = F.col("source_month").isin([m for m in months if m is not None])
+    return known | F.col("source_month").isNull() if None in months else known
+
+
+def stored_file_rows(spark: SparkSession, store: TripStore, months) -> DataFrame:
+    """``file_id, stored_rows`` of the files in raw, reading one column of the given months' partitions."""
+    raw = read_raw(spark, store).where(in_months(months))
+    return raw.groupBy("file_id").agg(F.count(F.lit(1)).alias("stored_rows"))
 
 
 def candidate_months(decisions: DataFrame) -> list:
@@ -141,25 +149,28 @@ def candidate_months(decisions: DataFrame) -> list:
     return [r[0] for r in decisions.where(F.col("action") == loading.LOAD).select("month_label").distinct().collect()]
 
 
-def loaded_batches(spark: SparkSession, store: TripStore, decisions: DataFrame, months=None) -> DataFrame:
-    """(month_label, shard) batches that already hold rows in the stored raw table.
+def files_to_load(decisions: DataFrame, stored: DataFrame) -> DataFrame:
+    """The chosen files that raw does not hold in full, with their ``stored_rows``.
 
-    Reads only the ``file_id`` column of raw, and with ``months`` only those
-    partitions; the distinct ids (one per loaded file) are matched to their
-    batches through the manifest.
+    A file is left out if all its rows are stored, or if none are and another
+    file of its batch has been loaded.  A file with some of its rows in raw is
+    one whose load was stopped while it committed.
     """
-    ids = raw_file_ids(spark, store, months)
-    files = decisions.select("file_id", *loading.BATCH_KEYS)
-    return files.join(ids, "file_id", "left_semi").select(*loading.BATCH_KEYS).distinct()
+    files = decisions.join(stored, "file_id", "left").withColumn("stored_rows", F.coalesce("stored_rows", F.lit(0)))
+    batch = Window.partitionBy(*loading.BATCH_KEYS)
+    files = files.withColumn("batch_rows", F.sum("stored_rows").over(batch))
+    return files.where(F.col("action") == loading.LOAD).where(
+        "batch_rows = 0 or stored_rows > 0 and stored_rows < file_rows").drop("batch_rows")
 
 
 def ingest(spark: SparkSession, feed: LandedFeed, store: TripStore, run_id: str = None) -> DataFrame:
     """Load every landed batch not yet in raw; returns the files loaded now.
 
-    One pass: the decision table picks each batch's file, batches already
-    holding rows are dropped with an anti-join, and the chosen files' rows
-    are appended to raw partitioned by ``source_month`` - a map-only write,
-    the trip rows are never shuffled.  Rows loaded per file go to the audit.
+    The decision table picks each batch's file, and the rows of the files not
+    yet in raw are appended, partitioned by ``source_month`` - a map-only write.
+    A file that an earlier run left incomplete gets the rows that are missing
+    (the difference of the two multisets), so a stop at any point loses and
+    doubles nothing.  Rows loaded per file go to the audit.
     Returns ``file_id, file_name, month_label, shard, rows_loaded``.
     """
     run_id = run_id or new_run_id()
@@ -169,22 +180,20 @@ def ingest(spark: SparkSession, feed: LandedFeed, store: TripStore, run_id: str
     decisions = loading.feed_decisions(feed, checkpoint=True)
     # Only the partitions of months the landed files belong to are read from raw.
     months = candidate_months(decisions)
-    pending = materialize(
-        decisions.where(F.col("action") == loading.LOAD).join(
-            bounded_broadcast(loaded_batches(spark, store, decisions, months), row_bound=decisions.count()),
-            loading.BATCH_KEYS,
-            "left_anti",
-        ),
-        "pending",
-    )
-    files = pending.select("file_id", F.col("month_label").alias("source_month"))
-    rows = loading.rows_of_files(feed.trips, files, pending.count()).select(*RAW_COLUMNS)
+    pending = materialize(files_to_load(decisions, stored_file_rows(spark, store, months)), "pending")
+    new, unfinished = pending.where("stored_rows = 0"), pending.where("stored_rows > 0")
+    rows = loading.rows_of_files(feed.trips, loading.loaded_files(new), new.count()).select(*RAW_COLUMNS)
+    incomplete = unfinished.count()
+    if incomplete:
+        whole = loading.rows_of_files(feed.trips, loading.loaded_files(unfinished), incomplete).select(*RAW_COLUMNS)
+        present = read_raw(spark, store).where(in_months(months)).join(unfinished.select("file_id"), "file_id", "left_semi")
+        rows = rows.unionByName(whole.exceptAll(present.select(*RAW_COLUMNS)))
     rows.write.mode("append").partitionBy("source_month").parquet(store.raw_path)
     # Audit every loaded file that has no ingest row yet: the files loaded now, plus any
     # file whose rows reached raw in an earlier run that stopped before its audit append.
     audited = read_audit(spark, store).where(F.col("entry_type") == "ingest").select(F.col("name").alias("file_name"))
     in_raw = decisions.where(F.col("action") == loading.LOAD).join(
-        raw_file_ids(spark, store, months), "file_id", "left_semi"
+        stored_file_rows(spark, store, months), "file_id", "left_semi"
     )
     unaudited = in_raw.join(audited, "file_name", "left_anti")
     append_audit(
@@ -195,7 +204,8 @@ def ingest(spark: SparkSession, feed: LandedFeed, store: TripStore, run_id: str
         ),
         run_id,
     )
-    return pending.select("file_id", "file_name", "month_label", "shard", F.col("file_rows").alias("rows_loaded"))
+    return pending.select(
+        "file_id", "file_name", "month_label", "shard", (F.col("file_rows") - F.col("stored_rows")).alias("rows_loaded"))
 
 
 def rebuild_clean(spark: SparkSession, store: TripStore, rules, run_id: str = None, months=None) -> DataFrame:
@@ -214,37 +224,61 @@ def rebuild_clean(spark: SparkSession, store: TripStore, rules, run_id: str = No
     bootstrap_namespaces(spark, store)
     raw = read_raw(spark, store)
     if months is not None:
-        raw = raw.where(F.col("source_month").isin(list(months)))
-    tagged = raw.withColumn(audit.FAILED, first_failed_order(rules))
-    obs = Observation(f"cleaning_funnel_{run_id}")
-    observed = tagged.observe(
-        obs,
-        F.count(F.lit(1)).alias("_raw"),
-        *[F.count_if(F.col(audit.FAILED) == F.lit(r.step_order)).alias(f"_removed_{r.step_order}") for r in rules],
-    )
-    clean = enrich.with_derived_columns(observed.where(F.col(audit.FAILED).isNull())).select(*CLEAN_COLUMNS)
+        raw = raw.where(in_months(months))
+    clean, obs = _cleaned(raw, rules, run_id)
     (
         clean.write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if months is None else "dynamic")
         .partitionBy("source_month")
         .parquet(store.clean_path)
     )
-    counts = obs.get
-    values = {"_raw": int(counts.get("_raw", 0) or 0)}
-    for r in rules:
-        values[f"_removed_{r.step_order}"] = int(counts.get(f"_removed_{r.step_order}", 0) or 0)
+    values = _removed_counts(obs, rules)
     # Count what was stored and check it against the survivors the scan saw.
     stored = read_clean(spark, store)
     if months is not None:
-        stored = stored.where(F.col("source_month").isin(list(months)))
+        stored = stored.where(in_months(months))
     survivors = values["_raw"] - sum(v for k, v in values.items() if k != "_raw")
     stored_rows = stored.count()
     if stored_rows != survivors:
         raise RuntimeError(f"clean table holds {stored_rows} rows, the cleaning scan kept {survivors}")
-    refresh_report_partials(spark, store, months)
-    ddl = ", ".join(f"{k} bigint" for k in values)
-    counts_df = spark.createDataFrame([tuple(values.values())], ddl)
-    funnel = audit.funnel_from_counts(counts_df, rules)
+    return _audited_funnel(spark, store, values, rules, run_id)
+
+
+def clean_files(spark: SparkSession, store: TripStore, rules, file_ids: list, months: list, run_id: str = None) -> DataFrame:
+    """Add the clean rows of some files in raw to the clean table; returns those files' funnel.
+
+    Rules judge each trip on its own, so the table then equals a full rebuild
+    with the same ``rules``; after a change of rules, rebuild it.  ``months``
+    are the files' month labels.  Rows that an earlier, stopped run has added
+    are not added again.
+    """
+    run_id = run_id or new_run_id()
+    mine = in_months(months) & F.col("file_id").isin(file_ids)
+    clean, obs = _cleaned(read_raw(spark, store).where(mine), rules, run_id)
+    columns = STORED_CLEAN_SCHEMA.names
+    stored = _read_table(spark, store.clean_path, STORED_CLEAN_SCHEMA, columns).where(mine)
+    if not stored.isEmpty():
+        clean = clean.exceptAll(stored)
+    clean.write.mode("append").partitionBy("source_month").parquet(store.clean_path)
+    return _audited_funnel(spark, store, _removed_counts(obs, rules), rules, run_id)
+
+
+def _cleaned(raw: DataFrame, rules, run_id: str):
+    """The clean rows of ``raw`` and an ``Observation`` of how many rows each rule removes."""
+    obs = Observation(f"cleaning_funnel_{run_id}")
+    observed = audit.with_first_failed(raw, rules).observe(obs, *audit.funnel_aggregates(rules))
+    clean = enrich.with_derived_columns(observed.where(F.col(audit.FAILED).isNull()))
+    return clean.select(*STORED_CLEAN_SCHEMA.names), obs
+
+
+def _removed_counts(obs: Observation, rules) -> dict:
+    counts = obs.get
+    return {k: int(counts.get(k, 0) or 0) for k in ["_raw", *(f"_removed_{r.step_order}" for r in rules)]}
+
+
+def _audited_funnel(spark: SparkSession, store: TripStore, values: dict, rules, run_id: str) -> DataFrame:
+    counts = spark.createDataFrame([tuple(values.values())], ", ".join(f"{k} bigint" for k in values))
+    funnel = audit.funnel_from_counts(counts, rules)
     append_audit(
         spark, store,
         funnel.select(
@@ -256,42 +290,40 @@ def rebuild_clean(spark: SparkSession, store: TripStore, rules, run_id: str = No
     return funnel
 
 
-def _partials_schema(spark: SparkSession):
-    return reports.month_partials(spark.createDataFrame([], CLEAN_SCHEMA)).schema
+def report_partials(spark: SparkSession, store: TripStore) -> DataFrame:
+    """The standard reports' partial sums over the stored clean table.
 
-
-def refresh_report_partials(spark: SparkSession, store: TripStore, months=None) -> None:
-    """Store the standard reports' partials per month, for the given months or all.
-
-    A month's partials depend on its clean rows only, so refreshing the
-    rebuilt months (dynamic partition overwrite) keeps the table equal to a
-    full refresh.  If a given month has no clean rows left, its old
-    partition cannot be replaced by an empty one, so the whole table is
-    refreshed instead.
+    Partial sums are kept with the names of the clean table's files that they
+    cover, each set of them in one file of its own.  Sets that cover a file
+    that is gone are out of date and ignored; files that no valid set covers
+    are summed now and kept for the next call.  So the result always belongs to
+    the clean table as it is, and after an incremental load only the new files
+    are read.
     """
     clean = read_clean(spark, store)
-    if months is not None:
-        parts = reports.month_partials(clean.where(F.col("source_month").isin(list(months))))
-        parts = materialize(parts, "month-partials")
-        present = {r[0] for r in parts.select("source_month").distinct().collect()}
-        if set(months) <= present:
-            (
-                parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("source_month").parquet(store.partials_path)
-            )
-            return
-    (
-        reports.month_partials(clean).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        .partitionBy("source_month").parquet(store.partials_path)
-    )
-
-
-def stored_report_partials(spark: SparkSession, store: TripStore) -> DataFrame:
-    """Report-wide partials merged from the stored per-month partials (computed if absent)."""
-    parts = read_parquet_if_exists(spark, store.partials_path, _partials_schema(spark))
-    if parts is None:
-        return reports.shared_partials(read_clean(spark, store))
-    return reports.merge_month_partials(parts)
+    uncovered = {unquote(name) for name in clean.inputFiles()}
+    schema = T.StructType([
+        *reports.shared_partials(spark.createDataFrame([], CLEAN_SCHEMA)).schema.fields,
+        T.StructField("part", T.StringType()), T.StructField("clean_file", T.StringType())])
+    valid = []
+    kept = read_parquet_if_exists(spark, store.partials_path, schema)
+    if kept is not None:
+        covers = kept.where("clean_file is not null").groupBy("part").agg(F.collect_set("clean_file").alias("files"))
+        for part, files in covers.collect():
+            if uncovered.issuperset(files):
+                valid.append(part)
+                uncovered.difference_update(files)
+    if uncovered or not valid:
+        part = new_run_id()
+        if valid:
+            clean = spark.read.schema(CLEAN_SCHEMA).option("basePath", store.clean_path).parquet(*sorted(uncovered))
+        files = spark.createDataFrame([(name,) for name in uncovered], "clean_file string")
+        rows = reports.shared_partials(clean).unionByName(files, allowMissingColumns=True).withColumn("part", F.lit(part))
+        # one small file, which is there as a whole or not at all
+        rows.repartition(1).write.mode("append" if valid else "overwrite").parquet(store.partials_path)
+        valid.append(part)
+    kept = spark.read.schema(schema).parquet(store.partials_path)
+    return reports.merge_partials(kept.where(F.col("part").isin(valid) & F.col("clean_file").isNull()))
 
 
 def write_quarantine(spark: SparkSession, store: TripStore, raw: DataFrame, rules) -> DataFrame:
@@ -336,14 +368,13 @@ def write_csv(df: DataFrame, path: str, order=None, single_file: bool = True) ->
 def export_reports(spark: SparkSession, store: TripStore, labels: DataFrame, names=None) -> DataFrame:
     """Export the standard reports over the stored clean table as CSV.
 
-    The clean table is not rescanned: the reports' partial sums, stored per
-    month by the rebuild (one grouping-sets aggregate), are merged across
-    months, and each report is finished from them.  Returns ``report,
+    The reports are finished from shared partial sums (:func:`report_partials`),
+    so only clean rows added since the last export are read.  Returns ``report,
     rows_written``.  Stops at the first failing report and raises
     :class:`ReportExportError` naming it.
     """
     names = names or reports.STANDARD_REPORTS
-    parts = materialize(stored_report_partials(spark, store), "report-partials")
+    parts = materialize(report_partials(spark, store), "report-partials")
     written = []
     for name in names:
         path = os.path.join(store.reports_dir, name)

@@ -173,10 +173,43 @@ def test_shared_partials_give_the_same_reports(spark, sf001):
         assert shared == alone, name
 
 
-def test_month_partials_merge_to_the_same_reports(spark, sf001):
+def test_partials_of_parts_merge_to_the_same_reports(spark, sf001):
     clean = jobs.clean_trips(spark, sf001)
     labels = read_payment_codes(spark, os.path.join(sf001, "payment_codes.parquet"))
-    merged = reports.merge_month_partials(reports.month_partials(clean))
+    early = F.col("source_month") < "2024-03"
+    parts = reports.shared_partials(clean.where(early)).unionByName(reports.shared_partials(clean.where(~early)))
+    merged = reports.merge_partials(parts)
     for name in reports.STANDARD_REPORTS:
         assert spark_rows(reports.report_from_shared(name, merged, labels)) == spark_rows(
             reports.standard_report(name, clean, labels)), name
+
+
+def test_ingest_completes_a_half_written_file(spark, sf001, store):
+    """A load that stopped while committing leaves some rows of a file; the next one adds the others."""
+    expected = spark_rows(jobs.raw_trips(spark, sf001))
+    raw = jobs.raw_trips(spark, sf001)
+    file_id = raw.groupBy("file_id").count().orderBy(F.desc("count")).first()[0]
+    raw.where(F.col("file_id") == file_id).limit(5).write.partitionBy("source_month").parquet(store.raw_path)
+    feed = read_landed_feed(spark, sf001)
+    loaded = {r.file_id: r.rows_loaded for r in storage.ingest(spark, feed, store).collect()}
+    assert_same_rows(spark_rows(storage.read_raw(spark, store)), expected, label="raw")
+    assert sum(loaded.values()) == len(expected) - 5
+    assert storage.ingest(spark, feed, store).collect() == []
+
+
+def test_export_follows_the_stored_clean_table(spark, sf001, store):
+    """Stopped after the clean table was rebuilt with new limits, an export reports the new table."""
+    labels = read_payment_codes(spark, os.path.join(sf001, "payment_codes.parquet"))
+    storage.ingest(spark, read_landed_feed(spark, sf001), store)
+
+    def exported():
+        storage.export_reports(spark, store, labels)
+        path = os.path.join(store.reports_dir, "payment_type_breakdown")
+        return spark.read.option("header", True).csv(path).agg(F.sum("total_trips").cast("long")).first()[0]
+
+    storage.rebuild_clean(spark, store, rule_ops.default_rules())
+    before = exported()
+    assert before == storage.read_clean(spark, store).count()
+    storage.rebuild_clean(spark, store, rule_ops.default_rules(rule_ops.Thresholds(min_fare=40.0)))
+    after = exported()
+    assert after == storage.read_clean(spark, store).count() < before
