@@ -71,6 +71,11 @@ class Inputs:
     def clean(self) -> DataFrame:
         return enrich.clean_trips(self.raw, self.rules)
 
+    def clean_partials(self, partials, keys) -> DataFrame:
+        """A report's partial sums over the clean trips, summed per landed file first."""
+        trips = enrich.with_derived_columns(rule_ops.apply_rules(self.feed.trips, self.rules))
+        return loading.sum_over_loaded(partials(trips, by=["file_id"]), self.decisions, keys)
+
 
 # ------------------------------------------------------------------ landing
 def parquet_scan(spark, data_dir):
@@ -171,7 +176,8 @@ def clean_trips(spark, data_dir):
 def cleaning_funnel(spark, data_dir):
     """Rows removed per rule, charged to the first rule each row fails."""
     inputs = Inputs(spark, data_dir)
-    return audit.cleaning_funnel(inputs.raw, inputs.rules)
+    per_file = audit.funnel_counts(inputs.feed.trips, inputs.rules, by=["file_id"])
+    return audit.funnel_from_counts(loading.sum_over_loaded(per_file, inputs.decisions, []), inputs.rules)
 
 
 def cleaning_totals(spark, data_dir):
@@ -208,28 +214,28 @@ def quarantine_rejected_rows(spark, data_dir):
 # ------------------------------------------------------------------- reports
 def daily_summary(spark, data_dir):
     """Per pickup date: trips and mean fare, duration and distance."""
-    return reports.daily_summary(Inputs(spark, data_dir).clean)
+    return reports.daily_finish(Inputs(spark, data_dir).clean_partials(reports.daily_partials, reports.DAILY_KEYS))
 
 
 def hourly_demand(spark, data_dir):
     """Per hour: mean trips per day and mean of daily mean fares."""
-    return reports.hourly_demand(Inputs(spark, data_dir).clean)
+    return reports.hourly_finish(Inputs(spark, data_dir).clean_partials(reports.grid_partials, reports.GRID_KEYS))
 
 
 def date_hour_demand(spark, data_dir):
     """Per pickup date and hour: trips and mean fare."""
-    return reports.date_hour_demand(Inputs(spark, data_dir).clean)
+    return reports.date_hour_finish(Inputs(spark, data_dir).clean_partials(reports.grid_partials, reports.GRID_KEYS))
 
 
 def pickup_location_ranking(spark, data_dir, n: int = reports.DEFAULT_TOP_N):
     """The busiest pickup locations with mean fare."""
-    return reports.pickup_location_ranking(Inputs(spark, data_dir).clean, n)
+    return reports.ranking_finish(Inputs(spark, data_dir).clean_partials(reports.location_partials, ["PULocationID"]), n)
 
 
 def payment_type_breakdown(spark, data_dir):
     """Per payment code: label, trips, mean fare and mean total."""
     inputs = Inputs(spark, data_dir)
-    return reports.payment_type_breakdown(inputs.clean, inputs.labels)
+    return reports.payment_finish(inputs.clean_partials(reports.payment_partials, ["payment_type"]), inputs.labels)
 
 
 def payment_label_lookup(spark, data_dir):
@@ -334,8 +340,15 @@ def approx_top_routes(spark, data_dir):
 
 
 def trip_sample(spark, data_dir, fraction: float = 0.01, seed: int = 20240101):
-    """A reproducible one-percent Bernoulli sample of clean trips."""
-    return sketches.sample_trips(Inputs(spark, data_dir).clean, fraction, seed)
+    """A reproducible one-percent Bernoulli sample of clean trips.
+
+    Landed rows are sampled as they are read; which files and rows are clean
+    doesn't depend on the sample, so this is a sample of the clean trips.
+    """
+    inputs = Inputs(spark, data_dir)
+    layouts = {name: sketches.sample_rows(df, fraction, seed) for name, df in inputs.feed.layouts.items()}
+    sample = feed_src.LandedFeed(inputs.feed.manifest, layouts)
+    return enrich.clean_trips(loading.raw_trips(sample, inputs.decisions, inputs.manifest_rows), inputs.rules)
 
 
 def fare_linear_fit(spark, data_dir):

@@ -51,6 +51,11 @@ def with_first_failed(raw: DataFrame, rules) -> DataFrame:
     return raw.withColumn(FAILED, first_failed_order(rules))
 
 
+def funnel_counts(raw: DataFrame, rules, by=()) -> DataFrame:
+    """Rows in all and rows that each rule removes, over all rows or ``by`` some columns."""
+    return with_first_failed(raw, rules).groupBy(*by).agg(*funnel_aggregates(rules))
+
+
 def cleaning_funnel(raw: DataFrame, rules) -> DataFrame:
     """Per rule: rows removed (charged to the first failed rule), percent, rows remaining.
 
@@ -58,13 +63,12 @@ def cleaning_funnel(raw: DataFrame, rules) -> DataFrame:
     zero, 0 for empty input.  Every rule appears, also when it removes
     nothing.
     """
-    counts = with_first_failed(raw, rules).agg(*funnel_aggregates(rules))
-    return counts.select(_funnel_rows(rules))
+    return funnel_from_counts(funnel_counts(raw, rules), rules)
 
 
 def funnel_from_counts(counts: DataFrame, rules) -> DataFrame:
-    """Funnel rows from an aggregate row of ``_raw`` and ``_removed_<order>`` columns."""
-    return counts.select(_funnel_rows(rules))
+    """Funnel rows from an aggregate row of ``_raw`` and ``_removed_<order>`` columns (NULL without rows)."""
+    return counts.fillna(0).select(_funnel_rows(rules))
 
 
 def funnel_by(raw: DataFrame, rules, key: str, alias: str = None) -> DataFrame:

@@ -88,6 +88,17 @@ def rows_of_files(trips: DataFrame, files: DataFrame, row_bound: int = None) ->
     return joined.select(*FEED_COLUMNS, "source_month", "file_id")
 
 
+def sum_over_loaded(parts: DataFrame, decisions: DataFrame, keys) -> DataFrame:
+    """Counts and sums per ``file_id`` and ``keys``, added up per ``keys`` over the loaded files.
+
+    Trips that are first summed per file need no join of their own: only these
+    sums meet the load decision, whatever the number of files.
+    """
+    values = [c for c in parts.columns if c != "file_id" and c not in keys]
+    loaded = parts.join(loaded_files(decisions).select("file_id"), "file_id")
+    return loaded.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+
 def raw_trips(feed: LandedFeed, decisions: DataFrame = None, manifest_rows: int = None) -> DataFrame:
     """The raw trip table as a load of everything landed would leave it.
 

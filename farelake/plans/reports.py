@@ -5,7 +5,8 @@ sums and counts, which Spark merges map-side before the shuffle and which a
 streaming query can keep as state - and a *finish* step that turns the
 partials into rounded means and orders the rows.  The batch report is
 ``finish(partials(clean))``; the streaming report applies the same finish to
-the state table, so both give identical rows.
+the state table, so both give identical rows.  Partials can be kept apart ``by``
+further columns, such as the file a trip came in, and added up later.
 
 Means are exact means of the stored values, rounded half away from zero to
 2 decimals.  Reports that carry labels aggregate first and join the five
@@ -45,8 +46,8 @@ def trip_count() -> Column:
 DAILY_KEYS = ["pickup_date"]
 
 
-def daily_partials(clean: DataFrame) -> DataFrame:
-    return clean.groupBy(*DAILY_KEYS).agg(
+def daily_partials(clean: DataFrame, by=()) -> DataFrame:
+    return clean.groupBy(*by, *DAILY_KEYS).agg(
         trip_count(),
         *mean_parts("fare_amount", "fare"),
         *mean_parts("trip_duration_minutes", "duration"),
@@ -73,8 +74,8 @@ def daily_summary(clean: DataFrame) -> DataFrame:
 GRID_KEYS = ["pickup_date", "pickup_hour"]
 
 
-def grid_partials(clean: DataFrame) -> DataFrame:
-    return clean.groupBy(*GRID_KEYS).agg(trip_count(), *mean_parts("fare_amount", "fare"))
+def grid_partials(clean: DataFrame, by=()) -> DataFrame:
+    return clean.groupBy(*by, *GRID_KEYS).agg(trip_count(), *mean_parts("fare_amount", "fare"))
 
 
 def date_hour_finish(parts: DataFrame) -> DataFrame:
@@ -123,8 +124,8 @@ def hourly_demand(clean: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------ pickup location ranking
-def location_partials(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("PULocationID").agg(trip_count(), *mean_parts("fare_amount", "fare"))
+def location_partials(clean: DataFrame, by=()) -> DataFrame:
+    return clean.groupBy(*by, "PULocationID").agg(trip_count(), *mean_parts("fare_amount", "fare"))
 
 
 def ranking_finish(parts: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
@@ -221,8 +222,8 @@ def label_codes(df: DataFrame, code_col: str, labels: DataFrame) -> DataFrame:
     ).drop("_code", "_label")
 
 
-def payment_partials(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("payment_type").agg(
+def payment_partials(clean: DataFrame, by=()) -> DataFrame:
+    return clean.groupBy(*by, "payment_type").agg(
         trip_count(), *mean_parts("fare_amount", "fare"), *mean_parts("total_amount", "total")
     )
 

@@ -91,7 +91,13 @@ def test_trip_sample(spark, sf001, clean_pdf):
     n = len(clean_pdf)
     f = 0.01
     assert abs(len(rows) - f * n) <= 4 * math.sqrt(n * f * (1 - f)) + 1
-    assert sorted(map(repr, rows)) == sorted(map(repr, spark_rows(jobs.trip_sample(spark, sf001))))
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        assert_same_rows(spark_rows(jobs.trip_sample(spark, sf001)), rows, label="other splits")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    assert sorted(map(repr, rows)) != sorted(map(repr, spark_rows(jobs.trip_sample(spark, sf001, seed=1))))
     clean = spark_rows(jobs.clean_trips(spark, sf001))
     pool = {}
     for r in clean:

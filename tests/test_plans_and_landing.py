@@ -1,5 +1,7 @@
 """Physical plans stay scalable; landing helpers keep their laws."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +32,19 @@ def test_reports_broadcast_labels_and_never_shuffle_trip_rows_for_joins(spark, s
     assert "PythonUDF" not in text
 
 
+@pytest.mark.parametrize("job", [
+    jobs.daily_summary, jobs.hourly_demand, jobs.pickup_location_ranking, jobs.payment_type_breakdown, jobs.cleaning_funnel])
+def test_trips_are_not_shuffled_without_broadcasts(spark, sf001, capsys, job):
+    original = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(job(spark, sf001), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", original)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+    assert shuffled and not [columns for columns in shuffled if re.search(r"\b(fare_amount|trip_distance|tpep_\w+)#", columns)]
+
+
 def test_rule_filters_reach_the_scan(spark, sf001, capsys):
     text = plan_text(jobs.clean_trips(spark, sf001), capsys)
     assert "GreaterThan(fare_amount,0.0)" in text
