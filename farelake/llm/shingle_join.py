@@ -49,9 +49,9 @@ def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     rep = sets.where("size(shared) > 0").select("node", "shared", "prefix").join(groups.select("node", "n"), "node")
     rep = materialize(rep, "shingle-groups")
     fragments = materialize(
-        rep.select("node", "n", F.explode("shared").alias("x"))
-        .groupBy("node", F.pmod("x", F.lit(FRAGMENTS)).alias("fragment"))
-        .agg(F.first("n").alias("n"), F.collect_list("x").alias("xs")), "shingle-fragments")
+        rep.select("node", "n", "shared", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))).alias("fragment"))
+        .selectExpr("node", "n", "fragment", f"filter(shared, x -> pmod(x, {FRAGMENTS}) = fragment) xs",
+                    f"size(filter(shared, x -> pmod(x, {FRAGMENTS}) > fragment)) later"), "shingle-fragments")
     prefixes = rep.select("node", "n", F.size("shared").alias("m"), F.posexplode("prefix").alias("place", "x"))
 
     links = _verified(_leader_pairs(prefixes, min_percent), fragments, min_percent)
@@ -223,13 +223,19 @@ def _pairs_between(prefixes: DataFrame, found: DataFrame, min_percent: int) -> D
 
 
 def _verified(pairs: DataFrame, fragments: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs that are similar enough: overlaps are counted per fragment and summed per pair."""
-    one = fragments.select(F.col("node").alias("a"), "fragment", F.col("n").alias("n_a"), F.col("xs").alias("xs_a"))
-    two = fragments.select(F.col("node").alias("b"), "fragment", F.col("n").alias("n_b"), F.col("xs").alias("xs_b"))
-    partial = pairs.join(one, "a").join(two, ["b", "fragment"]).select(
-        "a", "b", "n_a", "n_b", F.size(F.array_intersect("xs_a", "xs_b")).alias("overlap"))
-    total = partial.groupBy("a", "b").agg(F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"), F.sum("overlap").alias("overlap"))
-    return total.where(f"100 * overlap >= {min_percent} * (n_a + n_b - overlap)").select("a", "b")
+    """The pairs that are similar enough: overlaps are counted fragment by fragment and summed per pair.
+
+    A pair goes as soon as the fragments still to come can't make up for what is missing.
+    """
+    pairs = pairs.withColumn("overlap", F.lit(0))
+    for fragment in range(FRAGMENTS):
+        part = fragments.where(F.col("fragment") == fragment)
+        one = part.selectExpr("node a", "n n_a", "xs xs_a", "later later_a")
+        two = part.selectExpr("node b", "n n_b", "xs xs_b", "later later_b")
+        pairs = pairs.join(one, "a").join(two, "b").selectExpr(
+            "a", "b", "n_a", "n_b", "overlap + size(array_intersect(xs_a, xs_b)) overlap", "least(later_a, later_b) later")
+        pairs = pairs.where(f"100 * (overlap + later) >= {min_percent} * (n_a + n_b - overlap - later)").select("a", "b", "overlap")
+    return pairs.select("a", "b")
 
 
 def first_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
