@@ -3,54 +3,62 @@
 Each source's documents are shuffled and cut into blocks of equal text.  With weight w,
 block k of a source may not start before slot floor((k - 1) / w) and must end by slot
 ceil(k / w); taking the earliest deadline first then keeps every source within one block
-of its share after every slot.  The schedule repeats, so one period is worked out from
-the weights alone, and every block finds its slot by arithmetic.
+of its share after every slot.  Both times come from the exact weights, so nothing adds up
+over long schedules, and sources with small weights take nothing from the others.
 """
 
 import heapq
+import math
+from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 
-def schedule(units: list) -> list:
-    """One period of ``sum(units)`` slots: which source runs in each, source i ``units[i]`` times."""
-    period, waiting, ready, slots = sum(units), [], [], []
-    for source in range(len(units)):
-        waiting.append((0, source, 1))
-    for slot in range(period):
+def schedule(weights: list, blocks: list) -> list:
+    """Every block's (source, block, slot), in order of slots; source i has ``blocks[i]`` blocks.
+
+    Slots that only ended sources could use stay empty.
+    """
+    exact = [Fraction(w) for w in weights]
+    scale = math.lcm(*(w.denominator for w in exact))
+    shares = [int(w * scale) for w in exact]
+    total, slot, ready, placed = sum(shares), 0, [], []
+    waiting = [(0, source, 1) for source, n in enumerate(blocks) if n]
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
             _, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-block * period // units[source]), source, block))
+            heapq.heappush(ready, (-(-block * total // shares[source]), source, block))
         _, source, block = heapq.heappop(ready)
-        slots.append(source)
-        if block < units[source]:
-            heapq.heappush(waiting, (block * period // units[source], source, block + 1))
-    return slots
+        placed.append((source, block - 1, slot))
+        if block < blocks[source]:
+            heapq.heappush(waiting, (block * total // shares[source], source, block + 1))
+        slot += 1
+    return placed
 
 
-def in_units(weights: list, period: int) -> list:
-    """Weights as whole slots of a period, at least one each, by largest remainders."""
-    period = max(period, len(weights))
-    spare, total = period - len(weights), sum(weights)
-    exact = [spare * w / total for w in weights]
-    units = [1 + int(x) for x in exact]
-    order = sorted(range(len(weights)), key=lambda i: (int(exact[i]) - exact[i], i))
-    for i in order[: period - sum(units)]:
-        units[i] += 1
-    return units
+def for_all(weights: list, period: int) -> list:
+    """The weights, with one slot per period shared out to the sources that have none."""
+    without, total = sum(not w for w in weights), sum(map(Fraction, weights))
+    if not total:
+        return [1] * len(weights)
+    return [w or total / ((period - 1) * without) for w in weights]
 
 
 def mix_sources(docs: DataFrame, weights: dict = None, power: float = 0.5, block_chars: int = 100_000, period: int = 1000,
                 source: str = "source", text: str = "text", doc_id: str = "doc_id", rows_in_bucket: int = 10_000) -> DataFrame:
     """Every row of ``docs``, as column ``row``, with its source's number, its block and the block's slot.
 
-    ``weights`` maps sources to their target shares of the text; a source without one
-    gets one slot per period.  Without ``weights``, shares follow each source's amount
+    ``weights`` maps sources to their target shares of the text; those without one
+    share one slot per period.  Without ``weights``, shares follow each source's amount
     of text to ``power``, so that small sources count for more.  Nothing is dropped or
     repeated: when a source has ended, its slots stay empty and the others keep their
     shares of each other.  A null source is a source of its own; a null text is empty.
 
-    Sources are a matter of configuration: one row for each comes to the driver.
+    Sources are a matter of configuration: one row for each comes to the driver, which
+    works out one number for each block.
     Documents of a source, however many, are ranked in buckets of about ``rows_in_bucket``.
     """
     sized = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), F.col(doc_id).alias("id"),
@@ -60,17 +68,15 @@ def mix_sources(docs: DataFrame, weights: dict = None, power: float = 0.5, block
     totals.sort(key=lambda r: (r.source is not None, str(r.source)))
     if weights is None:
         weights = {r.source: max(r.chars, 1) ** power for r in totals}
-    units = in_units([weights.get(r.source, 0) for r in totals], period) if any(weights.get(r.source) for r in totals) else [1] * len(totals)
-    slots, spark = schedule(units), docs.sparkSession
-    seen, table = [0] * len(units), []
-    for slot, i in enumerate(slots):
-        table.append((i, seen[i], slot))
-        seen[i] += 1
-    names = spark.createDataFrame([(r.source, i, units[i], max(1, r.rows // rows_in_bucket)) for i, r in enumerate(totals)],
-                                  f"name {docs.schema[source].dataType.simpleString()}, number int, units int, buckets long")
-    table = spark.createDataFrame(table, "number int, turn int, offset int")
+    placed = schedule(for_all([weights.get(r.source) or 0 for r in totals], period), [r.chars // block_chars + 1 for r in totals])
+    spark = docs.sparkSession
+    names = spark.createDataFrame([(r.source, i, max(1, r.rows // rows_in_bucket)) for i, r in enumerate(totals)],
+                                  f"name {docs.schema[source].dataType.simpleString()}, number int, buckets long")
+    columns = zip(*placed) if placed else ([], [], [])
+    table = spark.createDataFrame(pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int64()))],
+                                           names=["number", "block", "slot"]))
 
-    # neither table grows with the data: one row per source, one per slot of the period
+    # both tables are small: one row per source, one per block of text
     sized = sized.join(F.broadcast(names), sized.source.eqNullSafe(names.name))
     sized = sized.withColumn("bucket", F.pmod("mixed", "buckets"))
     before = sized.groupBy("number", "bucket").agg(F.sum("chars").alias("held"))
@@ -78,11 +84,9 @@ def mix_sources(docs: DataFrame, weights: dict = None, power: float = 0.5, block
         Window.partitionBy("number").orderBy("bucket")) - F.col("held")).alias("before"))
     in_bucket = Window.partitionBy("number", "bucket").orderBy("mixed", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     start = F.col("before") + F.sum("chars").over(in_bucket) - F.col("chars")
-    ranked = sized.join(before, ["number", "bucket"]).select("row", "number", "units", F.floor(start / block_chars).alias("block"))
-    ranked = ranked.withColumn("turn", F.pmod("block", "units").cast("int"))
-    placed = ranked.join(F.broadcast(table), ["number", "turn"])
-    return placed.select("row", F.col("number").alias("source_number"), "block",
-                         (F.floor(F.col("block") / F.col("units")) * len(slots) + F.col("offset")).alias("slot"))
+    ranked = sized.join(before, ["number", "bucket"]).select("row", "number", F.floor(start / block_chars).alias("block"))
+    placed = ranked.join(F.broadcast(table), ["number", "block"])
+    return placed.select("row", F.col("number").alias("source_number"), "block", "slot")
 
 
 def in_mixed_order(docs: DataFrame, weights: dict = None, **options) -> DataFrame:

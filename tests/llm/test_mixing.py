@@ -1,22 +1,40 @@
 import random
+from fractions import Fraction
 
 import pytest
 
-from farelake.llm.mixing import in_mixed_order, in_units, mix_sources, schedule
+from farelake.llm.mixing import for_all, in_mixed_order, mix_sources, schedule
 
 from .helpers import DOCUMENTS, documents
 
 
+def check_shares(weights, length):
+    """No source is a block off its exact share after any of the first ``length`` slots."""
+    total, got = sum(map(Fraction, weights)), [0] * len(weights)
+    placed = schedule(weights, [int(Fraction(w) * length / total) + 2 for w in weights])
+    for t, (source, block, slot) in enumerate(placed[:length], 1):
+        assert (slot, block) == (t - 1, got[source])
+        got[source] += 1
+        if length < 2000 or t % 97 == 0:
+            assert all(abs(g - w * t / float(total)) < 1 + 1e-9 for g, w in zip(got, weights))
+    return got
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_no_source_is_a_block_off_its_share(seed):
     rng = random.Random(seed)
-    units = in_units([rng.random() ** 3 + 1e-6 for _ in range(rng.randint(1, 30))], 500)
-    slots, got = schedule(units), [0] * len(units)
-    assert len(slots) == sum(units)
-    for t, source in enumerate(slots, 1):
-        got[source] += 1
-        assert all(abs(g * len(slots) - u * t) < len(slots) for g, u in zip(got, units))
-    assert got == units
+    check_shares([rng.random() ** 3 + 1e-6 for _ in range(rng.randint(1, 30))], 500)
+
+
+def test_shares_hold_on_long_schedules_and_with_many_sources():
+    assert check_shares([90, 10], 50_000) == [45_000, 5_000]
+    check_shares([2 ** 0.5, 1, 3 ** 0.5], 50_000)
+    assert check_shares([500] + [1] * 1000, 1500)[0] == 500
+
+
+def test_sources_without_a_weight_share_one_slot_per_period():
+    assert for_all([999, 0, 0], 1000) == [999, 0.5, 0.5]
+    assert for_all([0, 0], 1000) == [1, 1]
 
 
 def source_rows(spark):
