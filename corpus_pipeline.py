@@ -33,8 +33,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """With the token ids of each text."""
-    return bpe.encode(docs, tokenizer_file())
+    """With the position of each text in the mix, which files alone don't keep, and its token ids."""
+    return bpe.encode(mixing.in_written_order(docs), tokenizer_file())
 
 
 STAGES = [

@@ -93,3 +93,15 @@ def in_mixed_order(docs: DataFrame, weights: dict = None, **options) -> DataFram
     """The rows of ``docs`` with all their columns, sorted by slot: read in order, every stretch has the target mix."""
     mixed = mix_sources(docs, weights, **options).orderBy("slot", F.xxhash64("row.doc_id"))
     return mixed.select(*(F.col("row").getField(c).alias(c) for c in docs.columns))
+
+
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """The rows of Parquet files that Spark wrote in order, in that order and with their ``position`` in it.
+
+    Reading takes large files first, so the order is only in the numbers of the files and
+    of the rows in each.  Positions grow from row to row, with gaps between files.
+    """
+    file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    part, piece = (F.regexp_extract(file, pattern, 1).cast("long") for pattern in (r"^part-(\d+)-", r"-c(\d+)\."))
+    position = F.shiftleft(part, 43).bitwiseOR(F.shiftleft(piece, 31)).bitwiseOR(row)
+    return docs.select("*", position.alias("position")).orderBy("position")

@@ -22,7 +22,7 @@ def test_stages_keep_columns_and_clean_documents(spark, sf001):
             assert len((clean & long) - kept) <= 0.01 * len(clean & long)
         docs = out
     assert counts[0] < given.count() and counts[2] < counts[1] == counts[0] and counts[4] == counts[3] == counts[2]
-    assert docs.columns == [*given.columns, "token_ids"]
+    assert docs.columns == [*given.columns, "position", "token_ids"]
 
 
 def test_stages_accept_odd_rows(spark, odd_dir):
@@ -31,7 +31,16 @@ def test_stages_accept_odd_rows(spark, odd_dir):
     for docs in (materialize(rows, "stage"), materialize(rows.limit(0), "stage")):
         for name, stage in corpus_pipeline.STAGES:
             docs = materialize(stage(spark, docs, odd_dir), "stage")
-        assert docs.columns == [*rows.columns, "token_ids"]
+        assert docs.columns == [*rows.columns, "position", "token_ids"]
+
+
+def test_tokens_keep_the_mixed_order(spark, odd_dir):
+    # later files are larger, so they are read first
+    rows = documents(spark, ["word " * (1 + i) for i in range(600)]).repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id")
+    mixed = materialize(rows, "stage")
+    out = materialize(corpus_pipeline.tokenize(spark, mixed, odd_dir), "stage")
+    assert [r.doc_id for r in out.orderBy("position").collect()] == list(range(600))
+    assert out.select("position").distinct().count() == 600
 
 
 def test_vocabulary_comes_from_the_environment():
