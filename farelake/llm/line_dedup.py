@@ -31,8 +31,9 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     A line goes if an earlier line has the same set of words, or one with an
     intersection of at least ``min_percent`` % of the union.  Earlier means a smaller
     doc_id, then a smaller line number; lines are judged as they were, not on what is
-    left.  Lines of fewer than ``min_words`` distinct words always stay.  Words are told
-    apart by 55-bit hashes.  Repeated rows are one document and keep the same lines;
+    left.  Lines of fewer than ``min_words`` distinct words only go for the same set, as
+    one word makes much of a difference there; lines without words separate paragraphs
+    and stay.  Words are told apart by 55-bit hashes.  Repeated rows are one document and keep the same lines;
     rows with equal ids and different texts follow each other in a fixed order; rows
     without an id come first.  A null text stays null and has no lines.
     """
@@ -43,7 +44,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     need = F.ceil(F.size("words") * min_percent / 100).cast("int")
     lines = materialize(lines.select(
         "at", F.xxhash64("words").alias("same"), F.size("words").alias("n"),
-        F.slice("words", F.lit(1), F.size("words") - need + 1).alias("prefix")).where(f"n >= {min_words}"), "lines")
+        F.when(F.size("words") >= min_words, F.slice("words", F.lit(1), F.size("words") - need + 1)).alias("prefix")).where("n > 0"), "lines")
     # classes are numbered in order of their first line
     classes = lines.groupBy("same").agg(F.min("at").alias("at"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
     classes = materialize(classes.orderBy("at").withColumn("class", F.monotonically_increasing_id()), "line-classes")

@@ -11,7 +11,7 @@ def by_hand(rows, percent=85, least=5):
     lines = [(doc, i, line, set(words(line))) for doc, text in rows if text is not None for i, line in enumerate(text.split("\n"))]
     gone = set()
     for k, (doc, i, _, w) in enumerate(lines):
-        if len(w) >= least and any(len(v) >= least and 100 * len(w & v) >= percent * len(w | v) for *_, v in lines[:k]):
+        if w and any(w == v or min(len(w), len(v)) >= least and 100 * len(w & v) >= percent * len(w | v) for *_, v in lines[:k]):
             gone.add((doc, i))
     return {doc: (None if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if (doc, i) not in gone)) for doc, text in rows}
 
@@ -45,6 +45,12 @@ def test_lines_equal_all_pairs(spark, seed):
         assert r.n_lines == (0 if rows[r.doc_id][1] is None else rows[r.doc_id][1].count("\n") + 1)
 
 
+def test_short_lines_go_when_they_repeat_exactly(spark):
+    docs = documents(spark, [(1, "Menu\n\nfirst text"), (2, "Menu\n\nsecond text\n Menu"), (3, "Menu bar\nfirst")])
+    out = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
+    assert out == {1: "Menu\n\nfirst text", 2: "\nsecond text", 3: "Menu bar\nfirst"}
+
+
 def test_repeated_rows_null_ids_and_extra_columns(spark):
     line = "one two three four five six"
     docs = documents(spark, [(2, line), (2, line), (3, f"{line}\nshort line"), (None, None), (4, f"x\n{line} \n{line}")])
