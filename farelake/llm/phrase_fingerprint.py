@@ -15,6 +15,9 @@ CLASSES = 64
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _EDGES = np.arange(CLASSES, dtype=np.uint64) << np.uint64(58)
 LEAST_LETTERS = 4
+# from which class each one without phrases takes over: the filled one with the least number in its row
+_TURNS = np.random.Generator(np.random.PCG64(3)).random((CLASSES, CLASSES))
+np.fill_diagonal(_TURNS, -1)
 
 
 def cut_phrases(text: str, seen: set, pending: str = "") -> tuple:
@@ -31,28 +34,31 @@ def cut_phrases(text: str, seen: set, pending: str = "") -> tuple:
 
 
 def least_hashes(phrases: list) -> np.ndarray:
-    """For each class of hashes the least one of phrases of ``LEAST_LETTERS`` letters or more.
+    """For each class of hashes the least one, where phrases of ``LEAST_LETTERS`` letters or more go first.
 
-    Shorter phrases are common to nearly all texts and say nothing about likeness.
+    Shorter phrases are common to nearly all long texts and say little about their
+    likeness, but short texts have few others.
     """
     lengths = np.fromiter(map(len, phrases), dtype=np.int64, count=len(phrases))
     codes = np.frombuffer("".join(phrases).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
     ends = np.cumsum(lengths)
-    long = lengths >= LEAST_LETTERS
-    hashes = np.sort(RangeHasher(mix(codes + np.uint64(1)))((ends - lengths)[long], ends[long]))
-    hashes = np.append(hashes, NONE)
+    hashes = RangeHasher(mix(codes + np.uint64(1)))(ends - lengths, ends)
+    # below the six bits of the class, one bit puts short phrases last
+    short = (lengths < LEAST_LETTERS).astype(np.uint64) << np.uint64(57)
+    hashes = hashes & _EDGES[-1] | short | (hashes & ~_EDGES[-1]) >> np.uint64(1)
+    hashes = np.append(np.sort(hashes), NONE)
     found = hashes[np.searchsorted(hashes, _EDGES)]
     return np.where(found >> np.uint64(58) == _EDGES >> np.uint64(58), found, NONE)
 
 
 def fingerprint(least: np.ndarray, whole: str) -> np.ndarray:
-    """16 bits per class; a class without phrases takes over the next one's, and a text without any is hashed whole."""
+    """16 bits per class; a class without phrases takes over another one's, and an empty text is hashed whole."""
     filled = np.flatnonzero(least != NONE)
     if not len(filled):
         codes = np.frombuffer(("^" + whole).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
         one = RangeHasher(mix(codes))(np.zeros(1, np.int64), np.array([len(codes)]))
         return (mix(one + np.arange(CLASSES, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
-    taken = filled[np.searchsorted(filled, np.arange(CLASSES)) % len(filled)]
+    taken = filled[np.argmin(_TURNS[:, filled], axis=1)] if len(filled) < CLASSES else filled
     return (least[taken] >> np.uint64(42)).astype(np.uint16)
 
 

@@ -43,3 +43,10 @@ def test_edited_texts_are_nearer_than_others(spark, sf001):
     # with a quarter replaced, at most three of the five quarters that both texts have are common
     assert 0.5 < statistics.mean(r.near_edited for r in rows) < 0.65
     assert statistics.mean(r.near_edited > r.near_next for r in rows) > 0.97
+
+
+def test_near_copies_of_short_texts_are_alike():
+    text = "The shop opens at nine and closes at six."
+    assert likeness(fingerprint_text(text), fingerprint_text(text[:-4] + "ten.")) > 0.6
+    assert likeness(fingerprint_text("Sold out"), fingerprint_text("Sold out!")) > 0.6
+    assert likeness(fingerprint_text(text), fingerprint_text("0123456789" * 4)) < 0.1
