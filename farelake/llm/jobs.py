@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from farelake.llm import (
-    bpe, byte_repeats, context_tree, line_dedup, mixing, phrase_fingerprint, quality_rules, shingle_join, toxicity, word_repeats)
+    bpe, byte_repeats, context_tree, filter_audit, line_dedup, mixing, phrase_fingerprint, quality_rules, shingle_join,
+    toxicity, word_repeats)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +95,9 @@ def fingerprints_of_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """log10 probabilities of each text by a context-tree model of nine tenths of the documents."""
     return context_tree.score_texts(read_table(spark, data_dir, "documents"), checksum_of_id(10) != 0)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source in each of their 120 orders, step by step."""
+    failed = filter_audit.failed_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return filter_audit.audit_filter_orders(failed, ["A", "B", "C", "D", "E"], lost=["good_lost", "toxic_lost"])
