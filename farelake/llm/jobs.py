@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from farelake.llm import (
     bpe, byte_repeats, context_tree, filter_audit, line_dedup, mixing, phrase_fingerprint, quality_rules, shingle_join,
-    toxicity, word_repeats)
+    token_store, toxicity, word_repeats)
+from farelake.session import new_run_dir
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,3 +102,11 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five filters remove from each source in each of their 120 orders, step by step."""
     failed = filter_audit.failed_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return filter_audit.audit_filter_orders(failed, ["A", "B", "C", "D", "E"], lost=["good_lost", "toxic_lost"])
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each text's token ids lie in files for training, and their checksum as read back from these."""
+    docs, path = read_table(spark, data_dir, "documents").select("doc_id", "text"), new_run_dir(spark, "token-store")
+    token_store.write_token_store(docs, path, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return token_store.fetch(docs.select("doc_id"), path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
