@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from farelake.llm import (
-    bpe, byte_repeats, context_tree, filter_audit, line_dedup, mixing, phrase_fingerprint, quality_rules, shingle_join,
-    token_store, toxicity, word_repeats)
+    bpe, byte_repeats, collocations, context_tree, filter_audit, line_dedup, mixing, phrase_fingerprint, quality_rules,
+    shingle_join, token_store, toxicity, word_repeats)
 from farelake.session import new_run_dir
 
 
@@ -110,3 +110,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     token_store.write_token_store(docs, path, tokenizer_file("word_bpe_49k.json"), end_id=2)
     return token_store.fetch(docs.select("doc_id"), path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))

@@ -55,6 +55,11 @@ class RangeHasher:
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """Bytes with A to Z in lower case."""
+    return _LOWER[data]
+
+
 def byte_hasher(data: np.ndarray) -> RangeHasher:
     return RangeHasher(_BYTE_VALUES[data])
 
