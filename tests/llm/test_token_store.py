@@ -12,7 +12,8 @@ from farelake.llm.word_tokens import WordTokenizer
 from .helpers import documents, made_up_texts
 
 WORDS = "word_bpe_49k.json"
-ODD = ["it's  'S x", "<|endoftext|>a <|startoftext|>", "Å é\ńx", "ΣΑΣ ß İ", "漢字12 34é", " ", "\x1c a\x85b c", "a" * 5000]
+ODD = ["it's  'S x", "<|endoftext|>a <|startoftext|>", "Å é\ńx", "ΣΑΣ ß İ", "漢字12 34é", " ", "\x1c a\x85b c", "a" * 5000, "x. y.. Z.\nThe the THE it's.",
+       "<|ENDOFTEXT|> <|endoftext|> The", " ".join("x" + chr(c) + "Y, " + chr(c) + "." for c in range(33, 0x260))]
 
 
 def test_perfect_hash_gives_every_key_its_own_place():
