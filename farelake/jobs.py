@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import audit, enrich, flow, profile, rules as rule_ops, sketches, tariff
-from farelake.plans import loading, pipeline, reports, storage
+from farelake.plans import corrections, loading, pipeline, reports, storage
 from farelake.session import new_run_dir
 from farelake.streaming import aggregates
 from farelake.sources import feed as feed_src
@@ -399,6 +399,15 @@ def report_export(spark, data_dir):
     return storage.export_reports(spark, store, inputs.labels)
 
 
+def redelivery_restatement(spark, data_dir):
+    """Per month: what replacing loaded batches by their latest delivery changes in the stored tables."""
+    inputs = Inputs(spark, data_dir)
+    store = _store(spark, "restated")
+    storage.ingest(spark, inputs.feed, store)
+    storage.rebuild_clean(spark, store, inputs.rules)
+    return corrections.restatement_by_month(spark, inputs.feed, store, inputs.rules, inputs.labels)
+
+
 def full_refresh_run(spark, data_dir):
     """Ingest, clean and report end to end; returns raw and clean rows per month."""
     inputs = Inputs(spark, data_dir)

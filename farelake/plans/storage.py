@@ -3,6 +3,7 @@
 Layout (paths are the truth; catalog entries are registered over them):
 
 * ``raw/yellow_taxi_raw``            - raw trips, partitioned by ``source_month``
+* ``raw/replaced_files``          - whose rows in raw have been replaced, and by which load
 * ``analytics/yellow_taxi_clean``    - clean trips, partitioned by ``source_month``
 * ``analytics/quality_audit``        - appended audit rows of every run
 * ``analytics/quarantine``           - rejected raw trips, partitioned by ``source_month``
@@ -46,6 +47,11 @@ QUARANTINE_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_
 STORED_CLEAN_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("file_id", T.LongType())])
 
 
+# Rows that replace others carry the id of the load that brought them.
+STORED_RAW_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField("load_id", T.StringType())])
+REPLACED_DDL = "version int, file_id bigint, load_id string, source_month string"
+
+
 class ReportExportError(RuntimeError):
     """A report failed to export; later reports were not run."""
 
@@ -60,6 +66,10 @@ class TripStore:
     def raw_path(self) -> str:
         return os.path.join(self.root, "raw", "yellow_taxi_raw")
 
+    @property
+    def replaced_path(self) -> str:
+        return os.path.join(self.root, "raw", "replaced_files")
+
     @property
     def clean_path(self) -> str:
         return os.path.join(self.root, "analytics", "yellow_taxi_clean")
@@ -99,8 +109,16 @@ def _read_table(spark: SparkSession, path: str, schema, columns) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, store: TripStore) -> DataFrame:
-    """The stored raw table in raw column order (empty before any load)."""
-    return _read_table(spark, store.raw_path, RAW_SCHEMA, RAW_COLUMNS)
+    """The stored raw table in raw column order (empty before any load).
+
+    Of a file that has been replaced, only the rows of its latest replacement count.
+    """
+    stored = _read_table(spark, store.raw_path, STORED_RAW_SCHEMA, STORED_RAW_SCHEMA.names)
+    replaced = read_parquet_if_exists(spark, store.replaced_path, REPLACED_DDL)
+    if replaced is None:
+        return stored.where("load_id is null").select(*RAW_COLUMNS)
+    latest = replaced.groupBy("file_id").agg(F.max_by("load_id", "version").alias("valid"))
+    return stored.join(latest, "file_id", "left").where("load_id <=> valid").select(*RAW_COLUMNS)
 
 
 def read_clean(spark: SparkSession, store: TripStore) -> DataFrame:
@@ -388,16 +406,34 @@ def export_reports(spark: SparkSession, store: TripStore, labels: DataFrame, nam
     return spark.createDataFrame(written, "report string, rows_written bigint")
 
 
+# The raw table as SQL sees it once files have been replaced.
+CURRENT_RAW_VIEW_SQL = f"""
+CREATE VIEW raw.yellow_taxi_raw AS
+SELECT {", ".join("stored." + c for c in RAW_COLUMNS)}
+FROM raw.yellow_taxi_raw_stored AS stored
+LEFT JOIN (SELECT file_id, max_by(load_id, version) AS valid FROM raw.replaced_files GROUP BY file_id) AS latest
+ON stored.file_id = latest.file_id
+WHERE stored.load_id <=> latest.valid"""
+
+
 def register_tables(spark: SparkSession, store: TripStore) -> None:
     """Register the stored tables as ``raw.yellow_taxi_raw`` and ``analytics.yellow_taxi_clean``."""
     bootstrap_namespaces(spark, store)
-    for name, path, schema in [
-        ("raw.yellow_taxi_raw", store.raw_path, RAW_SCHEMA),
-        ("analytics.yellow_taxi_clean", store.clean_path, CLEAN_SCHEMA),
-    ]:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    tables = {"analytics.yellow_taxi_clean": (store.clean_path, CLEAN_SCHEMA)}
+    replaced = path_exists(spark, store.replaced_path)
+    if replaced:
+        tables["raw.yellow_taxi_raw_stored"] = (store.raw_path, STORED_RAW_SCHEMA)
+        tables["raw.replaced_files"] = (store.replaced_path, T.StructType.fromDDL(REPLACED_DDL))
+    else:
+        tables["raw.yellow_taxi_raw"] = (store.raw_path, RAW_SCHEMA)
+    for name in ["raw.yellow_taxi_raw", *tables]:
+        if spark.catalog.tableExists(name):
+            spark.sql(f"DROP {'VIEW' if spark.catalog.getTable(name).tableType == 'VIEW' else 'TABLE'} {name}")
+    for name, (path, schema) in tables.items():
         if path_exists(spark, path):
             spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+    if replaced:
+        spark.sql(CURRENT_RAW_VIEW_SQL)
 
 
 # ------------------------------------------------------------------------
