@@ -31,3 +31,17 @@ def pickup_date(ts: Column) -> Column:
 def pickup_hour(ts: Column) -> Column:
     """Hour of day (0-23) of a zone-less timestamp."""
     return F.hour(ts).cast("int")
+
+
+EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+
+
+def micros_of(ts: Column) -> Column:
+    """Microseconds from 1970 to a zone-less timestamp, on its own clock."""
+    seconds = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
+def from_micros(micros: Column) -> Column:
+    """The zone-less timestamp that many microseconds after 1970."""
+    return F.expr(EPOCH) + F.make_dt_interval(secs=micros.cast("decimal(18,0)") / 1_000_000)

@@ -12,8 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators import audit, enrich, flow, profile, rules as rule_ops, sketches, tariff
-from farelake.plans import corrections, loading, pipeline, reports, storage
+from farelake.operators import audit, enrich, fleet, flow, forecast, profile, rules as rule_ops, sketches, spread, tariff
+from farelake.plans import corrections, history, loading, pipeline, reports, storage
 from farelake.session import new_run_dir
 from farelake.streaming import aggregates
 from farelake.sources import feed as feed_src
@@ -361,6 +361,31 @@ def zone_flow_rank(spark, data_dir):
     return flow.zone_flow_rank(Inputs(spark, data_dir).clean)
 
 
+def taxis_in_use(spark, data_dir):
+    """Per clock hour: the most taxis with passengers at one instant, when, and the average."""
+    return fleet.taxis_in_use(Inputs(spark, data_dir).clean)
+
+
+def ride_sharing_potential(spark, data_dir):
+    """Per route: trips that could have been saved by sharing taxis."""
+    return fleet.ride_sharing_potential(Inputs(spark, data_dir).clean)
+
+
+def fare_outlier_trips(spark, data_dir):
+    """Clean trips whose fare is far from the median of their route and rate code."""
+    return spread.fare_outlier_trips(Inputs(spark, data_dir).clean)
+
+
+def zone_pair_duration_spread(spark, data_dir):
+    """Per zone pair and pickup hour: duration percentiles, and how far they swing over the day."""
+    return spread.zone_pair_duration_spread(Inputs(spark, data_dir).clean)
+
+
+def zone_demand_forecast(spark, data_dir):
+    """Hourly pickups per zone in the newest month, forecast from the trips before it."""
+    return forecast.zone_demand_forecast(Inputs(spark, data_dir).clean)
+
+
 # ------------------------------------------------------------- stored tables
 def _store(spark, name):
     return storage.TripStore(new_run_dir(spark, name))
@@ -408,6 +433,12 @@ def redelivery_restatement(spark, data_dir):
     return corrections.restatement_by_month(spark, inputs.feed, store, inputs.rules, inputs.labels)
 
 
+def daily_refresh_history(spark, data_dir):
+    """What each daily run loaded and left behind, had the refresh run every night while files landed."""
+    inputs = Inputs(spark, data_dir)
+    return history.replay_daily_runs(spark, inputs.feed, _store(spark, "daily"), inputs.rules, inputs.labels)
+
+
 def full_refresh_run(spark, data_dir):
     """Ingest, clean and report end to end; returns raw and clean rows per month."""
     inputs = Inputs(spark, data_dir)

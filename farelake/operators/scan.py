@@ -36,3 +36,20 @@ def exclusive_running_max(df: DataFrame, order_cols: list, value_col: str, out_c
     )
     joined = local.join(bounded_broadcast(offsets, row_bound=num_partitions), PART, "left")
     return joined.withColumn(out_col, F.greatest("_local_before", "_offset")).drop(PART, "_local_before", "_offset")
+
+
+def running_total(df: DataFrame, order_cols: list, value_col: str, out_col: str, num_partitions: int = None) -> DataFrame:
+    """Append ``out_col``: the sum of ``value_col`` over all rows up to and including each row.
+
+    Rows are ordered by ``order_cols`` (which must make the order total) and stay spread over ranges of them.
+    """
+    if num_partitions is None:
+        num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(num_partitions, *order_cols).withColumn(PART, F.spark_partition_id())
+    upto = Window.partitionBy(PART).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = materialize(ranged.withColumn("_local_total", F.sum(value_col).over(upto)), "running-total")
+    # one row for each partition
+    sums = local.groupBy(PART).agg(F.sum(value_col).alias("_part_total"))
+    offsets = sums.select(PART, (F.sum("_part_total").over(Window.orderBy(PART)) - F.col("_part_total")).alias("_offset"))
+    joined = local.join(offsets, PART)
+    return joined.withColumn(out_col, F.col("_offset") + F.col("_local_total")).drop(PART, "_local_total", "_offset")

@@ -3,7 +3,7 @@
 import pytest
 
 from farelake import jobs
-from farelake.operators import audit, enrich, profile, rules
+from farelake.operators import audit, enrich, fleet, profile, rules, spread
 from farelake.plans import loading, reports
 from farelake.sources import feed
 from tests.compare import assert_same_rows, duck_rows, spark_rows
@@ -45,6 +45,10 @@ CASES = [
     ("funnel_by_vendor", jobs.funnel_by_vendor, audit.FUNNEL_BY_VENDOR_SQL, False),
     ("tip_pct_by_hour", jobs.tip_pct_by_hour, reports.TIP_PCT_BY_HOUR_SQL, True),
     ("airport_trip_summary", jobs.airport_trip_summary, reports.AIRPORT_TRIP_SUMMARY_SQL, True),
+    ("taxis_in_use", jobs.taxis_in_use, fleet.TAXIS_IN_USE_SQL, False),
+    ("ride_sharing_potential", jobs.ride_sharing_potential, fleet.RIDE_SHARING_POTENTIAL_SQL, False),
+    ("fare_outlier_trips", jobs.fare_outlier_trips, spread.FARE_OUTLIER_TRIPS_SQL, False),
+    ("zone_pair_duration_spread", jobs.zone_pair_duration_spread, spread.ZONE_PAIR_DURATION_SPREAD_SQL, False),
 ]
 
 
