@@ -43,5 +43,19 @@ def test_tokens_keep_the_mixed_order(spark, odd_dir):
     assert out.select("position").distinct().count() == 600
 
 
+def test_taken_names_and_decoded_texts(spark, odd_dir):
+    rows = documents(spark, ["one two", "naïve 漢字", "three"]).selectExpr("*", "1 as position", "'x' as token_ids", "2 as decoded")
+    out = corpus_pipeline.tokenize(spark, materialize(rows, "stage"), odd_dir)
+    assert out.columns == [*rows.columns, "position_", "token_ids_"]
+    assert {r.text for r in out.collect()} == {"one two", "naïve 漢字", "three"} and all(r.token_ids_ for r in out.collect())
+
+
+def test_documents_without_words_are_not_encoded(spark, odd_dir):
+    text = "\n".join(" ".join(f"w{i}x{j}" for i in range(12)) for j in range(9))
+    docs = materialize(documents(spark, [text, text, text + "\nmore words of its own here"]), "stage")
+    left = corpus_pipeline.drop_near_duplicates(spark, corpus_pipeline.drop_lines(spark, docs, odd_dir), odd_dir)
+    assert sorted(r.doc_id for r in left.collect()) == [0, 2]
+
+
 def test_vocabulary_comes_from_the_environment():
     assert os.path.dirname(tokenizer_file()) == os.environ["TOKENIZER_DIR"].rstrip("/")
