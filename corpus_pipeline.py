@@ -5,7 +5,7 @@ as Parquet and read again as the next stage's ``docs``.  All stages but the last
 the columns of ``docs``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from farelake.llm import bpe, line_dedup, mixing, quality_rules, shingle_join
 from farelake.llm.jobs import read_table, tokenizer_file
@@ -23,8 +23,11 @@ def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id."""
-    return shingle_join.first_of_each_group(docs)
+    """One document of each group of near duplicates: the one with the smallest doc_id.
+
+    Copies of which no line was left have no words any more; they go too.
+    """
+    return shingle_join.first_of_each_group(docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,9 +35,24 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return mixing.in_mixed_order(docs)
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it if ``docs`` has such a column already."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """With the position of each text in the mix, which files alone don't keep, and its token ids."""
-    return bpe.encode(mixing.in_written_order(docs), tokenizer_file())
+    """With the place of each text in the mix, which files alone don't keep, and its token ids.
+
+    ``text`` is what the ids decode to.  The new columns are ``position`` and ``token_ids``,
+    with underscores behind them if ``docs`` has columns of these names.
+    """
+    columns, position, ids = docs.columns, free_name(docs, "position"), free_name(docs, "token_ids")
+    encoded = bpe.encode(mixing.in_written_order(docs, position), tokenizer_file(), ids=ids)
+    decoded = free_name(encoded, "decoded")
+    texts = bpe.decode(encoded, tokenizer_file(), ids=ids, text=decoded)
+    return texts.select(*(F.col(decoded).alias(c) if c == "text" else F.col(f"`{c}`") for c in columns), position, ids)
 
 
 STAGES = [
