@@ -90,10 +90,8 @@ def compare_with_next(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     bounds = sorted(set(bounds))
     part = F.size(F.filter(F.lit(bounds), lambda b: b < F.col("order"))) if bounds else F.lit(0)
     firsts = sorted(map(tuple, rows.groupBy(part.alias("part")).agg(F.min("order")).collect()))
-    before = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}
-    extra = F.lit(None).cast("int")
-    for first, to in before.items():
-        extra = F.when(F.col("order") == first, F.lit(to)).otherwise(extra)
+    # one row for each part: its first document, and the part before it
+    before = docs.sparkSession.createDataFrame([(first, firsts[i - 1][0]) for i, (_, first) in enumerate(firsts)], "order long, part int")
 
     def run(batches):
         held, done, out = None, False, []
@@ -112,7 +110,7 @@ def compare_with_next(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             yield _rows(out)
 
     here = rows.withColumn("part", part).withColumn("borrowed", F.lit(False))
-    lent = rows.withColumn("part", extra).where("part is not null").withColumn("borrowed", F.lit(True))
+    lent = rows.join(F.broadcast(before), "order").select(*rows.columns, "part", F.lit(True).alias("borrowed"))
     dealt = here.unionByName(lent).repartitionById(parts, F.col("part"))
     dealt = dealt.sortWithinPartitions("borrowed", "order", F.xxhash64("text"))
     return dealt.select("doc_id", "text", "borrowed").mapInArrow(

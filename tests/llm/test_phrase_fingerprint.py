@@ -50,3 +50,15 @@ def test_near_copies_of_short_texts_are_alike():
     assert likeness(fingerprint_text(text), fingerprint_text(text[:-4] + "ten.")) > 0.6
     assert likeness(fingerprint_text("Sold out"), fingerprint_text("Sold out!")) > 0.6
     assert likeness(fingerprint_text(text), fingerprint_text("0123456789" * 4)) < 0.1
+
+
+def test_many_parts(spark):
+    docs = documents(spark, [f"text number {i}" for i in range(1500)])
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1200")
+    try:
+        rows = compare_with_next(docs).select("doc_id", "edited_text").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert {r.doc_id: r.edited_text for r in rows} == {
+        i: t[:len(t) - len(t) // 4] + "text number"[:len(t) // 4] for i, t in enumerate(f"text number {i}" for i in range(1500))}
