@@ -470,46 +470,49 @@ def ingest_months(spark: SparkSession, base_uri: str, months, store: TripStore,
                   prefix: str = None) -> DataFrame:
     """Load whole monthly files into raw, each month label at most once.
 
-    A month whose label already has rows in raw is skipped (a changed file
-    is never reloaded; an empty month is retried on the next run).  All
-    pending months are appended in one map-only write.  Returns
+    A month is loaded once the audit has its rows, or if raw has rows of it from
+    other files; a changed file is never reloaded, and an empty month is retried.  If a run was
+    stopped while it stored a month, the next one adds the rows that are
+    missing.  All pending months are appended in one write.  Returns
     ``source_month, rows, loaded`` for every configured month: the rows
     added now, or the rows already stored for a skipped month.
     """
     run_id = run_id or new_run_id()
     bootstrap_namespaces(spark, store)
-    labels = [month_src.month_label(y, m) for y, m in months]
+    months = list(dict.fromkeys(months))
+    kwargs = {"prefix": prefix} if prefix else {}
+    labels = {month_src.month_label(y, m): month_src.month_file_name(y, m, **kwargs) for y, m in months}
 
     def stored_rows():
-        # Partition-pruned count of the configured months (one small row per month).
-        counts = (
-            read_raw(spark, store).where(F.col("source_month").isin(labels))
-            .groupBy("source_month").agg(F.count(F.lit(1)).alias("rows")).collect()
-        )
-        return {r["source_month"]: r["rows"] for r in counts}
+        # Partition-pruned counts of the configured months: all rows, and those of other files
+        return read_raw(spark, store).where(F.col("source_month").isin(list(labels))).groupBy("source_month").agg(
+            F.count("*").alias("rows"), F.count("file_id").alias("others")).collect()
 
+    audited = read_audit(spark, store).where("entry_type = 'ingest' and rows > 0").where(F.col("name").isin(list(labels.values())))
+    audited = {r["name"] for r in audited.select("name").distinct().collect()}
     stored = stored_rows()
-    pending = [(y, m) for (y, m), label in zip(months, labels) if not stored.get(label)]
-    added = {}
+    before = after = {r["source_month"]: r["rows"] for r in stored}
+    others = {r["source_month"] for r in stored if r["others"]}
+    pending = [(y, m) for (y, m), (label, name) in zip(months, labels.items()) if name not in audited and label not in others]
     if pending:
-        kwargs = {"prefix": prefix} if prefix else {}
-        rows = month_src.read_month_files(spark, base_uri, pending, **kwargs).withColumn(
-            "file_id", F.lit(None).cast("long")
-        )
-        rows.select(*RAW_COLUMNS).write.mode("append").partitionBy("source_month").parquet(store.raw_path)
-        after = stored_rows()
-        added = {month_src.month_label(y, m): after.get(month_src.month_label(y, m), 0) for y, m in pending}
+        rows = month_src.read_month_files(spark, base_uri, pending, **kwargs).withColumn("file_id", F.lit(None).cast("long"))
+        rows = rows.select(*RAW_COLUMNS)
+        begun = [label for label in (month_src.month_label(y, m) for y, m in pending) if label in before]
+        if begun:
+            present = read_raw(spark, store).where(F.col("source_month").isin(begun))
+            missing = rows.where(F.col("source_month").isin(begun)).exceptAll(present)
+            rows = rows.where(~F.col("source_month").isin(begun)).unionByName(missing)
+        rows.write.mode("append").partitionBy("source_month").parquet(store.raw_path)
+        after = {r["source_month"]: r["rows"] for r in stored_rows()}
+        entries = [("ingest", labels[label], after.get(label, 0)) for label in (month_src.month_label(y, m) for y, m in pending)]
         append_audit(
             spark, store,
-            spark.createDataFrame(
-                [("ingest", month_src.month_file_name(y, m, **kwargs), added.get(month_src.month_label(y, m), 0))
-                 for y, m in pending],
-                "entry_type string, name string, rows bigint",
-            ).select("*", F.lit(None).cast("double").alias("pct_removed"), F.lit(None).cast("string").alias("reason")),
+            spark.createDataFrame(entries, "entry_type string, name string, rows bigint").select(
+                "*", F.lit(None).cast("double").alias("pct_removed"), F.lit(None).cast("string").alias("reason")),
             run_id,
         )
-    result = [
-        (label, int(added.get(label, 0)) if (y, m) in pending else int(stored[label]), (y, m) in pending)
-        for (y, m), label in zip(months, labels)
-    ]
+    result = []
+    for (y, m), label in zip(months, labels):
+        loaded = (y, m) in pending
+        result.append((label, after.get(label, 0) - (before.get(label, 0) if loaded else 0), loaded))
     return spark.createDataFrame(result, "source_month string, rows bigint, loaded boolean")

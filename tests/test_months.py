@@ -43,6 +43,20 @@ def test_monthly_ingest_loads_each_month_once(spark, sf001, scratch):
     assert raw.schema == storage.RAW_SCHEMA
 
 
+def test_half_loaded_month_is_completed(spark, sf001, scratch):
+    base = os.path.join(scratch, "landed")
+    n_jan, _ = write_months(spark, sf001, base)
+    store = storage.TripStore(os.path.join(scratch, "store"))
+    # what a load that was stopped while it committed leaves behind
+    rows = months.read_month_files(spark, base, [(2024, 1)]).withColumn("file_id", F.lit(None).cast("long"))
+    rows.where("PULocationID > 100").write.partitionBy("source_month").parquet(store.raw_path)
+    half = storage.read_raw(spark, store).count()
+    assert 0 < half < n_jan
+    assert [tuple(r) for r in storage.ingest_months(spark, base, [(2024, 1)], store).collect()] == [("2024-01", n_jan - half, True)]
+    raw = storage.read_raw(spark, store).select(rows.columns)
+    assert raw.exceptAll(rows).isEmpty() and rows.exceptAll(raw).isEmpty()
+
+
 def test_missing_month_fails(spark, scratch):
     store = storage.TripStore(os.path.join(scratch, "store"))
     with pytest.raises(Exception):
