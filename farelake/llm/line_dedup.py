@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 from farelake.session import materialize
 
 SPACES = r"[\x20\x09-\x0D]+"
-RANK_GROUPS = 1 << 20
+RANK_GROUPS = 1 << 19
 RANK_BITS = 6
-FILTER_BITS = 1 << 22
+FILTER_BITS = 1 << 21
 _HASH_BITS = (1 << 55) - 1
 
 
@@ -52,12 +52,13 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                                          F.first("prefix").alias("prefix"))
     classes = materialize(classes.orderBy("at").withColumn("class", F.monotonically_increasing_id()), "line-classes")
 
-    entries = classes.select("class", "n", F.posexplode("prefix").alias("place", "word")).where(_occurs_again("word"))
-    earliest = entries.groupBy("word").agg(F.min(F.struct("class", "n", "place")).alias("earliest"), F.count("*").alias("holders"))
+    entries = classes.select("class", "n", "bits", F.posexplode("prefix").alias("place", "word")).where(_occurs_again("word"))
+    earliest = entries.groupBy("word").agg(F.min(F.struct("class", "n", "place", "bits")).alias("earliest"), F.count("*").alias("holders"))
     shared = materialize(entries.join(earliest.where("holders > 1").drop("holders"), "word"), "shared-words")
-    # what the places of a common word, and the numbers of words, leave possible
+    # what the numbers of words, the places of a common word and the bits leave possible
     fits = F.expr(f"""other < class and 100 * least(n, other_n) >= {min_percent} * greatest(n, other_n)
-        and {100 + min_percent} * (1 + least(place, other_place) + least(n - place, other_n - other_place) - 1) >= {min_percent} * (n + other_n)""")
+        and {100 + min_percent} * (1 + least(place, other_place) + least(n - place, other_n - other_place) - 1) >= {min_percent} * (n + other_n)
+        and {100 + min_percent} * (n + other_n - bit_count(bits ^ other_bits)) >= {2 * min_percent} * (n + other_n)""")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """Of pairs per common prefix word, the classes that repeat the other one."""
@@ -65,19 +66,17 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         most = f"greatest(ceil(n * {min_percent} / 100), ceil(other_n * {min_percent} / 100)) - 1 + count"
         pairs = pairs.where(fits).groupBy("class", "n", "other", "other_n").count()
         pairs = pairs.where(f"{100 + min_percent} * ({most}) >= {min_percent} * (n + other_n)")
-        bits = classes.select("class", "bits")
-        pairs = pairs.join(bits, "class").join(bits.toDF("other", "other_bits"), "other").where(
-            f"{100 + min_percent} * (n + other_n - bit_count(bits ^ other_bits)) >= {2 * min_percent} * (n + other_n)")
         pairs = materialize(pairs.select("class", "other"), "line-pairs")
         involved = pairs.select("class").unionByName(pairs.select(F.col("other").alias("class"))).distinct()
         sets = materialize(_sets_of(rows, classes.join(involved, "class")), "line-sets")
         return materialize(_verified(pairs, sets, min_percent), name)
 
     leaders = shared.select("*", F.col("earliest.class").alias("other"), F.col("earliest.n").alias("other_n"),
-                            F.col("earliest.place").alias("other_place"))
+                            F.col("earliest.place").alias("other_place"), F.col("earliest.bits").alias("other_bits"))
     repeats = verified(leaders, "repeated-lines")
     rest = shared.drop("earliest").join(repeats, "class", "left_anti")
-    earlier = shared.select("word", F.col("class").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"))
+    earlier = shared.select("word", F.col("class").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"),
+                            F.col("bits").alias("other_bits"))
     repeats = repeats.unionByName(verified(rest.join(earlier, "word"), "repeated-lines"))
 
     first = classes.join(repeats.withColumn("repeats", F.lit(True)), "class", "left").select(
