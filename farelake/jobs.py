@@ -28,7 +28,7 @@ class Inputs:
         self.data_dir = data_dir
         self._feed = None
         self._decisions = None
-        self._manifest_rows = None
+        self._raw = None
         self._rules = None
 
     @property
@@ -43,15 +43,11 @@ class Inputs:
             self._decisions = loading.feed_decisions(self.feed)
         return self._decisions
 
-    @property
-    def manifest_rows(self) -> int:
-        if self._manifest_rows is None:
-            self._manifest_rows = self.feed.manifest.count()
-        return self._manifest_rows
-
     @property
     def raw(self) -> DataFrame:
-        return loading.raw_trips(self.feed, self.decisions, self.manifest_rows)
+        if self._raw is None:
+            self._raw = loading.raw_trips(self.feed, self.decisions)
+        return self._raw
 
     @property
     def rules(self) -> list:
@@ -348,7 +344,7 @@ def trip_sample(spark, data_dir, fraction: float = 0.01, seed: int = 20240101):
     inputs = Inputs(spark, data_dir)
     layouts = {name: sketches.sample_rows(df, fraction, seed) for name, df in inputs.feed.layouts.items()}
     sample = feed_src.LandedFeed(inputs.feed.manifest, layouts)
-    return enrich.clean_trips(loading.raw_trips(sample, inputs.decisions, inputs.manifest_rows), inputs.rules)
+    return enrich.clean_trips(loading.raw_trips(sample, inputs.decisions), inputs.rules)
 
 
 def fare_linear_fit(spark, data_dir):

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from farelake.plans.loading import BATCH_KEYS, LOAD
 from farelake.operators.scan import exclusive_running_max
 from farelake.schema import FEED_COLUMNS, FEED_FIELDS, RAW_COLUMNS
-from farelake.sources.lookups import bounded_broadcast
+from farelake.session import materialize
 
 
 def raw_row_count(raw: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def redelivery_changes(trips: DataFrame, decisions: DataFrame) -> DataFrame:
         *BATCH_KEYS, "file_id"
     )
     pairs = skipped.join(loaded, BATCH_KEYS, "inner").select("file_id", "loaded_file_id")
-    pairs = bounded_broadcast(pairs)
+    pairs = materialize(pairs, "redelivered")
     skipped_rows = trips.join(pairs, "file_id", "inner").select(
         "file_id", "loaded_file_id", *FEED_COLUMNS, F.lit(1).alias("_side")
     )

@@ -4,14 +4,14 @@ A window with an ORDER BY and no PARTITION BY moves every row into one
 task.  This two-level scan keeps the work spread: rows are range
 partitioned on the order key, each partition computes its local running
 value, the per-partition totals (one row per partition) are scanned, and
-each row combines its partition's offset with its local value.
+each row combines its partition's offset with its local value.  The offsets
+are broadcast: there is one for each partition.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.session import materialize
-from farelake.sources.lookups import bounded_broadcast
 
 PART = "_scan_part"
 
@@ -34,7 +34,7 @@ def exclusive_running_max(df: DataFrame, order_cols: list, value_col: str, out_c
         PART,
         F.max("_part_max").over(Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
     )
-    joined = local.join(bounded_broadcast(offsets, row_bound=num_partitions), PART, "left")
+    joined = local.join(F.broadcast(offsets), PART, "left")
     return joined.withColumn(out_col, F.greatest("_local_before", "_offset")).drop(PART, "_local_before", "_offset")
 
 
@@ -51,5 +51,5 @@ def running_total(df: DataFrame, order_cols: list, value_col: str, out_col: str,
     # one row for each partition
     sums = local.groupBy(PART).agg(F.sum(value_col).alias("_part_total"))
     offsets = sums.select(PART, (F.sum("_part_total").over(Window.orderBy(PART)) - F.col("_part_total")).alias("_offset"))
-    joined = local.join(offsets, PART)
+    joined = local.join(F.broadcast(offsets), PART)
     return joined.withColumn(out_col, F.col("_offset") + F.col("_local_total")).drop(PART, "_local_total", "_offset")

@@ -8,10 +8,9 @@ it changes rows, so a load is idempotent and a re-delivery never doubles a
 month.
 
 The decision needs only the manifest and a per-file row count, which is a
-one-column scan of the trip rows with map-side partial counting.  The
-decision table has at most one row per manifest row, so the manifest's row
-count bounds it; below the broadcast limit it is broadcast to the trip rows,
-which are then never shuffled.
+one-column scan of the trip rows with map-side partial counting.  The files
+to load are written down before trips are joined to them, so Spark knows their
+real size and shuffles trips only if the list is too large to broadcast.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from farelake.schema import FEED_COLUMNS, RAW_COLUMNS
 from farelake.session import materialize
 from farelake.sources.feed import LandedFeed
-from farelake.sources.lookups import bounded_broadcast
 
 LOAD = "load"
 SKIP_EMPTY = "skip_empty"
@@ -77,15 +75,13 @@ def loaded_files(decisions: DataFrame) -> DataFrame:
     )
 
 
-def rows_of_files(trips: DataFrame, files: DataFrame, row_bound: int = None) -> DataFrame:
+def rows_of_files(trips: DataFrame, files: DataFrame) -> DataFrame:
     """Trip rows of the given files in raw-table layout.
 
-    ``files`` holds ``file_id, source_month`` with one row per file; it is
-    broadcast after a size check (``row_bound`` bounds its rows when known),
-    so the trip rows are never shuffled.
+    ``files`` holds ``file_id, source_month`` with one row per file.  Give a stored
+    table, whose size Spark knows: for a computed one it may shuffle the trips.
     """
-    joined = trips.join(bounded_broadcast(files, row_bound=row_bound), "file_id", "inner")
-    return joined.select(*FEED_COLUMNS, "source_month", "file_id")
+    return trips.join(files, "file_id").select(*FEED_COLUMNS, "source_month", "file_id")
 
 
 def sum_over_loaded(parts: DataFrame, decisions: DataFrame, keys) -> DataFrame:
@@ -99,18 +95,16 @@ def sum_over_loaded(parts: DataFrame, decisions: DataFrame, keys) -> DataFrame:
     return loaded.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
 
 
-def raw_trips(feed: LandedFeed, decisions: DataFrame = None, manifest_rows: int = None) -> DataFrame:
+def raw_trips(feed: LandedFeed, decisions: DataFrame = None) -> DataFrame:
     """The raw trip table as a load of everything landed would leave it.
 
     Every row of every loaded file, repeated rows kept, tagged with the
-    file's month label; 21 columns in raw order.  ``manifest_rows`` (the
-    manifest's row count) bounds the loaded-file table for the broadcast.
+    file's month label; 21 columns in raw order.
     """
     if decisions is None:
         decisions = feed_decisions(feed)
-    if manifest_rows is None:
-        manifest_rows = feed.manifest.count()
-    return rows_of_files(feed.trips, loaded_files(decisions), manifest_rows).select(*RAW_COLUMNS)
+    files = materialize(loaded_files(decisions), "loaded-files")
+    return rows_of_files(feed.trips, files).select(*RAW_COLUMNS)
 
 
 def ingest_load_counts(decisions: DataFrame) -> DataFrame:

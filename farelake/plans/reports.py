@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.exact import micro_units
-from farelake.sources.lookups import bounded_broadcast
 
 OTHER_LABEL = "Other"
 DEFAULT_TOP_N = 20
@@ -210,13 +209,13 @@ def tip_pct_by_hour(clean: DataFrame) -> DataFrame:
 def label_codes(df: DataFrame, code_col: str, labels: DataFrame) -> DataFrame:
     """Append ``payment_type_label`` for ``code_col``; 'Other' for codes without a label.
 
-    ``labels`` is the five-row code table, broadcast after a size check; a
-    left join keeps every row and never repeats one (codes are unique).
+    ``labels`` is the small code table.  The left join keeps every row and
+    never repeats one (codes are unique).
     """
     lab = labels.select(
         F.col("payment_type_id").alias("_code"), F.col("payment_label").alias("_label")
     )
-    joined = df.join(bounded_broadcast(lab), F.col(code_col) == F.col("_code"), "left")
+    joined = df.join(lab, F.col(code_col) == F.col("_code"), "left")
     return joined.withColumn(
         "payment_type_label", F.coalesce(F.col("_label"), F.lit(OTHER_LABEL))
     ).drop("_code", "_label")

@@ -14,7 +14,6 @@ from farelake.sources.feed import (
 )
 from farelake.sources.lookups import (
     PAYMENT_LABELS,
-    bounded_broadcast,
     payment_labels,
     read_payment_codes,
     read_quality_rules,
@@ -25,7 +24,6 @@ __all__ = [
     "LandedFeed",
     "LayoutError",
     "PAYMENT_LABELS",
-    "bounded_broadcast",
     "conform_layout",
     "file_schema_check",
     "month_file_name",

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from farelake.schema import LANDED_FIELDS, LANDED_COLUMNS, MANIFEST_FIELDS
 from farelake.session import read_parquet_if_exists
-from farelake.sources.lookups import bounded_broadcast
 
 # Table names of the landed data inside a data folder.
 CURRENT_LAYOUT_TABLE = "taxi_trips"
@@ -102,11 +101,10 @@ def read_landed_feed(
 def tag_source_month(trips: DataFrame, manifest: DataFrame) -> DataFrame:
     """Append each trip's file month label as ``source_month`` (NULL for an unknown file).
 
-    The label is never compared with the trip's own timestamps.  The
-    manifest side (one row per file) is broadcast when its size allows.
+    The label is never compared with the trip's own timestamps.
     """
     labels = manifest.select("file_id", F.col("month_label").alias("source_month"))
-    joined = trips.join(bounded_broadcast(labels), "file_id", "left")
+    joined = trips.join(labels, "file_id", "left")
     return joined.select(*trips.columns, "source_month")
 
 

@@ -1,29 +1,8 @@
-"""Small dimension tables and the size-checked broadcast used to join them."""
+"""Small dimension tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a join side may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, row_bound: int = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
-
-    ``row_bound`` is a known upper bound on the rows of ``df`` (for instance
-    the size of the table it was filtered from); without one, the check
-    counts at most ``max_rows + 1`` rows of ``df``.  Above the bound the
-    DataFrame is returned unmarked, so the join falls back to a shuffle join
-    (with adaptive skew splitting) instead of shipping an unbounded table to
-    every executor.
-    """
-    if row_bound is None:
-        row_bound = df.limit(max_rows + 1).count()
-    if row_bound <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 # Payment codes and their labels, as published with the trip feed's data dictionary.
 PAYMENT_LABELS = [
     (1, "Credit Card"),

@@ -1,9 +1,10 @@
-"""Size-checked broadcast and the distributed prefix scan."""
+"""How loaded trips are picked, and the distributed prefix scan."""
 
 import random
 
+from farelake import jobs
 from farelake.operators.scan import exclusive_running_max
-from farelake.sources.lookups import bounded_broadcast
+from tests.compare import assert_same_rows, spark_rows
 
 
 def plan_text(df, capsys) -> str:
@@ -11,23 +12,19 @@ def plan_text(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-def test_broadcast_only_below_the_bound(spark, capsys):
+def test_loaded_trips_are_shuffled_only_if_the_file_list_is_too_large(spark, sf0001, capsys):
     original = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    small = jobs.raw_trips(spark, sf0001)
+    text = plan_text(small, capsys)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    expected = spark_rows(small)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        big = spark.range(1000).withColumnRenamed("id", "k")
-        small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, v string")
-        assert "BroadcastHashJoin" in plan_text(big.join(bounded_broadcast(small, max_rows=10), "k"), capsys)
-        assert "BroadcastHashJoin" not in plan_text(big.join(bounded_broadcast(small, max_rows=2), "k"), capsys)
-        # A known bound skips the counting job and decides the same way.
-        assert "BroadcastHashJoin" in plan_text(big.join(bounded_broadcast(small, row_bound=3), "k"), capsys)
-        joined = big.join(bounded_broadcast(small, max_rows=2), "k")
-        assert sorted(r["k"] for r in joined.collect()) == [1, 2, 3]
+        large = jobs.raw_trips(spark, sf0001)
+        assert "BroadcastHashJoin" not in plan_text(large, capsys)
+        assert_same_rows(spark_rows(large), expected)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", original)
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def test_prefix_scan_matches_brute_force(spark):
