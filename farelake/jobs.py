@@ -12,7 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators import audit, enrich, fleet, flow, forecast, profile, rules as rule_ops, sketches, spread, tariff
+from farelake.operators import audit, drift, enrich, fleet, flow, forecast, profile, release, repositioning, sketches, spread, tariff, travel
+from farelake.operators import rules as rule_ops
 from farelake.plans import corrections, history, loading, pipeline, reports, storage
 from farelake.session import new_run_dir
 from farelake.streaming import aggregates
@@ -367,6 +368,27 @@ def ride_sharing_potential(spark, data_dir):
     return fleet.ride_sharing_potential(Inputs(spark, data_dir).clean)
 
 
+def taxi_repositioning(spark, data_dir):
+    """Per zone and hour: pickups that found no free taxi near by, and freed taxis that no pickup took."""
+    return repositioning.taxi_repositioning(Inputs(spark, data_dir).clean)
+
+
+def feed_drift(spark, data_dir):
+    """Per month and feed column: how far its values moved since the month before."""
+    return drift.feed_drift(Inputs(spark, data_dir).raw)
+
+
+def public_trip_release(spark, data_dir):
+    """Trip figures of at least ten trips each, as fine as that allows, stored as the current release."""
+    path = os.path.join(_store(spark, "release").root, "analytics", "public_release")
+    return release.publish(release.public_trip_release(Inputs(spark, data_dir).clean), path)
+
+
+def zone_travel_times(spark, data_dir):
+    """Typical minutes from any zone to any other, by way of other zones where few trips go directly."""
+    return travel.zone_travel_times(Inputs(spark, data_dir).clean)
+
+
 def fare_outlier_trips(spark, data_dir):
     """Clean trips whose fare is far from the median of their route and rate code."""
     return spread.fare_outlier_trips(Inputs(spark, data_dir).clean)

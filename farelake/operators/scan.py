@@ -8,8 +8,10 @@ each row combines its partition's offset with its local value.  The offsets
 are broadcast: there is one for each partition.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelake.session import materialize
 
@@ -43,13 +45,60 @@ def running_total(df: DataFrame, order_cols: list, value_col: str, out_col: str,
 
     Rows are ordered by ``order_cols`` (which must make the order total) and stay spread over ranges of them.
     """
+    return running_totals(df, order_cols, {value_col: out_col}, num_partitions)
+
+
+def running_totals(df: DataFrame, order_cols: list, sums: dict, num_partitions: int = None) -> DataFrame:
+    """:func:`running_total` of several columns at once; ``sums`` maps each to the name of its total."""
     if num_partitions is None:
         num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(num_partitions, *order_cols).withColumn(PART, F.spark_partition_id())
     upto = Window.partitionBy(PART).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = materialize(ranged.withColumn("_local_total", F.sum(value_col).over(upto)), "running-total")
+    local = materialize(ranged.select("*", *(F.sum(v).over(upto).alias(f"_local_{v}") for v in sums)), "running-total")
     # one row for each partition
-    sums = local.groupBy(PART).agg(F.sum(value_col).alias("_part_total"))
-    offsets = sums.select(PART, (F.sum("_part_total").over(Window.orderBy(PART)) - F.col("_part_total")).alias("_offset"))
+    parts = local.groupBy(PART).agg(*(F.sum(v).alias(f"_part_{v}") for v in sums))
+    offsets = parts.select(PART, *(
+        (F.sum(f"_part_{v}").over(Window.orderBy(PART)) - F.col(f"_part_{v}")).alias(f"_offset_{v}") for v in sums))
     joined = local.join(F.broadcast(offsets), PART)
-    return joined.withColumn(out_col, F.col("_offset") + F.col("_local_total")).drop(PART, "_local_total", "_offset")
+    return joined.select(*df.columns, *((F.col(f"_offset_{v}") + F.col(f"_local_{v}")).alias(out) for v, out in sums.items()))
+
+
+FAR = 1 << 62
+
+
+def running_clamp(df: DataFrame, order_cols: list, low: str, high: str, out_col: str, num_partitions: int = None) -> DataFrame:
+    """Append ``out_col``: a level as it stands before each row, when every row moves it into ``low`` to ``high``.
+
+    The level starts at 0 and moves no further than it must.  ``low`` is at most ``high``.
+    Any run of rows moves a level into one range, too.  So each partition works out the
+    range of its rows up to each row, and only the ranges of whole partitions are put in line.
+    """
+    if num_partitions is None:
+        num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(num_partitions, *order_cols).sortWithinPartitions(*order_cols).withColumn(PART, F.spark_partition_id())
+    local = materialize(_levels(ranged, low, high, -FAR, FAR), "levels")
+
+    def moved(level):
+        return F.least(F.greatest(level, low), high)
+
+    last = F.max_by(F.struct(moved("_least").alias("least"), moved("_most").alias("most")), F.struct(*order_cols))
+    parts = local.groupBy(PART).agg(last.alias("last")).select(PART, "last.*")
+    # one row for each partition
+    starts = _levels(parts.repartition(1).sortWithinPartitions(PART), "least", "most", 0, 0).select(PART, F.col("_least").alias("_start"))
+    level = F.least(F.greatest("_start", "_least"), "_most")
+    return local.join(F.broadcast(starts), PART).select(*df.columns, level.alias(out_col))
+
+
+def _levels(df: DataFrame, low: str, high: str, least: int, most: int) -> DataFrame:
+    """Before each row of a sorted partition, where levels that start at ``least`` and ``most`` stand."""
+    def follow(batches):
+        a, b = least, most
+        for batch in batches:
+            before = []
+            for bottom, top in zip(batch.column(low).to_pylist(), batch.column(high).to_pylist()):
+                before.append((a, b))
+                a, b = min(max(a, bottom), top), min(max(b, bottom), top)
+            columns = [pa.array([x[i] for x in before], pa.int64()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, "_least", "_most"])
+
+    return df.mapInArrow(follow, T.StructType([*df.schema.fields, T.StructField("_least", T.LongType()), T.StructField("_most", T.LongType())]))

@@ -3,7 +3,7 @@
 import pytest
 
 from farelake import jobs
-from farelake.operators import audit, enrich, fleet, profile, rules, spread
+from farelake.operators import audit, drift, enrich, fleet, profile, release, rules, spread
 from farelake.plans import loading, reports
 from farelake.sources import feed
 from tests.compare import assert_same_rows, duck_rows, spark_rows
@@ -49,6 +49,8 @@ CASES = [
     ("ride_sharing_potential", jobs.ride_sharing_potential, fleet.RIDE_SHARING_POTENTIAL_SQL, False),
     ("fare_outlier_trips", jobs.fare_outlier_trips, spread.FARE_OUTLIER_TRIPS_SQL, False),
     ("zone_pair_duration_spread", jobs.zone_pair_duration_spread, spread.ZONE_PAIR_DURATION_SPREAD_SQL, False),
+    ("feed_drift", jobs.feed_drift, drift.FEED_DRIFT_SQL, False),
+    ("public_trip_release", jobs.public_trip_release, release.PUBLIC_TRIP_RELEASE_SQL, False),
 ]
 
 
