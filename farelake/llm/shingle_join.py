@@ -14,8 +14,10 @@ whole document collection or all documents of a group.
 3. Groups of copies would still give a pair for any two members.  Equal sets
    are therefore one member, and each member is first compared with one leader
    of its group, the one with the fewest shingles of its own, as an original has;
-   after that only members of different components are compared.  Shingles that no
-   other document holds also bound the overlap of a pair before it is counted.
+   after that only members of different components are compared.  Two things bound the
+   overlap of a pair before it is counted: shingles that no other document holds, and a
+   short row of bits per set.  Each shingle flips one bit, so sets differ in at least as
+   many shingles as their rows differ in bits.
 """
 
 import numpy as np
@@ -28,6 +30,9 @@ from farelake.llm.textblocks import (
 from farelake.session import materialize
 
 FRAGMENTS = 4
+BITS = 512
+# tasks over which the rows of one group are spread when they get its name
+SPREAD = 32
 
 
 def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5,
@@ -44,15 +49,16 @@ def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     Other columns of ``docs`` are ignored.
     """
     sets = materialize(_shared_sets(docs, doc_id, text, shingle_words, min_percent), "shingle-sets")
-    groups = (sets.where("same is not null").groupBy("same")
-              .agg(F.min("node").alias("node"), F.first("n_shingles").alias("n")))
-    rep = sets.where("size(shared) > 0").select("node", "shared", "prefix").join(groups.select("node", "n"), "node")
+    groups = sets.where("same is not null").groupBy("same").agg(
+        F.min("node").alias("node"), F.first("n_shingles").alias("n"), F.min("doc_id").alias("least"), F.count("*").alias("members"))
+    groups = materialize(groups, "equal-sets")
+    rep = sets.where("size(shared) > 0").select("node", "shared", "prefix", "bits").join(groups.select("node", "n"), "node")
     rep = materialize(rep, "shingle-groups")
     fragments = materialize(
         rep.select("node", "n", "shared", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))).alias("fragment"))
         .selectExpr("node", "n", "fragment", f"filter(shared, x -> pmod(x, {FRAGMENTS}) = fragment) xs",
                     f"size(filter(shared, x -> pmod(x, {FRAGMENTS}) > fragment)) later"), "shingle-fragments")
-    prefixes = rep.select("node", "n", F.size("shared").alias("m"), F.posexplode("prefix").alias("place", "x"))
+    prefixes = rep.select("node", "n", F.size("shared").alias("m"), "bits", F.posexplode("prefix").alias("place", "x"))
 
     links = _verified(_leader_pairs(prefixes, min_percent), fragments, min_percent)
     links = materialize(links, "shingle-links")
@@ -60,18 +66,25 @@ def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     rest = _verified(_pairs_between(prefixes, found, min_percent), fragments, min_percent)
     found = connected_components(links.unionByName(rest))
 
-    named = sets.join(groups.select("same", F.col("node").alias("group")), "same", "left").join(
-        found.withColumnRenamed("node", "group"), "group", "left")
-    named = named.select("doc_id", "n_shingles", F.coalesce("component", "group", "node").alias("component"))
-    first = named.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("members"))
-    linked = first.where("members > 1").select("component", "component_id")
-    return named.join(linked, "component", "left").select(
+    # groups get the smallest doc_id of their component first, then documents that of their group
+    groups = groups.join(found, "node", "left").select("same", "least", "members", F.coalesce("component", "node").alias("component"))
+    first = groups.groupBy("component").agg(F.min("least").alias("component_id"), F.sum("members").alias("members")).where("members > 1")
+    named = _look_up(groups.select("same", "component"), first.select("component", "component_id"), "component").where("component_id is not null")
+    return _look_up(sets.select("doc_id", "n_shingles", "same"), named.select("same", "component_id"), "same").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _look_up(rows: DataFrame, names: DataFrame, key: str) -> DataFrame:
+    """Left join to a table with one row per key; rows with the same key are spread over ``SPREAD`` tasks."""
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD)).cast("int"))
+    names = names.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return rows.join(names, [key, "salt"], "left")
+
+
 def _shared_sets(docs, doc_id, text, shingle_words, min_percent) -> DataFrame:
     """Per row: its node (equal rows have equal ones), set size, and where it may have partners
-    ``same`` (equal for equal sets), all shared shingles and the rarest of them that a partner must have."""
+    ``same`` (equal for equal sets), all shared shingles, the rarest of them that a partner must have, and
+    the row of bits that the shared ones flip."""
     parts = number_of_parts(docs.sparkSession)
 
     def deal(batches):
@@ -159,18 +172,20 @@ def _shared_sets(docs, doc_id, text, shingle_words, min_percent) -> DataFrame:
         for a in range(0, len(order), 2000):
             rows_of, first_of = where[a: a + 2000], once[a: a + 2000]
             has = able[rows_of]
+            lengths = np.where(has & first_of, shared[rows_of], 0)
             yield pa.RecordBatch.from_arrays([
                 pa.array(heads["ids"][order[a: a + 2000]], mask=~heads["known"][order[a: a + 2000]]),
                 pa.array(nodes[rows_of]), pa.array(sizes[rows_of]), pa.array(same[rows_of], mask=~has),
-                _lists(x, first[rows_of], np.where(has & first_of, shared[rows_of], 0)),
-                _lists(x, first[rows_of], np.where(has & first_of, prefix[rows_of], 0))],
-                names=["doc_id", "node", "n_shingles", "same", "shared", "prefix"])
+                _lists(x, first[rows_of], lengths), _lists(x, first[rows_of], np.where(has & first_of, prefix[rows_of], 0)),
+                _flipped_bits(x, first[rows_of], lengths)],
+                names=["doc_id", "node", "n_shingles", "same", "shared", "prefix", "bits"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     rows = rows.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("node"))
     dealt = rows.mapInArrow(deal, packed_schema(*"ids nodes sizes known holders runs x".split()))
     counted = bring_together(dealt, count, packed_schema(*back))
-    return bring_together(counted, choose, "doc_id long, node long, n_shingles long, same long, shared array<long>, prefix array<long>")
+    return bring_together(counted, choose, "doc_id long, node long, n_shingles long, same long, "
+                          "shared array<long>, prefix array<long>, bits array<long>")
 
 
 def _in_columns(packed: list, names: list):
@@ -183,10 +198,22 @@ def _in_columns(packed: list, names: list):
                 names=["part", *names])
 
 
-def _lists(values, starts, lengths) -> pa.ListArray:
+def _places(starts, lengths):
     ends = np.cumsum(lengths)
-    take = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
-    return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(values[take]))
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def _lists(values, starts, lengths) -> pa.ListArray:
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values[_places(starts, lengths)]))
+
+
+def _flipped_bits(values, starts, lengths) -> pa.ListArray:
+    """``BITS`` bits per list, each set if an odd number of the list's values belongs to it."""
+    bit = (values[_places(starts, lengths)] >> 32) & (BITS - 1)
+    flips = np.bincount(np.repeat(np.arange(len(lengths)), lengths) * BITS + bit, minlength=len(lengths) * BITS)
+    longs = np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(lengths) + 1, dtype=np.int32) * (BITS // 64)), pa.array(longs))
 
 
 def _may_link(min_percent: int):
@@ -194,6 +221,12 @@ def _may_link(min_percent: int):
     return F.expr(f"100 * least(m, m_b) >= {min_percent} * (n + n_b - least(m, m_b))")
 
 
+def _bits_allow(min_percent: int):
+    """Whether the bits of two sets leave room for enough common shingles."""
+    differ = " + ".join(f"bit_count(bits[{i}] ^ bits_b[{i}])" for i in range(BITS // 64))
+    return F.expr(f"{100 + min_percent} * (m + m_b - ({differ})) >= {2 * min_percent} * (n + n_b)")
+
+
 def _leader_pairs(prefixes: DataFrame, min_percent: int) -> DataFrame:
     """For each member the leader of a prefix shingle that it shares most prefix shingles with."""
     leader = F.min(F.struct((F.col("n") - F.col("m")).alias("own"), F.col("node").alias("leader"), F.col("n").alias("n_b"), F.col("m").alias("m_b")))
@@ -215,8 +248,10 @@ def _pairs_between(prefixes: DataFrame, found: DataFrame, min_percent: int) -> D
     named = named.join(mixed.select("x"), "x").select(
         "*", F.expr(f"ceil(2 * {min_percent} * n / {100 + min_percent})").alias("need"))
     small = named.where("n - m + place < n - need + 1").withColumnRenamed("node", "a")
-    large = named.select("x", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("m").alias("m_b"), F.col("component").alias("c_b"))
-    pairs = small.join(large, "x").where("(n < n_b or n = n_b and a < b) and component != c_b").where(_may_link(min_percent))
+    large = named.select("x", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("m").alias("m_b"),
+                         F.col("component").alias("c_b"), F.col("bits").alias("bits_b"))
+    pairs = small.join(large, "x").where("(n < n_b or n = n_b and a < b) and component != c_b").where(_may_link(min_percent)).where(
+        _bits_allow(min_percent))
     shared = pairs.groupBy("a", "b", "n", "n_b", "need").count()
     most = f"greatest(need, ceil({min_percent} * n_b / 100)) - 1 + count"
     return shared.where(f"{100 + min_percent} * ({most}) >= {min_percent} * (n + n_b)").select("a", "b")
