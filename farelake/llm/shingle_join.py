@@ -58,12 +58,12 @@ def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         rep.select("node", "n", "shared", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))).alias("fragment"))
         .selectExpr("node", "n", "fragment", f"filter(shared, x -> pmod(x, {FRAGMENTS}) = fragment) xs",
                     f"size(filter(shared, x -> pmod(x, {FRAGMENTS}) > fragment)) later"), "shingle-fragments")
-    prefixes = rep.select("node", "n", F.size("shared").alias("m"), "bits", F.posexplode("prefix").alias("place", "x"))
+    prefixes = rep.select("node", "n", F.size("shared").alias("m"), F.posexplode("prefix").alias("place", "x"))
 
     links = _verified(_leader_pairs(prefixes, min_percent), fragments, min_percent)
     links = materialize(links, "shingle-links")
     found = connected_components(links)
-    rest = _verified(_pairs_between(prefixes, found, min_percent), fragments, min_percent)
+    rest = _verified(_pairs_between(rep, found, min_percent), fragments, min_percent)
     found = connected_components(links.unionByName(rest))
 
     # groups get the smallest doc_id of their component first, then documents that of their group
@@ -236,16 +236,18 @@ def _leader_pairs(prefixes: DataFrame, min_percent: int) -> DataFrame:
     return best.select(F.col("leader").alias("a"), F.col("node").alias("b"))
 
 
-def _pairs_between(prefixes: DataFrame, found: DataFrame, min_percent: int) -> DataFrame:
+def _pairs_between(sets: DataFrame, found: DataFrame, min_percent: int) -> DataFrame:
     """Members of different components that may have enough in common, by what their prefixes share.
 
     The smaller set of a pair needs a larger part of itself in common than ``min_percent`` %,
     so only the first shingles of its prefix are joined.  The number of shared ones then
     bounds the overlap: what else is in the prefix is not common.
     """
-    named = prefixes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = sets.select("node", "n", F.size("shared").alias("m"), "prefix").join(found, "node", "left").select(
+        "node", "n", "m", F.coalesce("component", "node").alias("component"), F.posexplode("prefix").alias("place", "x"))
     mixed = named.groupBy("x").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    named = named.join(mixed.select("x"), "x").select(
+    # most shingles are gone by now, so the bits travel with few
+    named = named.join(mixed.select("x"), "x").join(sets.select("node", "bits"), "node").select(
         "*", F.expr(f"ceil(2 * {min_percent} * n / {100 + min_percent})").alias("need"))
     small = named.where("n - m + place < n - need + 1").withColumnRenamed("node", "a")
     large = named.select("x", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("m").alias("m_b"),
