@@ -14,7 +14,7 @@ from farelake.functions.exact import exact_mean
 from farelake.plans import loading, storage
 from farelake.plans.storage import TripStore
 from farelake.schema import FEED_COLUMNS, RAW_COLUMNS
-from farelake.session import materialize, read_parquet_if_exists
+from farelake.session import materialize, read_parquet_if_exists, write_partitioned
 from farelake.sources.feed import LandedFeed
 
 
@@ -25,7 +25,7 @@ def replace_files(spark: SparkSession, feed: LandedFeed, store: TripStore, new:
     """
     load_id = storage.new_run_id()
     rows = loading.rows_of_files(feed.trips, new).select(*RAW_COLUMNS, F.lit(load_id).alias("load_id"))
-    rows.write.mode("append").partitionBy("source_month").parquet(store.raw_path)
+    write_partitioned(rows, "source_month", store.raw_path, "append")
     files = new.unionByName(old).select(F.lit(_latest_version(spark, store) + 1).alias("version"), "file_id",
                                         F.lit(load_id).alias("load_id"), "source_month")
     files.distinct().repartition(1).write.mode("append").parquet(store.replaced_path)

@@ -3,7 +3,9 @@
 import csv
 import glob
 import os
+import time
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from farelake.operators import audit as audit_ops
 from farelake.operators import rules as rule_ops
 from farelake.plans import pipeline, reports, storage
 from farelake.plans.loading import RAW_TRIPS_SQL
+from farelake.session import write_partitioned
 from farelake.sources.feed import read_landed_feed
 from farelake.sources.lookups import read_payment_codes
 from tests.compare import assert_same_rows, duck_rows, spark_rows
@@ -38,6 +41,23 @@ def test_ingest_is_idempotent(spark, sf001, store):
     assert os.path.isdir(os.path.join(store.raw_path, "source_month=2024-01"))
 
 
+def test_partitioned_write_starts_before_all_rows_are_read(spark, scratch):
+    path = os.path.join(scratch, "table")
+
+    def watched(batches):
+        yield from (batch.assign(seen=False) for batch in batches)
+        deadline = time.time() + 20
+        while not (files := glob.glob(f"{path}/**/*.parquet", recursive=True)) and time.time() < deadline:
+            time.sleep(0.1)
+        yield pd.DataFrame({"id": [-1], "month": ["b"], "seen": [bool(files)]})
+
+    rows = spark.range(0, 100_000, 1, 1).select("id", F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("month"))
+    write_partitioned(rows.mapInPandas(watched, "id long, month string, seen boolean"), "month", path, "error")
+    stored = spark.read.parquet(path)
+    assert stored.groupBy("month").count().orderBy("month").collect() == [("a", 50_000), ("b", 50_001)]
+    assert stored.where("id = -1").first().seen
+
+
 def test_raw_row_count_before_and_after_load(spark, sf001, store):
     assert storage.raw_row_count(spark, store).first()[0] == 0
     storage.ingest(spark, read_landed_feed(spark, sf001), store)
