@@ -23,11 +23,12 @@ def raw_row_count(raw: DataFrame) -> DataFrame:
 def raw_duplicate_rows(raw: DataFrame) -> DataFrame:
     """Per month label: rows, distinct rows over all raw columns, and repeats.
 
-    Distinct rows come from grouping on every column (NULLs compare equal);
-    copies of one row collapse in the map-side partial aggregate, so a hot
-    group of copies never reaches one reducer whole.
+    Distinct rows come from grouping on every column (NULLs compare equal).
+    Rows are first dealt out by their values, in shares of limited size, and then
+    grouped, as few rows repeat: grouping them where they are read would keep
+    nearly all rows of a task in memory.
     """
-    groups = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    groups = raw.repartition(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     per_month = groups.groupBy("source_month").agg(
         F.sum("_copies").cast("long").alias("rows"),
         F.count(F.lit(1)).cast("long").alias("distinct_rows"),

@@ -45,6 +45,13 @@ def test_trips_are_not_shuffled_without_broadcasts(spark, sf001, capsys, job):
     assert shuffled and not [columns for columns in shuffled if re.search(r"\b(fare_amount|trip_distance|tpep_\w+)#", columns)]
 
 
+def test_repeated_rows_are_grouped_in_shares(spark, sf001, capsys):
+    jobs.raw_duplicate_rows(spark, sf001).explain()
+    shares = capsys.readouterr().out.split("REPARTITION_BY_COL")
+    assert len(shares) == 2 and "HashAggregate(keys=[VendorID" in shares[0]
+    assert "HashAggregate(keys=[VendorID" not in shares[1]
+
+
 def test_rule_filters_reach_the_scan(spark, sf001, capsys):
     text = plan_text(jobs.clean_trips(spark, sf001), capsys)
     assert "GreaterThan(fare_amount,0.0)" in text
