@@ -2,13 +2,14 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
 from farelake import jobs
 from farelake.operators import enrich
 from farelake.operators import rules as rule_ops
-from farelake.plans import history, storage
+from farelake.plans import history, loading, storage
 from farelake.schema import LANDED_SCHEMA, MANIFEST_SCHEMA
 from farelake.sources.feed import LandedFeed
 from tests.compare import assert_same_rows, spark_rows
@@ -35,6 +36,15 @@ def test_each_run_sees_what_has_landed(spark, feed, labels, rules, scratch):
     assert sorted(spark_rows(history.replay_daily_runs(spark, feed, store, rules, labels))) == RUNS
 
 
+def test_runs_read_only_the_files_they_take(spark, feed, capsys):
+    own = history.with_own_folders(spark, feed)
+    assert_same_rows(spark_rows(own.trips), spark_rows(feed.trips))
+    taken = loading.trips_of_few(own.trips, feed.manifest.where("file_id = 1"))
+    assert taken.count() == 2
+    taken.explain()
+    assert re.search(r"PartitionFilters: \[[^]]*file_id#\d+L? = 1", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("stopped", ["ingest", "export_reports"])
 def test_stopped_run_is_completed(spark, feed, labels, rules, scratch, monkeypatch, stopped):
     store = storage.TripStore(os.path.join(scratch, "store"))
