@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake import jobs
 from farelake.operators import rules as rule_ops
+from farelake.plans import reports
 from farelake.sources import feed
 from tests.compare import assert_same_rows, spark_rows
 
@@ -52,6 +53,12 @@ def test_repeated_rows_are_grouped_in_shares(spark, sf001, capsys):
     assert "HashAggregate(keys=[VendorID" not in shares[1]
 
 
+def test_report_amounts_are_made_decimals_once(spark, sf001, capsys):
+    reports.shared_partials(jobs.clean_trips(spark, sf001)).explain()
+    sums, trips = capsys.readouterr().out.split("Expand", 1)
+    assert "as decimal(20,6)" in trips and "as decimal(20,6)" not in sums
+
+
 def test_rule_filters_reach_the_scan(spark, sf001, capsys):
     text = plan_text(jobs.clean_trips(spark, sf001), capsys)
     assert "GreaterThan(fare_amount,0.0)" in text
