@@ -1,9 +1,13 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from farelake.llm import byte_repeats
 from farelake.llm.byte_repeats import drop_repeated_strings
+from farelake.llm.repeats import part_of_anchor
+from farelake.llm.textblocks import RangeHasher
 from farelake.llm.word_repeats import drop_repeated_passages
 
 from .helpers import documents, made_up_texts, words
@@ -62,3 +66,12 @@ def test_removals_equal_the_plain_search(spark, rows):
 def test_empty_table(spark):
     assert drop_repeated_passages(documents(spark, [])).count() == 0
     assert drop_repeated_strings(documents(spark, [])).count() == 0
+
+
+def test_anchors_fill_all_parts():
+    data, search = np.random.default_rng(6).integers(97, 123, 400_000, dtype=np.uint8), byte_repeats._search(200)
+    values, first = search.items(data, np.array([0, len(data)]))
+    hasher = RangeHasher(values)
+    at = search.anchors(hasher, values, first)
+    sizes = np.bincount(part_of_anchor(hasher(at, at + search.core), 20), minlength=20)
+    assert sizes.min() > len(at) / 40 and sizes.max() < len(at) / 10
