@@ -31,13 +31,14 @@ def taxi_repositioning(clean: DataFrame, wait_minutes: int = 30) -> DataFrame:
     events = trips.select(F.inline(F.array(
         event("PULocationID", F.col("begin"), pickups=1), event("DOLocationID", F.col("end"), dropoffs=1),
         event("DOLocationID", F.col("end") + wait + 1, left=1)))).where(~F.col("zone").isin(*UNKNOWN_ZONES))
-    events = events.groupBy("zone", "at").agg(*(F.sum(c).alias(c) for c in ("pickups", "dropoffs", "left")))
-
     # All taxis of a zone have left before the next zone begins, so totals run on over zones.
+    # Ranges hold all events of an instant, so one shuffle serves to add these up and for the totals.
     order = ["zone", "at"]
-    events = running_totals(events, order, {"pickups": "all_pickups", "dropoffs": "freed", "left": "all_left"})
-    bounds = events.withColumn("high", F.expr("freed - all_pickups")).withColumn("low", F.expr("least(all_left + pickups - all_pickups, high)"))
-    events = running_clamp(bounds, order, "low", "high", "level").withColumn(
+    parts = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    events = events.repartitionByRange(parts, *order).groupBy(*order).agg(*(F.sum(c).alias(c) for c in ("pickups", "dropoffs", "left")))
+    events = running_totals(events, order, {"pickups": "all_pickups", "dropoffs": "freed", "left": "all_left"}, in_ranges=True).drop("left")
+    low, high = "least(all_left + pickups, freed) - all_pickups", "freed - all_pickups"
+    events = running_clamp(events, order, low, high, "level").withColumn(
         "gone", F.expr("greatest(level + all_pickups - pickups, all_left)")).withColumn("gone_after", F.expr("least(gone + pickups, freed)"))
     hour_of = f"{{0}} - pmod({{0}}, {HOUR})"
     events = materialize(events.select(

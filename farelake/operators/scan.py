@@ -9,6 +9,7 @@ are broadcast: there is one for each partition.
 """
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,13 +49,23 @@ def running_total(df: DataFrame, order_cols: list, value_col: str, out_col: str,
     return running_totals(df, order_cols, {value_col: out_col}, num_partitions)
 
 
-def running_totals(df: DataFrame, order_cols: list, sums: dict, num_partitions: int = None) -> DataFrame:
-    """:func:`running_total` of several columns at once; ``sums`` maps each to the name of its total."""
+def running_totals(df: DataFrame, order_cols: list, sums: dict, num_partitions: int = None, in_ranges: bool = False) -> DataFrame:
+    """:func:`running_total` of several columns at once; ``sums`` maps each to the name of its total.
+
+    Columns of type long are added up where each range lies; a window, as other types
+    need, shuffles all rows once more.  ``in_ranges``: the rows have been range
+    partitioned on ``order_cols`` already, so they stay where they are.
+    """
     if num_partitions is None:
         num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(num_partitions, *order_cols).withColumn(PART, F.spark_partition_id())
-    upto = Window.partitionBy(PART).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = materialize(ranged.select("*", *(F.sum(v).over(upto).alias(f"_local_{v}") for v in sums)), "running-total")
+    ranged = df if in_ranges else df.repartitionByRange(num_partitions, *order_cols)
+    ranged = ranged.sortWithinPartitions(*order_cols).withColumn(PART, F.spark_partition_id())
+    if all(isinstance(df.schema[v].dataType, T.LongType) for v in sums):
+        local = _sums_so_far(ranged, list(sums))
+    else:
+        upto = Window.partitionBy(PART).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = ranged.select("*", *(F.sum(v).over(upto).alias(f"_local_{v}") for v in sums))
+    local = materialize(local, "running-total")
     # one row for each partition
     parts = local.groupBy(PART).agg(*(F.sum(v).alias(f"_part_{v}") for v in sums))
     offsets = parts.select(PART, *(
@@ -63,23 +74,41 @@ def running_totals(df: DataFrame, order_cols: list, sums: dict, num_partitions:
     return joined.select(*df.columns, *((F.col(f"_offset_{v}") + F.col(f"_local_{v}")).alias(out) for v, out in sums.items()))
 
 
+def _sums_so_far(df: DataFrame, columns: list) -> DataFrame:
+    """The sum of each column up to each row of a sorted partition, as ``_local_`` and its name; a missing value adds nothing."""
+    def add_up(batches):
+        totals = dict.fromkeys(columns, 0)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            for name in columns:
+                sums = pc.cumulative_sum_checked(batch.column(name).fill_null(0), start=totals[name])
+                totals[name] = sums[-1].as_py()
+                batch = batch.append_column(f"_local_{name}", sums)
+            yield batch
+
+    return df.mapInArrow(add_up, T.StructType([*df.schema.fields, *(T.StructField(f"_local_{c}", T.LongType()) for c in columns)]))
+
+
 FAR = 1 << 62
 
 
 def running_clamp(df: DataFrame, order_cols: list, low: str, high: str, out_col: str, num_partitions: int = None) -> DataFrame:
     """Append ``out_col``: a level as it stands before each row, when every row moves it into ``low`` to ``high``.
 
-    The level starts at 0 and moves no further than it must.  ``low`` is at most ``high``.
+    The level starts at 0 and moves no further than it must.  ``low`` is at most ``high``;
+    both are SQL expressions, worked out where they are needed and neither shuffled nor stored.
     Any run of rows moves a level into one range, too.  So each partition works out the
     range of its rows up to each row, and only the ranges of whole partitions are put in line.
     """
     if num_partitions is None:
         num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(num_partitions, *order_cols).sortWithinPartitions(*order_cols).withColumn(PART, F.spark_partition_id())
-    local = materialize(_levels(ranged, low, high, -FAR, FAR), "levels")
+    bounded = ranged.select("*", F.expr(low).alias("_low"), F.expr(high).alias("_high"))
+    local = materialize(_levels(bounded, "_low", "_high", -FAR, FAR).drop("_low", "_high"), "levels")
 
     def moved(level):
-        return F.least(F.greatest(level, low), high)
+        return F.least(F.greatest(level, F.expr(low)), F.expr(high))
 
     last = F.max_by(F.struct(moved("_least").alias("least"), moved("_most").alias("most")), F.struct(*order_cols))
     parts = local.groupBy(PART).agg(last.alias("last")).select(PART, "last.*")

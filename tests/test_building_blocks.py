@@ -3,7 +3,7 @@
 import random
 
 from farelake import jobs
-from farelake.operators.scan import exclusive_running_max
+from farelake.operators.scan import _sums_so_far, exclusive_running_max, running_totals
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -48,3 +48,15 @@ def test_prefix_scan_matches_brute_force(spark):
 def test_prefix_scan_handles_empty_input(spark):
     df = spark.createDataFrame([], "t int, id int, label string")
     assert exclusive_running_max(df, ["t", "id"], "label", "before", num_partitions=3).count() == 0
+
+
+def test_running_totals_shuffle_once(spark):
+    rows = [(i, i % 5 - 2, None if i % 7 == 0 else i) for i in range(300)]
+    df = spark.createDataFrame(rows, "i long, a long, b long")
+    out = running_totals(df.repartition(4), ["i"], {"a": "all_a", "b": "all_b"}, num_partitions=6)
+    expected = [(i, sum(r[1] for r in rows[: i + 1]), sum(r[2] or 0 for r in rows[: i + 1])) for i in range(300)]
+    assert sorted(map(tuple, out.select("i", "all_a", "all_b").collect())) == expected
+    exact = running_totals(df.selectExpr("i", "cast(a as decimal(38,0)) a"), ["i"], {"a": "all_a"}, num_partitions=6)
+    assert sorted((r.i, int(r.all_a)) for r in exact.collect()) == [e[:2] for e in expected]
+    in_place = _sums_so_far(df.repartitionByRange(3, "i").sortWithinPartitions("i"), ["a", "b"])
+    assert in_place._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
