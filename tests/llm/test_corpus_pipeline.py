@@ -43,6 +43,11 @@ def test_tokens_keep_the_mixed_order(spark, odd_dir):
     assert out.select("position").distinct().count() == 600
 
 
+def test_a_task_encodes_or_decodes(spark, odd_dir):
+    out = corpus_pipeline.tokenize(spark, materialize(documents(spark, ["one two", None]), "stage"), odd_dir)
+    assert out._jdf.queryExecution().sparkPlan().toString().count("MapInArrow") == 1
+
+
 def test_taken_names_and_decoded_texts(spark, odd_dir):
     rows = documents(spark, ["one two", "naïve 漢字", "three"]).selectExpr("*", "1 as position", "'x' as token_ids", "2 as decoded")
     out = corpus_pipeline.tokenize(spark, materialize(rows, "stage"), odd_dir)
