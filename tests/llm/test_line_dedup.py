@@ -1,8 +1,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from farelake.llm.line_dedup import drop_repeated_lines, without_repeated_lines
+from farelake.llm.line_dedup import _number, _shares, drop_repeated_lines, without_repeated_lines
 
 from .helpers import documents, words
 
@@ -59,3 +60,22 @@ def test_repeated_rows_null_ids_and_extra_columns(spark):
     assert out.schema == docs.schema
     assert sorted((str(r.doc_id), r.text) for r in out.collect() if r.text) == [("2", line), ("2", line), ("3", "short line"), ("4", "x")]
     assert without_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_similar_lines_and_hardly_any_others_have_a_share_in_common(spark):
+    """Made-up sets of all sizes around powers of two; all of them hold some of the same few words."""
+    rng, rows = random.Random(5), []
+    names = [f"word{i}" * (1 + i % 3) for i in range(200)]
+    for i in range(600):
+        one = set(rng.sample(names, rng.choice([5, 6, 7, 8, 9, 15, 16, 17, 18, 31, 32, 36, 37, 63, 64, 75])))
+        other = set(one) if i % 2 else set(rng.sample(names, len(one)))
+        for _ in range(rng.randint(0, len(one) // 6)):
+            other ^= {rng.choice(names)}
+        rows.append((100 * len(one & other) >= 85 * len(one | other), sorted(one), sorted(other)))
+    sets = spark.createDataFrame(rows, "similar boolean, one array<string>, other array<string>")
+    shares = [_shares(name, 85) for name in ("one", "other")]
+    sets = sets.select("similar", *(F.sort_array(F.transform(c, _number)).alias(c) for c in ("one", "other")))
+    found = sets.select("similar", F.arrays_overlap(*shares).alias("met")).groupBy("similar").agg(F.count_if("met"), F.count("*")).collect()
+    found = {r[0]: r[1:] for r in found}
+    assert found[True][0] == found[True][1] > 100
+    assert found[False][0] < found[False][1] / 4
